@@ -83,13 +83,16 @@ def result_counts(clean_with_hour: DataFrame) -> DataFrame:
     and is 0 on empty input.
     """
     valid_hour = F.col("hour_int").between(0, 23)
+    def key(table: str, k):
+        return F.struct(F.lit(table).alias("t"), k.alias("k"))
+
     keys = F.array(
-        F.struct(F.lit("event_counts").alias("t"), F.col("type").alias("k")),
-        F.struct(F.lit("comuna_analysis"), F.when(is_filled("commune"), F.col("commune"))),
-        F.struct(F.lit("city_analysis"), F.when(is_filled("city"), F.col("city"))),
-        F.struct(F.lit("type_subtype_analysis"), type_subtype_label()),
-        F.struct(F.lit("hourly_analysis"), F.when(valid_hour, F.col("hour_int").cast("string"))),
-        F.struct(F.lit("valid_hour_count"), F.when(valid_hour, F.lit("ALL"))),
+        key("event_counts", F.col("type")),
+        key("comuna_analysis", F.when(is_filled("commune"), F.col("commune"))),
+        key("city_analysis", F.when(is_filled("city"), F.col("city"))),
+        key("type_subtype_analysis", type_subtype_label()),
+        key("hourly_analysis", F.when(valid_hour, F.col("hour_int").cast("string"))),
+        key("valid_hour_count", F.when(valid_hour, F.lit("ALL"))),
     )
     counted = (clean_with_hour.select(F.explode(keys).alias("g"))
                .filter(F.col("g.k").isNotNull())

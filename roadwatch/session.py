@@ -71,3 +71,10 @@ def join(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
     return os.path.join(base, *parts)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
