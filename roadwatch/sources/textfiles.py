@@ -24,16 +24,21 @@ def raw_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFra
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """``file_name, line_no, line`` (1-based) for lines read by ``raw_lines``."""
+    """Add ``line_no`` (1-based, per file) to lines read by ``raw_lines``; other columns
+    are kept and ``split_start`` is dropped.
+
+    ``raw`` must come straight from the file scan, so that rows of a split are still
+    consecutive and in file order within their task."""
     x = raw.withColumn("__pos", F.monotonically_increasing_id())
     splits = (x.groupBy("file_name", "split_start")
               .agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n")))
     w = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")
-    return (x.join(splits, ["file_name", "split_start"])
-            .select("file_name", (F.col("__before") + F.col("__pos") - F.col("__first") + 1).cast("int").alias("line_no"),
-                    "line"))
+    numbered = x.join(splits, ["file_name", "split_start"]).withColumn(
+        "line_no", (F.col("__before") + F.col("__pos") - F.col("__first") + 1).cast("int"))
+    return numbered.drop("__pos", "__first", "__before", "split_start")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return number_lines(raw_lines(spark, folder))
+    """``file_name, line_no, line`` of every line of the text files in ``folder``."""
+    return number_lines(raw_lines(spark, folder)).select("file_name", "line_no", "line")
