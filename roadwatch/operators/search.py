@@ -15,11 +15,23 @@ where tf is the token's count in the document's field, dl the field's token coun
 N_f the documents with at least one token in f, n_ft those containing t, and avgdl_f
 the mean dl over those N_f. Statistics cover the whole store, before filtering.
 
-Many requests are answered together: their (field, token) pairs are joined with the
-documents' (field, token, tf) rows, which are produced per document without a shuffle;
-per (request, document) the matched fields are counted and the term scores summed. The
-top ``limit`` per request is a ``row_number`` window, which Spark limits on each map
-task before the shuffle.
+Whether a document matches and how it scores depend only on the values of its four
+searchable fields, and the store repeats those values heavily (one alert is stored many
+times; a few thousand streets and communes cover millions of documents). Many requests
+are therefore answered together at the level of values:
+
+1. the store is reduced to its distinct field-value combinations with document counts
+   (a partial aggregation, so a hot alert costs one row per task);
+2. each distinct value of each field is tokenised once; store statistics (N, n, avgdl)
+   are sums of counts over values;
+3. request tokens are joined with value tokens to find, per request and field, the
+   matching values and their field scores;
+4. combinations are matched to requests when every given field's value matched (one bit
+   per field), and their scores are the sums of the field scores;
+5. counts per request or per type are sums of combination counts; only for ranked
+   answers are combinations expanded to documents, and only those that can reach the
+   top ``limit`` (by cumulative count in score order), each contributing at most its
+   ``limit`` lowest doc ids, since all documents of a combination tie on score.
 """
 
 from __future__ import annotations
@@ -32,6 +44,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions import tokens
 from roadwatch.schemas import SEARCH_REQUEST
+from roadwatch.session import shared_dir
 
 K1 = 1.2
 B = 0.75
@@ -94,7 +107,7 @@ def _given_col(c: Column) -> Column:
 
 
 # Each searchable field has one bit; a request's mask has the bits of its given
-# parameters, a (request, document) pair the bits of the fields that matched.
+# parameters, a (request, combination) pair the bits of the fields that matched.
 FIELD_BITS = {p: 1 << i for i, p in enumerate(FIELDS)}
 
 
@@ -110,29 +123,48 @@ def request_terms(requests: DataFrame) -> DataFrame:
             .select("request_id", "mask", "f.field", F.explode("f.toks").alias("token")))
 
 
-def document_terms(docs: DataFrame) -> DataFrame:
-    """(doc_id, field, token, tf, dl): one row per distinct token of each searchable
-    field of each document, computed within the row (one scan, no shuffle)."""
-    per_field = F.array(*[F.struct(F.lit(p).alias("field"), tokens(F.col(path)).alias("toks"))
-                          for p, path in FIELDS.items()])
-    f = docs.select("doc_id", F.explode(per_field).alias("f")).select("doc_id", "f.field", "f.toks")
-    per_token = F.transform(
-        F.array_distinct("toks"),
-        lambda t: F.struct(t.alias("token"), F.size(F.filter("toks", lambda x: x == t)).alias("tf")))
-    return (f.select("doc_id", "field", F.size("toks").alias("dl"), F.explode(per_token).alias("t"))
-            .select("doc_id", "field", "t.token", "t.tf", "dl"))
+def value_combinations(docs: DataFrame) -> DataFrame:
+    """Distinct combinations of the four searchable field values: ``combo`` (an exact
+    text key), the four values (named after the parameters) and ``docs`` (how many
+    documents carry it).
 
+    The table has one row per distinct combination - far fewer than documents - and
+    every later step reads it several times, so it is checkpointed once: the store is
+    scanned for it once, and its lineage is cut.
+    """
+    shared_dir(docs.sparkSession)
+    vals = [F.col(path).alias(p) for p, path in FIELDS.items()]
+    return (docs.select(*vals).groupBy(*FIELDS).agg(F.count(F.lit(1)).alias("docs"))
+            .withColumn("combo", combo_key()).checkpoint())
+
+
+def combo_key() -> Column:
+    return F.to_json(F.struct(*[F.col(p) for p in FIELDS]))
+
+
+def field_values(combos: DataFrame) -> DataFrame:
+    """(field, value, docs, toks): every distinct value of every field with its document
+    count and tokens."""
+    per_field = F.array(*[F.struct(F.lit(p).alias("field"), F.col(p).alias("value")) for p in FIELDS])
+    return (combos.select("docs", F.explode(per_field).alias("f"))
+            .groupBy("f.field", "f.value").agg(F.sum("docs").alias("docs"))
+            .withColumn("toks", tokens(F.col("value"))))
 
-def field_statistics(docs: DataFrame) -> DataFrame:
+
+def _value_terms(values: DataFrame) -> DataFrame:
+    """(field, value, docs, dl, token, tf) per distinct token of each field value. The
+    input is the value vocabulary, so the aggregation here is over values, not
+    documents."""
+    toks = (values.filter(F.size("toks") > 0)
+            .select("field", "value", "docs", F.size("toks").alias("dl"), F.explode("toks").alias("token")))
+    return toks.groupBy("field", "value", "docs", "dl", "token").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def field_statistics(values: DataFrame) -> DataFrame:
     """(field, n_docs, avgdl) over documents with at least one token in the field."""
-    aggs = []
-    for p, path in FIELDS.items():
-        dl = F.size(tokens(F.col(path)))
-        aggs += [F.count_if(dl > 0).alias(f"{p}__n"), F.sum(F.when(dl > 0, dl)).alias(f"{p}__s")]
-    one = docs.agg(*aggs)
-    stack = ", ".join(f"'{p}', {p}__n, {p}__s" for p in FIELDS)
-    return one.select(F.expr(f"stack({len(FIELDS)}, {stack}) AS (field, n_docs, dl_sum)")).select(
-        "field", "n_docs", (F.col("dl_sum") / F.col("n_docs")).alias("avgdl"))
+    dl = F.size("toks")
+    return (values.filter(dl > 0).groupBy("field")
+            .agg(F.sum("docs").alias("n_docs"), (F.sum(F.col("docs") * dl) / F.sum("docs")).alias("avgdl")))
 
 
 def _field_bit() -> Column:
@@ -142,33 +174,65 @@ def _field_bit() -> Column:
     return bit
 
 
-def matches(docs: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, doc_id) for every document matching every given parameter of a
-    request that gives at least one parameter."""
-    dterms = document_terms(docs).select("doc_id", "field", "token")
-    return (request_terms(requests).join(dterms, ["field", "token"])
-            .groupBy("request_id", "doc_id", "mask").agg(F.bit_or(_field_bit()).alias("matched"))
-            .filter(F.col("matched") == F.col("mask"))
-            .select("request_id", "doc_id"))
-
-
-def scored_matches(docs: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, doc_id, score): ``matches`` with their BM25 scores."""
+def matched_values(values: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, mask, field, value, fscore): field values sharing a token with a
+    request's parameter for that field, with the BM25 score of that field."""
     terms = request_terms(requests)
-    dterms = document_terms(docs)
-    wanted = terms.select("field", "token").distinct()
-    doc_freq = (dterms.join(wanted, ["field", "token"], "left_semi")
-                .groupBy("field", "token").agg(F.count(F.lit(1)).alias("n")))
-    fstats = F.broadcast(field_statistics(docs))  # one row per searchable field
+    vterms = _value_terms(values)
+    # Document frequency of each token: documents whose field value contains it.
+    doc_freq = vterms.groupBy("field", "token").agg(F.sum("docs").alias("n"))
+    fstats = field_statistics(values)
     idf = F.log(1 + (F.col("n_docs") - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    term_score = idf * F.col("tf") / (F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl")))
-    return (terms.join(dterms, ["field", "token"])
-            .join(doc_freq, ["field", "token"])
-            .join(fstats, "field")
-            .groupBy("request_id", "doc_id", "mask")
-            .agg(F.bit_or(_field_bit()).alias("matched"), F.sum(term_score).alias("score"))
+    term = idf * F.col("tf") / (F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl")))
+    weights = (vterms.join(doc_freq, ["field", "token"])
+               .join(F.broadcast(fstats), "field")  # one row per searchable field
+               .select("field", "token", "value", term.alias("term")))
+    return (terms.join(weights, ["field", "token"])
+            .groupBy("request_id", "mask", "field", "value").agg(F.sum("term").alias("fscore")))
+
+
+def request_masks(requests: DataFrame) -> DataFrame:
+    """(request_id, mask) of every request."""
+    mask = reduce(lambda a, b: a + b, [F.when(_given_col(F.col(p)), F.lit(FIELD_BITS[p])).otherwise(0)
+                                       for p in FIELDS])
+    return requests.select("request_id", mask.alias("mask"))
+
+
+def _has_bit(mask: Column, p: str) -> Column:
+    return (mask.bitwiseAND(F.lit(FIELD_BITS[p]))) != 0
+
+
+def projections(combos: DataFrame, masks: DataFrame, carry: int = 0) -> DataFrame:
+    """Combinations projected onto the fields of each request mask present in ``masks``
+    (plus the ``carry`` fields): ``mask, pkey, combo, docs`` and the projected values
+    (null outside the projection). A combination with a null in a masked field can
+    never match such a request and is left out."""
+    every = F.array(*[F.lit(m) for m in range(1, 1 << len(FIELDS))])
+    x = (combos.select("*", F.explode(every).alias("mask"))
+         .join(F.broadcast(masks.select("mask").distinct()), "mask", "left_semi"))  # at most 15 masks
+    kept = F.col("mask").bitwiseOR(F.lit(carry))
+    complete = reduce(and_, [~_has_bit(F.col("mask"), p) | F.col(p).isNotNull() for p in FIELDS])
+    proj = [F.when(_has_bit(kept, p), F.col(p)).alias(p) for p in FIELDS]
+    x = x.filter(complete).select("mask", "combo", "docs", *proj)
+    return x.withColumn("pkey", F.to_json(F.struct(F.col("mask"), *[F.col(p) for p in FIELDS])))
+
+
+def matched_projections(combos: DataFrame, requests: DataFrame, carry: int = 0) -> DataFrame:
+    """(request_id, pkey, docs, score, projected values) for every projected key whose
+    given fields all match a request that gives at least one parameter."""
+    masks = request_masks(requests).filter(F.col("mask") > 0)
+    matched = matched_values(field_values(combos), requests)
+    keys = (projections(combos, masks, carry).groupBy("mask", "pkey", *FIELDS)
+            .agg(F.sum("docs").alias("docs")))
+    per_field = F.array(*[F.when(_has_bit(F.col("mask"), p), F.struct(F.lit(p).alias("field"), F.col(p).alias("value")))
+                          for p in FIELDS])
+    exploded = (keys.select("mask", "pkey", "docs", *FIELDS, F.explode(per_field).alias("f"))
+                .filter(F.col("f").isNotNull()).select("mask", "pkey", "docs", *FIELDS, "f.field", "f.value"))
+    return (exploded.join(matched, ["mask", "field", "value"])
+            .groupBy("request_id", "mask", "pkey", "docs", *FIELDS)
+            .agg(F.bit_or(_field_bit()).alias("matched"), F.sum("fscore").alias("score"))
             .filter(F.col("matched") == F.col("mask"))
-            .select("request_id", "doc_id", "score"))
+            .drop("matched"))
 
 
 def _unfiltered_requests(requests: DataFrame) -> DataFrame:
@@ -176,6 +240,19 @@ def _unfiltered_requests(requests: DataFrame) -> DataFrame:
     return requests.filter(~given).select("request_id")
 
 
+def _reachable(scored: DataFrame, limit: int) -> DataFrame:
+    """Keys that can hold one of a request's ``limit`` best documents: those ranked
+    before the cumulative document count reaches ``limit``, and every other key with
+    an equal score."""
+    w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("pkey"))
+    before = F.sum("docs").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    needed = scored.withColumn("__before", F.coalesce(before, F.lit(0)))
+    cut = (needed.filter(F.col("__before") < limit).groupBy("request_id")
+           .agg(F.min("score").alias("__cut")))
+    return (scored.join(cut, "request_id").filter(F.col("score") >= F.col("__cut"))
+            .select("request_id", "mask", "pkey", "score"))
+
+
 def search_requests(docs: DataFrame, requests: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The best ``limit`` documents of every valid request: request_id, doc_id, rank and
     score rounded to six decimals; ranked by that score descending, then doc_id.
@@ -183,12 +260,27 @@ def search_requests(docs: DataFrame, requests: DataFrame, limit: int = DEFAULT_L
     A request with no given parameter returns the ``limit`` lowest doc ids, score 0.
     """
     requests = valid_requests(requests)
-    scored = scored_matches(docs, requests).select("request_id", "doc_id", F.round("score", 6).alias("score"))
+    combos = value_combinations(docs)
+    scored = (matched_projections(combos, requests)
+              .select("request_id", "mask", "pkey", "docs", F.round("score", 6).alias("score")))
+    reach = _reachable(scored, limit)
+    # The lowest ``limit`` doc ids of each reachable key: the lowest of each
+    # combination first (a hot combination yields at most ``limit`` rows), then of
+    # each key over its combinations.
+    doc_combos = docs.select("doc_id", *[F.col(path).alias(p) for p, path in FIELDS.items()]).select(
+        "doc_id", combo_key().alias("combo"))
+    first_of_combo = dedup_first_n(doc_combos, ["combo"], "doc_id", limit)
+    wanted = reach.select("mask", "pkey").distinct()
+    key_of_combo = (projections(combos, wanted, 0).join(wanted, ["mask", "pkey"], "left_semi")
+                    .select("mask", "pkey", "combo"))
+    first_of_key = dedup_first_n(key_of_combo.join(first_of_combo, "combo").select("mask", "pkey", "doc_id"),
+                                 ["mask", "pkey"], "doc_id", limit)
+    candidates = reach.join(first_of_key, ["mask", "pkey"]).select("request_id", "doc_id", "score")
     w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("doc_id"))
-    ranked = (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
+    ranked = (candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
               .select("request_id", "doc_id", "rank", "score"))
     # Every document matches a request without parameters; its answer is the first
-    # ``limit`` documents by id, which is at most ``limit`` rows to pair with each request.
+    # ``limit`` documents by id, at most ``limit`` rows to pair with each such request.
     lowest = docs.select("doc_id").orderBy("doc_id").limit(limit)
     lowest = lowest.withColumn("rank", F.row_number().over(Window.orderBy("doc_id")))
     everything = (_unfiltered_requests(requests).crossJoin(F.broadcast(lowest))
@@ -196,6 +288,13 @@ def search_requests(docs: DataFrame, requests: DataFrame, limit: int = DEFAULT_L
     return ranked.unionByName(everything)
 
 
+def dedup_first_n(df: DataFrame, keys: list[str], order: str, n: int) -> DataFrame:
+    """The first ``n`` rows per ``keys`` by ``order``; limited on each task before the
+    shuffle."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    return df.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") <= n).drop("__n")
+
+
 def search_events(docs: DataFrame, limit: int = DEFAULT_LIMIT, **params) -> DataFrame:
     """The best ``limit`` documents for one request: doc_id, rank, score."""
     req = requests_of(docs.sparkSession, **params)
@@ -205,11 +304,13 @@ def search_events(docs: DataFrame, limit: int = DEFAULT_LIMIT, **params) -> Data
 def hit_counts(docs: DataFrame, requests: DataFrame) -> DataFrame:
     """Per valid request, the number of matching documents (no cap)."""
     requests = valid_requests(requests)
-    matched = matches(docs, requests).groupBy("request_id").agg(F.count(F.lit(1)).alias("hits"))
+    combos = value_combinations(docs)
+    matched = (matched_projections(combos, requests).groupBy("request_id")
+               .agg(F.sum("docs").alias("hits")))
     total = docs.agg(F.count(F.lit(1)).alias("total"))
-    everything = _unfiltered_requests(requests).crossJoin(F.broadcast(total)).select(
-        "request_id", F.col("total").alias("hits"))
-    given = requests.join(_unfiltered_requests(requests), "request_id", "left_anti").select("request_id")
+    unfiltered = _unfiltered_requests(requests)
+    everything = unfiltered.crossJoin(F.broadcast(total)).select("request_id", F.col("total").alias("hits"))
+    given = requests.select("request_id").join(unfiltered, "request_id", "left_anti")
     return (given.join(matched, "request_id", "left")
             .select("request_id", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits"))
             .unionByName(everything))
@@ -219,10 +320,11 @@ def type_counts(docs: DataFrame, requests: DataFrame) -> DataFrame:
     """Per valid request and ``data.alertType`` (null is its own group), the number of
     matching documents."""
     requests = valid_requests(requests)
-    doc_types = docs.select("doc_id", F.col("data.alertType").alias("alert_type"))
-    matched = (matches(docs, requests).join(doc_types, "doc_id")
-               .groupBy("request_id", "alert_type").agg(F.count(F.lit(1)).alias("count")))
-    per_type = doc_types.groupBy("alert_type").agg(F.count(F.lit(1)).alias("count"))
+    combos = value_combinations(docs)
+    matched = (matched_projections(combos, requests, carry=FIELD_BITS["alertType"])
+               .groupBy("request_id", F.col("alertType").alias("alert_type"))
+               .agg(F.sum("docs").cast("long").alias("count")))
+    per_type = combos.groupBy(F.col("alertType").alias("alert_type")).agg(F.sum("docs").cast("long").alias("count"))
     # A request without parameters matches the whole store: its breakdown is the
     # store's per-type count, one row per alert type.
     everything = _unfiltered_requests(requests).crossJoin(F.broadcast(per_type))
