@@ -53,7 +53,9 @@ def append_load(docs: DataFrame, store: str, load_id: str) -> str:
         docs = docs.withColumn("createdAt", F.lit(None).cast("timestamp"))
     docs = with_event_date(docs.withColumn("data", F.col("data").cast(DOC_DATA)))
     path = join(store, f"load_id={load_id}")
+    # No shuffle by date: a date can hold a large share of a load, so every task writes
+    # its own files per date, sorted so that it keeps one file open at a time.
     (docs.select(*STORE_COLUMNS)
-     .repartition("event_date")
+     .sortWithinPartitions("event_date")
      .write.mode("overwrite").partitionBy("event_date").parquet(path))
     return path
