@@ -4,7 +4,6 @@ load summaries, approximate distinct counts and the clean events taken from the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadwatch.operators import flatten, storestats, validate
 from roadwatch.schemas import FLAT_COLUMNS

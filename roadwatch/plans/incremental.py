@@ -19,20 +19,27 @@ from roadwatch.schemas import FLAT_COLUMNS
 CLEAN_COLUMNS = ["doc_id", "ingest_ts", *FLAT_COLUMNS]
 
 
-def valid_store_rows(docs: DataFrame) -> DataFrame:
-    """Flattened, validated rows of documents (``doc_id, ingest_ts`` and 12 columns)."""
-    flat = flatten.flatten_documents(validate.require_commune(docs), keep=("doc_id", "ingest_ts"))
-    return validate.valid_flat_events(flat).select(*CLEAN_COLUMNS)
+def valid_store_rows(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flattened, validated rows of documents (``doc_id, ingest_ts``, the 12 columns and
+    the ``keep`` columns)."""
+    flat = flatten.flatten_documents(validate.require_commune(docs), keep=("doc_id", "ingest_ts", *keep))
+    return validate.valid_flat_events(flat).select(*CLEAN_COLUMNS, *keep)
 
 
-def merge_into_clean(clean: DataFrame | None, new_docs: DataFrame) -> DataFrame:
-    """The clean table after upserting ``new_docs`` into ``clean`` (None for empty)."""
-    rows = valid_store_rows(new_docs)
+def merge_rows(clean: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Upsert valid rows into the clean table (None for an empty one): per id, the copy
+    stored first survives."""
+    rows = rows.select(*CLEAN_COLUMNS)
     if clean is not None:
         rows = clean.select(*CLEAN_COLUMNS).unionByName(rows)
     return dedup.first_per_key(rows, ["id"], ["ingest_ts", "doc_id"])
 
 
+def merge_into_clean(clean: DataFrame | None, new_docs: DataFrame) -> DataFrame:
+    """The clean table after upserting the documents ``new_docs`` into ``clean``."""
+    return merge_rows(clean, valid_store_rows(new_docs))
+
+
 def load_order(docs: DataFrame) -> DataFrame:
     """Per load, its earliest ingest time: the order in which loads are merged."""
     return docs.groupBy("load_id").agg(F.min("ingest_ts").alias("first_ingest_ts"))
@@ -42,17 +49,24 @@ def merge_waves(docs: DataFrame, clean_root: str, wave_unit: str = "month") -> t
     """Merge the loads of ``docs`` into a clean table under ``clean_root`` wave by wave,
     in order of each load's earliest ingest time truncated to ``wave_unit``; each wave
     is one upsert and writes ``clean_root/version=<n>``. Returns the final table and the
-    written version paths."""
+    written version paths.
+
+    The documents are flattened and validated once and staged by wave
+    (``clean_root/staged/wave=<w>``), so each wave reads only its own partition.
+    """
     spark = docs.sparkSession
-    order = load_order(docs).withColumn("wave", F.date_trunc(wave_unit, "first_ingest_ts"))
+    order = load_order(docs).select(
+        "load_id", F.date_format(F.date_trunc(wave_unit, "first_ingest_ts"), "yyyy-MM-dd'T'HH").alias("wave"))
+    staged_path = f"{clean_root.rstrip('/')}/staged"
+    (valid_store_rows(docs, keep=("load_id",)).join(order, "load_id").drop("load_id")
+     .write.mode("overwrite").partitionBy("wave").parquet(staged_path))
     # One row per wave (a handful per year of data), in order.
     waves = [r["wave"] for r in order.select("wave").distinct().orderBy("wave").collect()]
+    staged = spark.read.parquet(staged_path)
     clean, paths = None, []
     for n, wave in enumerate(waves):
-        loads = order.filter(F.col("wave") == F.lit(wave)).select("load_id")
-        new_docs = docs.join(loads, "load_id", "left_semi")
         path = f"{clean_root.rstrip('/')}/version={n:05d}"
-        merge_into_clean(clean, new_docs).write.mode("overwrite").parquet(path)
+        merge_rows(clean, staged.filter(F.col("wave") == wave)).write.mode("overwrite").parquet(path)
         clean = spark.read.parquet(path)
         paths.append(path)
     if clean is None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from roadwatch.operators import counts, dedup, hours, reports, validate
 from roadwatch.schemas import FLAT_COLUMNS
 
@@ -146,4 +144,3 @@ def test_dedup_plan_limits_before_the_shuffle(spark):
     df = flat_rows(spark, {}, {"user": "x"})
     plan = dedup.dedup_flat_events(df)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
-    assert F is not None
