@@ -264,15 +264,19 @@ def search_requests(docs: DataFrame, requests: DataFrame, limit: int = DEFAULT_L
     scored = (matched_projections(combos, requests)
               .select("request_id", "mask", "pkey", "docs", F.round("score", 6).alias("score")))
     reach = _reachable(scored, limit)
-    # The lowest ``limit`` doc ids of each reachable key: the lowest of each
-    # combination first (a hot combination yields at most ``limit`` rows), then of
-    # each key over its combinations.
-    doc_combos = docs.select("doc_id", *[F.col(path).alias(p) for p, path in FIELDS.items()]).select(
-        "doc_id", combo_key().alias("combo"))
-    first_of_combo = dedup_first_n(doc_combos, ["combo"], "doc_id", limit)
+    # The lowest ``limit`` doc ids of each reachable key: only documents of combinations
+    # behind a reachable key are read (matched on the four values, nulls equal), each
+    # combination keeps its lowest ``limit`` ids (a hot combination ships at most
+    # ``limit`` rows per task), then each key keeps the lowest over its combinations.
     wanted = reach.select("mask", "pkey").distinct()
     key_of_combo = (projections(combos, wanted, 0).join(wanted, ["mask", "pkey"], "left_semi")
                     .select("mask", "pkey", "combo"))
+    needed = combos.join(key_of_combo.select("combo").distinct(), "combo", "left_semi").select(
+        "combo", *[F.col(p).alias(f"__{p}") for p in FIELDS])
+    doc_vals = docs.select("doc_id", *[F.col(path).alias(p) for p, path in FIELDS.items()])
+    same = reduce(and_, [doc_vals[p].eqNullSafe(needed[f"__{p}"]) for p in FIELDS])
+    doc_combos = doc_vals.join(needed, same).select("combo", "doc_id")
+    first_of_combo = dedup_first_n(doc_combos, ["combo"], "doc_id", limit)
     first_of_key = dedup_first_n(key_of_combo.join(first_of_combo, "combo").select("mask", "pkey", "doc_id"),
                                  ["mask", "pkey"], "doc_id", limit)
     candidates = reach.join(first_of_key, ["mask", "pkey"]).select("request_id", "doc_id", "score")
