@@ -121,6 +121,16 @@ def ranked_commune_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ranked(count_by_commune(spark, tables_dir), "commune")
 
 
+def daily_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events per UTC day and type: the daily trend of each alert type."""
+    return counts.count_by_day_type(_with_hour(spark, tables_dir))
+
+
+def reporter_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per named reporter: reports, communes reported in, first and last report time."""
+    return counts.reporter_activity(_with_hour(spark, tables_dir))
+
+
 def hour_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five clean events with the smallest ids, with their extracted hours."""
     return (_with_hour(spark, tables_dir).orderBy("id").limit(SAMPLE_ROWS)
@@ -219,3 +229,17 @@ RANKED_COMMUNE_COUNTS_SQL = f"""SELECT commune, count,
 
 HOUR_SAMPLE_SQL = f"""SELECT clean_timestamp, hour_str, hour_int FROM ({EVENTS_WITH_HOUR_SQL}) h
 ORDER BY id LIMIT 5"""
+
+_WITH_HOUR_ROWS = f"""SELECT c.*, h.clean_timestamp, h.hour_int FROM ({CLEAN_EVENTS_SQL}) c
+JOIN ({EVENTS_WITH_HOUR_SQL}) h USING (id)"""
+
+DAILY_TYPE_COUNTS_SQL = f"""
+SELECT regexp_extract(clean_timestamp, '(\\d{{4}}-\\d{{2}}-\\d{{2}})T\\d{{2}}:', 1) AS day, type, count(*) AS count
+FROM ({_WITH_HOUR_ROWS}) j WHERE hour_int BETWEEN 0 AND 23 GROUP BY 1, 2"""
+
+REPORTER_ACTIVITY_SQL = f"""
+SELECT user, count(*) AS reports,
+  count(DISTINCT CASE WHEN {_FILLED.format('commune')} THEN commune END) AS communes,
+  min(CASE WHEN hour_int BETWEEN 0 AND 23 THEN clean_timestamp END) AS first_report,
+  max(CASE WHEN hour_int BETWEEN 0 AND 23 THEN clean_timestamp END) AS last_report
+FROM ({_WITH_HOUR_ROWS}) j WHERE user IS NOT NULL AND user <> 'guest' GROUP BY 1"""
