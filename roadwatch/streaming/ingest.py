@@ -42,7 +42,12 @@ def stream_feed_bodies(spark: SparkSession, landing: str, store_path: str, check
     rejects = rejects_path or store_path.rstrip("/") + "_rejected_bodies"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest.load_feed_bodies(batch, store_path, rejects, f"{name}-{batch_id:012d}")
+        # The batch feeds two writes (documents and rejected bodies); keep it for both.
+        batch.persist()
+        try:
+            ingest.load_feed_bodies(batch, store_path, rejects, f"{name}-{batch_id:012d}")
+        finally:
+            batch.unpersist()
 
     bodies = feed.stream_landed_bodies(spark, landing, max_files_per_trigger)
     w = bodies.writeStream.queryName(name).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
