@@ -30,7 +30,7 @@ def type_distribution(type_counts: DataFrame) -> DataFrame:
     """Each type's share, truncated (not rounded) to one decimal, plus a ``TOTAL`` row
     fixed at 100.0 even when the truncated shares add up to less."""
     total = type_counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total"))
-    shares = (type_counts.crossJoin(F.broadcast(total))
+    shares = (type_counts.crossJoin(F.broadcast(total))  # total: one row
               .select("event_type", "count",
                       (F.expr("(count * 1000) div total") / 10.0).alias("percentage")))
     total_row = total.select(F.lit("TOTAL").alias("event_type"), F.col("total").alias("count"),
@@ -42,7 +42,7 @@ def hourly_histogram(hour_counts: DataFrame, width: int = HISTOGRAM_WIDTH) -> Da
     """Text bars scaled so the busiest hour gets ``width`` characters."""
     top = hour_counts.agg(F.max("count").alias("top"))
     bar_length = F.expr(f"(count * {int(width)}) div top").cast("int")
-    return (hour_counts.crossJoin(F.broadcast(top))
+    return (hour_counts.crossJoin(F.broadcast(top))  # top: one row
             .select("hour", "count", bar_length.alias("bar_length"))
             .select("hour", F.concat(F.col("hour").cast("string"), F.lit(":00")).alias("label"),
                     "count", "bar_length", F.repeat(F.lit("#"), F.col("bar_length")).alias("bar")))

@@ -313,6 +313,7 @@ def hit_counts(docs: DataFrame, requests: DataFrame) -> DataFrame:
                .agg(F.sum("docs").alias("hits")))
     total = docs.agg(F.count(F.lit(1)).alias("total"))
     unfiltered = _unfiltered_requests(requests)
+    # total: one row, the store size, which is the hit count of a request without parameters.
     everything = unfiltered.crossJoin(F.broadcast(total)).select("request_id", F.col("total").alias("hits"))
     given = requests.select("request_id").join(unfiltered, "request_id", "left_anti")
     return (given.join(matched, "request_id", "left")
@@ -330,6 +331,6 @@ def type_counts(docs: DataFrame, requests: DataFrame) -> DataFrame:
                .agg(F.sum("docs").cast("long").alias("count")))
     per_type = combos.groupBy(F.col("alertType").alias("alert_type")).agg(F.sum("docs").cast("long").alias("count"))
     # A request without parameters matches the whole store: its breakdown is the
-    # store's per-type count, one row per alert type.
-    everything = _unfiltered_requests(requests).crossJoin(F.broadcast(per_type))
+    # store's per-type count, one row per alert type (an open set, so no broadcast hint).
+    everything = _unfiltered_requests(requests).crossJoin(per_type)
     return matched.unionByName(everything.select("request_id", "alert_type", "count"))
