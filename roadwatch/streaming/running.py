@@ -50,20 +50,35 @@ def first_sightings(docs: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("sightings"), first.alias("first")))
 
 
+def rejected_bodies(bodies: DataFrame) -> DataFrame:
+    """Per reject reason and polled map point, the landed bodies that yielded no alert:
+    a running view of how the collector is doing (rate limits, empty areas, broken
+    responses)."""
+    return (feed.feed_body_rejects(bodies, keep=("point_id",))
+            .groupBy("reason", "point_id").agg(F.count(F.lit(1)).alias("bodies")))
+
+
+# Running aggregate -> (function, key columns, input: documents or raw bodies).
 RUNNING = {
-    "type_counts": (type_counts, ["alert_type"]),
-    "hour_counts": (hour_counts, ["hour"]),
-    "first_sightings": (first_sightings, ["idEvent"]),
+    "type_counts": (type_counts, ["alert_type"], "documents"),
+    "hour_counts": (hour_counts, ["hour"], "documents"),
+    "first_sightings": (first_sightings, ["idEvent"], "documents"),
+    "rejected_bodies": (rejected_bodies, ["reason", "point_id"], "bodies"),
 }
 
 
 def start_running(spark: SparkSession, kind: str, landing: str, output: str, checkpoint: str,
                   max_files_per_trigger: int | None = None, available_now: bool = False,
                   interval: str | None = None) -> StreamingQuery:
-    """Start the running aggregate ``kind`` (``type_counts``, ``hour_counts`` or
-    ``first_sightings``) over a landing folder, writing its upsert log to ``output``."""
-    agg, _ = RUNNING[kind]
-    w = (agg(stream_documents(spark, landing, max_files_per_trigger)).writeStream
+    """Start the running aggregate ``kind`` (``type_counts``, ``hour_counts``,
+    ``first_sightings`` or ``rejected_bodies``) over a landing folder, writing its upsert
+    log to ``output``."""
+    agg, _, source = RUNNING[kind]
+    if source == "documents":
+        rows = stream_documents(spark, landing, max_files_per_trigger)
+    else:
+        rows = feed.stream_landed_bodies(spark, landing, max_files_per_trigger)
+    w = (agg(rows).writeStream
          .queryName(kind).outputMode("update")
          .foreachBatch(upsert_log_writer(output)).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval or "30 seconds")

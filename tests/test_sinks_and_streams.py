@@ -163,6 +163,18 @@ def test_running_counts_survive_restarts(spark, scratch_dir):
     assert first["a"]["sightings"] == 2 and first["a"]["first_landed_ts"] == T0
     assert first["a"]["last_landed_ts"] == T0 + dt.timedelta(hours=1)
     assert first["a"]["timestamp"] == dt.datetime(2025, 6, 2, 20, 35, 36, 242000)
+    assert running.read_running(spark, "rejected_bodies", os.path.join(out, "rejected_bodies")).count() == 0
+
+
+def test_running_rejected_bodies(spark, scratch_dir):
+    landing, out, ck = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ck"))
+    land(spark, landing, [(1, "f1", 3, T0, "<html>rate limited</html>"), (2, "f2", 3, T0, "{}"),
+                          (3, "f3", 4, T0, body(["a"]))])
+    running.start_running(spark, "rejected_bodies", landing, out, ck, available_now=True).awaitTermination()
+    land(spark, landing, [(4, "f4", 3, T0, ""), (5, "f5", 4, T0, '{"alerts":[]}')])
+    running.start_running(spark, "rejected_bodies", landing, out, ck, available_now=True).awaitTermination()
+    got = {(r["reason"], r["point_id"]): r["bodies"] for r in running.read_running(spark, "rejected_bodies", out).collect()}
+    assert got == {("not_json", 3): 2, ("no_alert_array", 3): 1, ("empty_alerts", 4): 1}
 
 
 def test_seed_stream_imports_each_file_once(spark, scratch_dir):
