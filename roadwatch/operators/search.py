@@ -111,11 +111,16 @@ def _given_col(c: Column) -> Column:
 FIELD_BITS = {p: 1 << i for i, p in enumerate(FIELDS)}
 
 
+def _mask() -> Column:
+    """The bits of the parameters a request gives."""
+    return reduce(lambda a, b: a + b, [F.when(_given_col(F.col(p)), F.lit(FIELD_BITS[p])).otherwise(0)
+                                       for p in FIELDS])
+
+
 def request_terms(requests: DataFrame) -> DataFrame:
     """(request_id, mask, field, token): the distinct tokens of every given parameter,
     with ``mask`` the bits of all parameters the request gives."""
-    mask = reduce(lambda a, b: a + b, [F.when(_given_col(F.col(p)), F.lit(FIELD_BITS[p])).otherwise(0)
-                                       for p in FIELDS])
+    mask = _mask()
     per_field = F.array(*[F.struct(F.lit(p).alias("field"),
                                    F.when(_given_col(F.col(p)), F.array_distinct(tokens(F.col(p)))).alias("toks"))
                           for p in FIELDS])
@@ -193,9 +198,7 @@ def matched_values(values: DataFrame, requests: DataFrame) -> DataFrame:
 
 def request_masks(requests: DataFrame) -> DataFrame:
     """(request_id, mask) of every request."""
-    mask = reduce(lambda a, b: a + b, [F.when(_given_col(F.col(p)), F.lit(FIELD_BITS[p])).otherwise(0)
-                                       for p in FIELDS])
-    return requests.select("request_id", mask.alias("mask"))
+    return requests.select("request_id", _mask().alias("mask"))
 
 
 def _has_bit(mask: Column, p: str) -> Column:
