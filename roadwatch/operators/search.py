@@ -36,6 +36,7 @@ are therefore answered together at the level of values:
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import and_
 
@@ -303,9 +304,82 @@ def dedup_first_n(df: DataFrame, keys: list[str], order: str, n: int) -> DataFra
 
 
 def search_events(docs: DataFrame, limit: int = DEFAULT_LIMIT, **params) -> DataFrame:
-    """The best ``limit`` documents for one request: doc_id, rank, score."""
-    req = requests_of(docs.sparkSession, **params)
-    return search_requests(docs, req, limit).select("doc_id", "rank", "score")
+    """The best ``limit`` documents for one request: doc_id, rank, score.
+
+    With a single request the store statistics are a handful of numbers - per given
+    field the documents with tokens, their total token count, and the document frequency
+    of each query token - so they are computed in one aggregation and applied as
+    constants: matching and scoring are then a map-only pass, and the top ``limit`` is
+    taken without a full sort.
+    """
+    check_params(params)
+    given = {p: v for p, v in params.items() if _given(v)}
+    if not given:
+        return _lowest_ids(docs, limit).select("doc_id", "rank", F.lit(0.0).alias("score"))
+    query = {p: F.array_distinct(tokens(F.lit(v))) for p, v in given.items()}
+    stats = _single_request_statistics(docs, query)
+    terms, conds = [], []
+    for p, q in query.items():
+        toks = tokens(F.col(FIELDS[p]))
+        conds.append(F.coalesce(F.arrays_overlap(toks, q), F.lit(False)))
+        n_docs, dl_sum, doc_freq = stats[p]
+        if not n_docs:
+            continue
+        avgdl = dl_sum / n_docs
+        norm = K1 * (1 - B + B * F.size(toks) / F.lit(avgdl))
+        for i, n in enumerate(doc_freq):
+            idf = math.log(1 + (n_docs - n + 0.5) / (n + 0.5))
+            tf = F.size(F.filter(toks, _equals(F.element_at(q, i + 1))))
+            terms.append(F.when(tf > 0, F.lit(idf) * tf / (tf + norm)).otherwise(F.lit(0.0)))
+    score = reduce(lambda a, b: a + b, terms, F.lit(0.0))
+    best = (docs.filter(reduce(and_, conds)).select("doc_id", F.round(score, 6).alias("score"))
+            .orderBy(F.desc("score"), F.asc("doc_id")).limit(limit))
+    # At most ``limit`` rows remain, so ranking them needs no partitioning.
+    rank = F.row_number().over(Window.orderBy(F.desc("score"), F.asc("doc_id")))
+    return best.select("doc_id", rank.alias("rank"), "score")
+
+
+def _equals(value: Column):
+    """A one-argument lambda for array functions: element equals ``value``."""
+    return lambda x: x == value
+
+
+def _contained_in(array: Column):
+    """A one-argument lambda for array functions: 1 when ``array`` holds the element."""
+    return lambda t: F.array_contains(array, t).cast("long")
+
+
+def _single_request_statistics(docs: DataFrame, query: dict) -> dict:
+    """Per given field: (documents with tokens, their total token count, [document
+    frequency of each distinct query token]), over the whole store in one aggregation.
+    The result is a few numbers per field, fetched to build the score expression."""
+    parts = []
+    for p, q in query.items():
+        toks = tokens(F.col(FIELDS[p]))
+        n = F.coalesce(F.size(toks), F.lit(0))  # a null field has no tokens
+        has = (n > 0).cast("long")
+        hits = F.transform(q, _contained_in(toks))
+        parts.append(F.struct(F.lit(p).alias("field"), has.alias("has"),
+                              F.when(n > 0, n).otherwise(0).cast("long").alias("dl"), hits.alias("hits")))
+    x = docs.select(F.explode(F.array(*parts)).alias("f"))
+    rows = (x.select("f.field", "f.has", "f.dl", F.posexplode_outer("f.hits").alias("pos", "hit"))
+            .groupBy("field", "pos").agg(F.sum("has").alias("has"), F.sum("dl").alias("dl"), F.sum("hit").alias("n"))
+            .collect())
+    out = {}
+    for p in query:
+        mine = sorted((r for r in rows if r["field"] == p), key=lambda r: (r["pos"] is None, r["pos"]))
+        if not mine:
+            out[p] = (0, 0, [])
+            continue
+        first = mine[0]
+        out[p] = (first["has"] or 0, first["dl"] or 0, [r["n"] or 0 for r in mine if r["pos"] is not None])
+    return out
+
+
+def _lowest_ids(docs: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` lowest doc ids with their 1-based rank."""
+    lowest = docs.select("doc_id").orderBy("doc_id").limit(limit)
+    return lowest.withColumn("rank", F.row_number().over(Window.orderBy("doc_id")))
 
 
 def hit_counts(docs: DataFrame, requests: DataFrame) -> DataFrame:
