@@ -247,13 +247,12 @@ def _unfiltered_requests(requests: DataFrame) -> DataFrame:
 def _reachable(scored: DataFrame, limit: int) -> DataFrame:
     """Keys that can hold one of a request's ``limit`` best documents: those ranked
     before the cumulative document count reaches ``limit``, and every other key with
-    an equal score."""
-    w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("pkey"))
-    before = F.sum("docs").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    needed = scored.withColumn("__before", F.coalesce(before, F.lit(0)))
-    cut = (needed.filter(F.col("__before") < limit).groupBy("request_id")
-           .agg(F.min("score").alias("__cut")))
-    return (scored.join(cut, "request_id").filter(F.col("score") >= F.col("__cut"))
+    an equal score. Both windows share one partitioning by request."""
+    order = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("pkey"))
+    before = F.coalesce(F.sum("docs").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    needed = scored.withColumn("__before", before)
+    cut = F.min(F.when(F.col("__before") < limit, F.col("score"))).over(Window.partitionBy("request_id"))
+    return (needed.withColumn("__cut", cut).filter(F.col("score") >= F.col("__cut"))
             .select("request_id", "mask", "pkey", "score"))
 
 
