@@ -8,11 +8,12 @@ JavaScript writer leaves for a missing value) anywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions import UNDEFINED
 from roadwatch.schemas import FLAT_COLUMNS
+from roadwatch.sources.textfiles import read_numbered_lines
 
 GLUE = "(?<=Z)(?=alert-)"
 FLAT_DDL = ", ".join(f"`{c}` STRING" for c in FLAT_COLUMNS)
@@ -52,3 +53,14 @@ def read_flat_lines(lines: DataFrame, text: str = "line", keep: tuple[str, ...]
 def repair_export_text(lines: DataFrame) -> DataFrame:
     """Split glued records, drop junk lines, then parse each remaining piece."""
     return parse_csv_text(drop_junk(split_glued(lines)), "value", ("line_id", "piece"))
+
+
+def read_flat_files(spark: SparkSession, path: str, repair: bool = False) -> DataFrame:
+    """Headerless flat CSV files, one record per line, as ``file_name, line_no`` and the
+    twelve columns. With ``repair``, glued records are split and junk lines dropped first
+    (then ``piece`` numbers the records of a line)."""
+    lines = read_numbered_lines(spark, path)
+    if repair:
+        pieces = drop_junk(split_glued(lines, keep=("file_name", "line_no")))
+        return parse_csv_text(pieces, "value", ("file_name", "line_no", "piece"))
+    return read_flat_lines(lines, keep=("file_name", "line_no"))

@@ -55,7 +55,10 @@ def write_result_tables(clean: DataFrame, root: str) -> DataFrame:
     long_counts = counts.result_counts(with_hour).checkpoint()
     for t in counts.RESULT_TABLES:
         table = long_counts.filter(F.col("result_table") == t).select("group_key", "count")
-        exports.write_table_csv(table, join(root, t), [F.desc("count"), F.asc("group_key")])
+        # Count tables are sorted most frequent first; the hourly table by hour.
+        order = ([F.col("group_key").cast("int")] if t == "hourly_analysis"
+                 else [F.desc("count"), F.asc("group_key")])
+        exports.write_table_csv(table, join(root, t), order)
     sample = with_hour.orderBy("id").limit(SAMPLE_ROWS).select("clean_timestamp", "hour_str", "hour_int")
     exports.write_table_csv(sample, join(root, HOUR_SAMPLE_TABLE), ["clean_timestamp"])
     back = [exports.read_table_csv(spark, join(root, t), "group_key STRING, count BIGINT")

@@ -17,10 +17,13 @@ parsed in place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.textrepair import parse_csv_text
+from roadwatch.schemas import FLAT_COLUMNS
+from roadwatch.session import path_exists
+from roadwatch.sources.textfiles import read_numbered_lines
 
 # One CSV field when the field starts outside quotes: a quoted field (with "" escapes),
 # possibly followed by unquoted text, or an unquoted field, or nothing.
@@ -113,3 +116,12 @@ def read_seed_records(lines: DataFrame, file: str = "file_name", pos: str = "lin
     records (``ID``, ``TYPE``, ...) are dropped."""
     recs = parse_csv_text(assemble_records(lines, file, pos, text), "record", (file, pos))
     return recs.filter(~is_header_record(F.col("id"), F.col("type")))
+
+
+def read_seed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed records of every CSV file in ``folder`` (``file_name`` is the file's path).
+    A folder that does not exist holds no records."""
+    if not path_exists(spark, folder):
+        schema = "file_name STRING, line_no INT, " + ", ".join(f"`{c}` STRING" for c in FLAT_COLUMNS)
+        return spark.createDataFrame([], schema)
+    return read_seed_records(read_numbered_lines(spark, folder))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.plans import incremental, ingest
 from roadwatch.schemas import CSV_HEADER, FEED_BODY, FLAT_COLUMNS
+from roadwatch.operators import textrepair
 from roadwatch.sources import exports, feed, seedcsv, store, textfiles
 from roadwatch.streaming import ingest as stream_ingest
 from roadwatch.streaming import running
@@ -192,3 +193,29 @@ def test_seed_stream_imports_each_file_once(spark, scratch_dir):
     got = sorted((r["origin"]["file_name"].rsplit("/", 1)[-1], r["origin"]["line_no"], r["data"]["description"])
                  for r in docs.collect())
     assert got == [("one.csv", 2, "two\nlines"), ("two.csv", 1, "")]
+
+
+def test_file_readers(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "files")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write('ID,TYPE\nx,JAM,,"Río Claro, Las Vertientes"\ny,HAZARD,,Buin,,CL,s,,1,2,u,2025-06-02T20:00:00Zalert-3,JAM\n')
+    seed_rows = seedcsv.read_seed_folder(spark, folder).collect()
+    assert sorted((r["line_no"], r["id"], r["commune"]) for r in seed_rows) == [
+        (2, "x", "Río Claro, Las Vertientes"), (3, "y", "Buin")]
+    assert seedcsv.read_seed_folder(spark, os.path.join(scratch_dir, "missing")).count() == 0
+    plain = textrepair.read_flat_files(spark, folder).collect()
+    assert sorted(r["line_no"] for r in plain) == [1, 2, 3]
+    repaired = textrepair.read_flat_files(spark, folder, repair=True).collect()
+    assert sorted((r["line_no"], r["piece"], r["id"]) for r in repaired) == [(2, 0, "x"), (3, 0, "y"), (3, 1, "alert-3")]
+
+
+def test_hourly_result_table_is_written_in_hour_order(spark, scratch_dir):
+    from roadwatch.plans import batch
+    rows = [(i, f"a{i}", "JAM", None, "Buin", "Buin", "CL", None, None, "0", "0", "u", f"2025-06-02T{h:02d}:00:00Z")
+            for i, h in enumerate([9, 10, 10, 10, 2])]
+    clean = spark.createDataFrame(rows, "ingest_seq BIGINT, " + ", ".join(f"`{c}` STRING" for c in FLAT_COLUMNS))
+    batch.write_result_tables(clean, os.path.join(scratch_dir, "results"))
+    path = os.path.join(scratch_dir, "results", "hourly_analysis")
+    text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
+    assert text.split() == ["2,1", "9,1", "10,3"]
