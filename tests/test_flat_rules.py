@@ -144,3 +144,12 @@ def test_dedup_plan_limits_before_the_shuffle(spark):
     df = flat_rows(spark, {}, {"user": "x"})
     plan = dedup.dedup_flat_events(df)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_id_keeps_its_first_copy(spark):
+    hot = [{"id": "alert-hot", "user": f"u{i}"} for i in range(3000)]
+    others = [{"id": f"alert-{i}"} for i in range(20)]
+    df = flat_rows(spark, *(hot[::-1] + others)).repartition(8)
+    clean = dedup.dedup_flat_events(validate.valid_flat_events(df))
+    got = {r["id"]: r["ingest_seq"] for r in clean.collect()}
+    assert len(got) == 21 and got["alert-hot"] == 1
