@@ -21,6 +21,7 @@ def flat_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_flat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid flat events, with empty texts turned into nulls."""
     return validate.valid_flat_events(flat_alerts(spark, tables_dir))
 
 
@@ -35,6 +36,7 @@ def rejected_flat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_flat_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat events whose type is usable for counting (not missing, empty or a header)."""
     return validate.typed_flat_events(flat_alerts(spark, tables_dir)).select("ingest_seq")
 
 
@@ -48,76 +50,94 @@ def _with_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_with_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events with their cleaned timestamp text and textual hour of day."""
     return _with_hour(spark, tables_dir).select("id", "clean_timestamp", "hour_str", "hour_int")
 
 
 def timestamp_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length, date, time and hour parts of each clean event's timestamp text, by position."""
     return (hours.timestamp_parts(dedup_flat_events(spark, tables_dir))
             .select("id", "timestamp", "timestamp_length", "date_part", "time_part",
                     F.col("hour_part").alias("hour_str")))
 
 
 def valid_hour_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events whose textual hour of day lies in 0..23."""
     return hours.valid_hours(events_with_hour(spark, tables_dir))
 
 
 def count_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events per type."""
     return counts.count_by_type(dedup_flat_events(spark, tables_dir))
 
 
 def count_by_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events per filled commune."""
     return counts.count_by_commune(dedup_flat_events(spark, tables_dir))
 
 
 def count_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events per filled city."""
     return counts.count_by_city(dedup_flat_events(spark, tables_dir))
 
 
 def count_by_type_subtype(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events per type-subtype label (NONE for no subtype)."""
     return counts.count_by_type_subtype(dedup_flat_events(spark, tables_dir))
 
 
 def count_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events per UTC hour of day, from the timestamp text."""
     return counts.count_by_hour(hours.valid_hours(_with_hour(spark, tables_dir)))
 
 
 def count_valid_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of clean events with a valid hour of day (one row)."""
     return counts.count_rows(hours.valid_hours(_with_hour(spark, tables_dir)))
 
 
 def count_distinct_communes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct filled communes among the clean events (one row)."""
     return counts.count_distinct_communes(count_by_commune(spark, tables_dir))
 
 
 def commune_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events per commune and UTC hour of day."""
     return counts.count_by_commune_hour(hours.valid_hours(_with_hour(spark, tables_dir)))
 
 
 def type_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events per type and UTC hour of day."""
     return counts.count_by_type_hour(hours.valid_hours(_with_hour(spark, tables_dir)))
 
 
 def type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each type's share of the clean events, truncated to one decimal, plus a TOTAL row."""
     return reports.type_distribution(count_by_type(spark, tables_dir))
 
 
 def hourly_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-of-day counts drawn as text bars 23 characters wide at most."""
     return reports.hourly_histogram(count_by_hour(spark, tables_dir))
 
 
 def top_communes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 communes with the most clean events, ranked."""
     return reports.top_k(count_by_commune(spark, tables_dir), "commune", TOP_K)
 
 
 def top_type_subtypes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 type-subtype labels with the most clean events, ranked."""
     return reports.top_k(count_by_type_subtype(spark, tables_dir), "type_subtype", TOP_K)
 
 
 def ranked_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every type's count with its rank."""
     return reports.ranked(count_by_type(spark, tables_dir), "event_type")
 
 
 def ranked_commune_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every commune's count with its rank."""
     return reports.ranked(count_by_commune(spark, tables_dir), "commune")
 
 

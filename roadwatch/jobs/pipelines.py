@@ -60,17 +60,20 @@ def export_store_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the flat events, keep the first valid copy per id, and store the clean events."""
     run = run_dir(spark, "clean_dedup_events")
     return batch.clean_flat_events(flat_jobs.flat_alerts(spark, tables_dir), join(run, "clean_events"))
 
 
 def build_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the clean events, store the seven result tables and return the six counted ones."""
     run = run_dir(spark, "build_result_tables")
     clean = batch.clean_flat_events(flat_jobs.flat_alerts(spark, tables_dir), join(run, "clean_events"))
     return batch.write_result_tables(clean, join(run, "results"))
 
 
 def store_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch analysis from the store: export, clean events and result tables."""
     run = run_dir(spark, "store_to_results")
     return batch.store_to_results(store_jobs.alert_docs(spark, tables_dir), run)
 

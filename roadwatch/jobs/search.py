@@ -25,30 +25,37 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_events_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose commune shares a word with a search text."""
     return search.match_events(_docs(spark, tables_dir), MATCH_FIELD, MATCH_TEXT).select("doc_id")
 
 
 def filter_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents matching every given search parameter."""
     return search.filter_events(_docs(spark, tables_dir), **FILTER_PARAMS).select("doc_id")
 
 
 def search_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BM25-ranked best 1000 documents for one search request."""
     return search.search_events(_docs(spark, tables_dir), limit=search.DEFAULT_LIMIT, **SEARCH_PARAMS)
 
 
 def answer_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BM25-ranked best 1000 documents for every valid logged search request."""
     return search.search_requests(_docs(spark, tables_dir), _requests(spark, tables_dir), search.DEFAULT_LIMIT)
 
 
 def search_log_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of matching documents for every valid logged search request."""
     return search.hit_counts(_docs(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def search_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching documents per alert type for every valid logged search request."""
     return search.type_counts(_docs(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def invalid_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged search requests that name parameters the search does not accept."""
     return search.invalid_requests(_requests(spark, tables_dir))
 
 

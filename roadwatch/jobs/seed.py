@@ -29,26 +29,32 @@ def seed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_glued_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed and export lines cut where appended records ran together."""
     return textrepair.split_glued(seed_lines(spark, tables_dir))
 
 
 def drop_junk_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of split lines without headers, empty lines or undefined markers."""
     return textrepair.drop_junk(split_glued_lines(spark, tables_dir))
 
 
 def read_flat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each non-empty line parsed on its own as a flat event."""
     return textrepair.read_flat_lines(seed_lines(spark, tables_dir))
 
 
 def repair_export_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines repaired (split, junk dropped) and parsed as flat events."""
     return textrepair.repair_export_text(seed_lines(spark, tables_dir))
 
 
 def read_seed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed files parsed as CSV records that may span lines, headers dropped."""
     return seedcsv.read_seed_records(seed_lines(spark, tables_dir))
 
 
 def seed_records_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed records as feed-shaped alerts with generated ids and parsed times."""
     alerts = normalize.seed_records_to_alerts(read_seed_records(spark, tables_dir), seed_ingest_ts(),
                                               keep=("file_name", "line_no"))
     return alerts.select("file_name", "line_no", *ALERT_COLUMNS)

@@ -18,42 +18,52 @@ def alert_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def require_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of store documents that name a commune."""
     return validate.require_commune(alert_docs(spark, tables_dir)).select("doc_id")
 
 
 def scan_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every store document projected to its alert fields and creation time."""
     return store.scan_event_store(alert_docs(spark, tables_dir))
 
 
 def flatten_store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store documents with a commune as the twelve flat text columns."""
     return flatten.flatten_documents(validate.require_commune(alert_docs(spark, tables_dir)))
 
 
 def preview_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first three flattened documents by id, type and commune."""
     return storestats.preview_flat(flatten_store_documents(spark, tables_dir))
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows at each batch stage: store, exported, valid, clean."""
     return storestats.stage_row_counts(alert_docs(spark, tables_dir))
 
 
 def store_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per alert id, the valid flattened copy stored first."""
     return storestats.store_clean_events(alert_docs(spark, tables_dir)).select("doc_id", *FLAT_COLUMNS)
 
 
 def alert_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per alert id: copies, loads, first and last ingest time, first timestamp, variants."""
     return storestats.alert_sightings(alert_docs(spark, tables_dir))
 
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store load: documents, alerts, documents without a commune, time range, dates."""
     return storestats.load_summary(alert_docs(spark, tables_dir))
 
 
 def approx_distinct_alerts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct alerts per alert type (exact for small types)."""
     return storestats.approx_distinct_alerts_by_type(alert_docs(spark, tables_dir))
 
 
 def approx_distinct_alerts_by_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct alerts per commune (exact for small communes)."""
     return storestats.approx_distinct_alerts_by_commune(alert_docs(spark, tables_dir))
 
 
