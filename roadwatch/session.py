@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Applications whose executors already have this package.
+_shared_with: set[str] = set()
+
 
 def build_session(master: str | None = None, app_name: str = "roadwatch",
                   shuffle_partitions: int | None = None, ui: bool = False,
@@ -73,6 +77,16 @@ def join(base: str, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python workers import it, once per application."""
+    sc = spark.sparkContext
+    if sc.applicationId not in _shared_with:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="roadwatch-code-"), os.path.basename(package))
+        sc.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+        _shared_with.add(sc.applicationId)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm
