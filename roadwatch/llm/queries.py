@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.llm import quality_rules
+from roadwatch.llm import packing, quality_rules
 from roadwatch.tables import read_table
 
 
@@ -13,3 +13,8 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judge(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_stop_words", "n_lines")
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where does each piece of each document lie in training sequences of 2048 tokens?"""
+    return packing.pack(read_table(spark, tables_dir, "documents"))
