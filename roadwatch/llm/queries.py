@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadwatch.llm import packing, quality_rules
+from roadwatch.llm import packing, quality_rules, token_files
+from roadwatch.session import run_dir
 from roadwatch.tables import read_table
 
 
@@ -18,3 +20,11 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where does each piece of each document lie in training sequences of 2048 tokens?"""
     return packing.pack(read_table(spark, tables_dir, "documents"))
+
+
+def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files, read them back: where are each document's ids, and what are they?"""
+    folder = run_dir(spark, "tokens")
+    token_files.write_tokens(read_table(spark, tables_dir, "documents"), folder)
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
