@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import packing, quality_rules, token_files
+from roadwatch.llm import mixing, packing, quality_rules, token_files
+from roadwatch.llm.words import WORD
 from roadwatch.session import run_dir
 from roadwatch.tables import read_table
 
@@ -28,3 +29,9 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_tokens(read_table(spark, tables_dir, "documents"), folder)
     return token_files.read_tokens(spark, folder).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words does a mix with weighted sources take from each document?"""
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+    return mixing.taken(read_table(spark, tables_dir, "documents"), words)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def words_of(text: Column) -> Column:
