@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import mixing, packing, quality_rules, token_files
+from roadwatch.llm import mixing, packing, quality_rules, token_files, web_archives
 from roadwatch.llm.words import WORD
 from roadwatch.session import run_dir
 from roadwatch.tables import read_table
@@ -35,3 +35,12 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words does a mix with weighted sources take from each document?"""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
     return mixing.taken(read_table(spark, tables_dir, "documents"), words)
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back: what did each capture hold, and what does it revisit?"""
+    folder = run_dir(spark, "archives")
+    web_archives.write_captures(read_table(spark, tables_dir, "pages"), folder)
+    return web_archives.read_captures(spark, folder, payloads=False).select(
+        "metadata.page_id", "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"), "metadata.refers_to", "response.url")
