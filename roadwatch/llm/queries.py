@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import mixing, packing, quality_rules, token_files, web_archives
+from roadwatch.llm import mixing, packing, quality_model, quality_rules, token_files, web_archives
 from roadwatch.llm.words import WORD
 from roadwatch.session import run_dir
 from roadwatch.tables import read_table
 
+#: A document scored at least so high counts as good.
+GOOD_SCORE = 0.7
+
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the measures behind each verdict?"""
@@ -44,3 +47,13 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_archives.read_captures(spark, folder, payloads=False).select(
         "metadata.page_id", "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"), "metadata.refers_to", "response.url")
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document of good quality, by a model that never saw a quarter of the labels?"""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    weights = quality_model.train(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return quality_model.score(docs, weights).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0).alias("predicted"))
