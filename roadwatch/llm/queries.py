@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import mixing, packing, quality_model, quality_rules, token_files, web_archives
+from roadwatch.llm import main_text, mixing, packing, quality_model, quality_rules, token_files, web_archives
 from roadwatch.llm.words import WORD
 from roadwatch.session import run_dir
 from roadwatch.tables import read_table
@@ -57,3 +57,9 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_model.score(docs, weights).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0).alias("predicted"))
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What does each page say, without menus, adverts and everything else around its article?"""
+    texts = main_text.extract(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
