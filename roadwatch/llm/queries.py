@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import main_text, mixing, packing, quality_model, quality_rules, token_files, web_archives
+from roadwatch.llm import main_text, mixing, packing, quality_model, quality_rules, token_files, vector_search, web_archives
 from roadwatch.llm.words import WORD
 from roadwatch.session import run_dir
 from roadwatch.tables import read_table
@@ -63,3 +63,9 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What does each page say, without menus, adverts and everything else around its article?"""
     texts = main_text.extract(read_table(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ten vectors are nearest to every hundredth vector?"""
+    vectors = vector_search.usable(read_table(spark, tables_dir, "embeddings"), "embedding")
+    return vector_search.search(vectors, vectors.where("vec_id % 100 = 0"))
