@@ -54,17 +54,28 @@ class Code:
         self.symbols = np.zeros(1 << max_bits, np.uint32)
         self.symbols[:spans.sum()] = np.repeat(order, spans)
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The bit stream of some ids, and the bit at which every SPACING-th id begins."""
+    def encode(self, ids: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+        """The bit streams of several runs of ids, run i being ``ids[ends[i]:ends[i + 1]]``.
+
+        Returns the streams one after another, the bytes at which each begins and ends, all
+        checkpoints (bits from the start of their stream), and where each run's checkpoints end.
+        """
         size = self.bits[ids]
-        ends = np.cumsum(size)
-        at = ends - size
-        total = int(ends[-1]) if len(ids) else 0
-        window = self.codes[ids] << (24 - self.max_bits) >> (at & 7)
-        out = np.zeros(-(-total // 8) + 3)
-        for k in range(3):
-            out += np.bincount((at >> 3) + k, window >> (16 - 8 * k) & 255, len(out))
-        return out[:-(-total // 8)].astype(np.uint8).tobytes(), at[::SPACING]
+        until = np.append(0, np.cumsum(size))
+        bits_before, lengths = until[ends], np.diff(ends)
+        bytes_before = np.append(0, np.cumsum(-(-np.diff(bits_before) // 8)))
+        at = until[:-1] + np.repeat(8 * bytes_before[:-1] - bits_before[:-1], lengths)
+        # Each code lies in one or two 32-bit words. Codes don't overlap, so their sums are the words.
+        window = self.codes[ids].astype(np.uint64) << np.uint64(64 - self.max_bits) >> (at & 31).astype(np.uint64)
+        at >>= 5
+        n_words = int(bytes_before[-1]) // 4 + 2
+        words = np.bincount(at, window >> np.uint64(32), n_words)
+        words += np.bincount(at + 1, window & np.uint64(0xFFFFFFFF), n_words)
+        marks = -(-lengths // SPACING)
+        mark_ends = np.append(0, np.cumsum(marks))
+        nth = np.arange(mark_ends[-1]) - np.repeat(mark_ends[:-1], marks)
+        checkpoints = until[np.repeat(ends[:-1], marks) + SPACING * nth] - np.repeat(bits_before[:-1], marks)
+        return words.astype(">u4").tobytes()[:bytes_before[-1]], bytes_before, checkpoints, mark_ends
 
     def decode(self, stream: bytes, begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """``counts[i]`` ids from bit ``begins[i]`` on for every i, one run after another.

@@ -13,12 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.huffman import SPACING, Code, code_lengths
-from roadwatch.llm.tokens import default_tokenizer, encode_batches
+from roadwatch.llm.tokens import default_tokenizer, encode_batches, forget
 from roadwatch.session import join, run_dir, share_package
 
 END_ID = 2
@@ -26,23 +25,37 @@ END_ID = 2
 #: A block closes once its streams have so many bytes.
 BLOCK_BYTES = 1 << 18
 
+#: Rows whose ids are worked on at once.
+ROWS_AT_ONCE = 500
+
 _IDS = "doc_id long, ids binary"
-_STREAM = "doc_id long, n_ids long, stream binary, checkpoints array<long>"
+_STREAM = "part int, doc_id long, n_ids long, stream binary, checkpoints array<long>"
 _BLOCK = ("part int, start long, n_ids long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, "
           "streams binary")
 
 
+def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a binary column one after another, and where each row's begin and end."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    return np.frombuffer(column.buffers()[2], "<u4")[ends[0] // 4:ends[-1] // 4], (ends - ends[0]) // 4
+
+
+def _column(ends: np.ndarray, data: bytes) -> pa.Array:
+    """A binary column of the bytes between ``ends``."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
 def tokenize(docs: DataFrame, end_id: int = END_ID, tokenizer: str | None = None) -> DataFrame:
     """``doc_id`` and the text's ids with the end id, as little-endian unsigned 32-bit integers."""
     path = tokenizer or default_tokenizer()
     share_package(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for rows, ids, ends in encode_batches(batch, "text", path):
-                own = [ids[a:b].astype("<u4", copy=False).tobytes() + end for a, b in zip(ends, ends[1:])]
-                yield pa.record_batch([rows.column("doc_id"), pa.array(own, pa.binary())], names=["doc_id", "ids"])
+                closed = np.insert(ids, ends[1:], end_id).astype("<u4", copy=False)
+                own = _column(4 * (ends + np.arange(len(ends))), closed.tobytes())
+                yield pa.record_batch([rows.column("doc_id"), own], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, _IDS)
 
@@ -51,10 +64,11 @@ def count_ids(tokens: DataFrame) -> np.ndarray:
     """How often each id occurs; as long as the largest id, so bounded by the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                own = np.bincount(_joined(batch.column("ids").slice(start, ROWS_AT_ONCE))[0], minlength=len(total))
                 own[:len(total)] += total
                 total = own
         seen = np.flatnonzero(total)
@@ -81,25 +95,33 @@ def write_tokens(docs: DataFrame, folder: str, end_id: int = END_ID, tokenizer:
     used = [(int(i), int(bits[i])) for i in np.flatnonzero(bits)]
     spark.createDataFrame(used, "id int, bits int").coalesce(1).write.parquet(join(folder, "codes"))
 
+    # Documents go to partitions by the order of their ids; quantiles of the ids part them evenly.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = tokens.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 100 * parts)).first()[0]
+    cuts = np.unique(np.array(cuts or [], np.int64))
+
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         code = Code(bits)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                rows = batch.slice(start, 1000)
-                ids = [np.frombuffer(x.as_buffer(), "<u4") for x in rows.column("ids")]
-                streams = [code.encode(x) for x in ids]
-                yield pa.record_batch([rows.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
-                                       pa.array([s for s, _ in streams], pa.binary()),
-                                       pa.array([c for _, c in streams], pa.list_(pa.int64()))],
-                                      names=["doc_id", "n_ids", "stream", "checkpoints"])
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                ids, ends = _joined(rows.column("ids"))
+                streams, stream_ends, checkpoints, checkpoint_ends = code.encode(ids, ends)
+                doc_ids = rows.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
+                yield pa.record_batch([
+                    pa.array(np.searchsorted(cuts, doc_ids, side="left"), pa.int32()), rows.column("doc_id"),
+                    pa.array(np.diff(ends)), _column(stream_ends, streams),
+                    pa.ListArray.from_arrays(pa.array(checkpoint_ends, pa.int32()), pa.array(checkpoints, pa.int64()))],
+                    names=["part", "doc_id", "n_ids", "stream", "checkpoints"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start, block, size = TaskContext.get().partitionId(), 0, [], 0
+        start, block, size = 0, [], 0
 
         def close() -> pa.RecordBatch:
             n = sum(r["n_ids"] for r in block)
             begins = np.cumsum([0, *(8 * len(r["stream"]) for r in block)]).tolist()
-            row = {"part": part, "start": start, "n_ids": n, "doc_ids": [r["doc_id"] for r in block],
+            row = {"part": block[0]["part"], "start": start, "n_ids": n, "doc_ids": [r["doc_id"] for r in block],
                    "lengths": [r["n_ids"] for r in block],
                    "checkpoints": [b + c for b, r in zip(begins, block) for c in r["checkpoints"]],
                    "streams": b"".join(r["stream"] for r in block)}
@@ -118,7 +140,8 @@ def write_tokens(docs: DataFrame, folder: str, end_id: int = END_ID, tokenizer:
         if block:
             yield close()
 
-    ordered = tokens.mapInArrow(compress, _STREAM).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "stream")
+    ordered = (tokens.mapInArrow(compress, _STREAM).repartitionById(len(cuts) + 1, "part")
+               .sortWithinPartitions("doc_id", "stream"))
     ordered.mapInArrow(assemble, _BLOCK).write.option("compression", "uncompressed").parquet(join(folder, "blocks"))
 
 
@@ -134,6 +157,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
         bits[r["id"]] = r["bits"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         code = Code(bits)
         for batch in batches:
             for start in range(0, len(batch), 8):
@@ -147,17 +171,13 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 counts[np.cumsum(runs) - 1] = lengths - (runs - 1) * SPACING
                 ids = code.decode(b"".join(r["streams"] for r in rows), begins, counts).astype("<u4", copy=False)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
-                before = np.concatenate([r["start"] + np.cumsum([0, *r["lengths"][:-1]]) for r in rows])
-                yield pa.record_batch([
-                    pa.array([r["part"] for r in rows for _ in r["lengths"]], pa.int32()), pa.array(before, pa.int64()),
-                    pa.array([d for r in rows for d in r["doc_ids"]], pa.int64()),
-                    pa.array([ids[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())],
-                    names=["part", "start", "doc_id", "ids"])
+                before = np.concatenate([r["before"] + r["start"] + np.cumsum([0, *r["lengths"][:-1]]) for r in rows])
+                yield pa.record_batch([pa.array([d for r in rows for d in r["doc_ids"]], pa.int64()), pa.array(before, pa.int64()),
+                                       _column(4 * ends, ids.tobytes())], names=["doc_id", "start", "ids"])
 
     blocks = spark.read.schema(_BLOCK).parquet(join(folder, "blocks"))
-    # One row per written partition, so the running total over all of them stays small.
+    # One row per written partition: few enough to total in one task and to broadcast.
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     before = parts.select("part", (F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")).alias("before"))
-    found = blocks.select("part", "start", "doc_ids", "lengths", "checkpoints", "streams")
-    decoded = found.mapInArrow(decode, "part int, start long, doc_id long, ids binary")
-    return decoded.join(before, "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "ids")
+    found = blocks.join(F.broadcast(before), "part").select("before", "start", "doc_ids", "lengths", "checkpoints", "streams")
+    return found.mapInArrow(decode, "doc_id long, start long, ids binary")

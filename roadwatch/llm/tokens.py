@@ -23,8 +23,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 _UNEVEN = r"(?:^|[\s\x0B\x1C-\x1F\x{85}\pZ]) | (?:$|[\s\x0B\x1C-\x1F\x{85}\pZ])"
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
-#: Words remembered per worker (about 250 bytes each); beyond it, the memory starts afresh.
-WORDS_KEPT = 600_000
+#: Words remembered per worker (under 200 bytes each); beyond it, the memory starts afresh.
+WORDS_KEPT = 1_500_000
 
 #: Characters of text worked on at once.
 CHARS_AT_ONCE = 16_000_000
@@ -71,18 +71,19 @@ class WordEncoder:
             words = pa.concat_arrays([*pieces, words.slice(at)])
             ends = np.concatenate([[0], np.cumsum(counts)])
         coded = words.dictionary_encode()
-        different, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+        different, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
         # The first word of a text has no space before it, so it is a word of its own kind.
         first = ends[:-1]
         heads, head_codes = np.unique(codes[first], return_inverse=True)
         codes[first] = head_codes + len(different)
         ids = self._ids([f" {w}" for w in different]) + self._ids([different[i] for i in heads])
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        table, begins = np.frombuffer(b"".join(ids), "<u4"), np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        # CHARS_AT_ONCE keeps all positions within 32 bits.
+        lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        table, begins = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(lengths, dtype=np.int32) - lengths
         size = lengths[codes]
-        until = np.cumsum(size)
-        where = np.arange(until[-1] if len(until) else 0) + np.repeat(begins[codes] - until + size, size)
-        return table[where], np.concatenate([[0], until])[ends]
+        until = np.append(np.int32(0), np.cumsum(size, dtype=np.int32))
+        where = np.arange(until[-1], dtype=np.int32) + np.repeat(begins[codes] - until[:-1], size)
+        return table[where], until[ends].astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -91,6 +92,11 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def forget() -> None:
+    """Free a worker's encoder, for tasks that need the memory for other work."""
+    encoder.cache_clear()
+
+
 def encode_batches(batch: pa.RecordBatch, column: str, path: str):
     """Yield (rows, ids, ends) for runs of rows with a bounded amount of text each."""
     texts = batch.column(column)
