@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import main_text, mixing, near_duplicates, packing, quality_model, quality_rules, token_files, vector_search, web_archives
+from roadwatch.llm import licenses, main_text, mixing, near_duplicates, packing, quality_model, quality_rules, token_files, vector_search, web_archives
 from roadwatch.llm.words import WORD
 from roadwatch.session import run_dir
 from roadwatch.tables import read_table
@@ -75,3 +75,8 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, by four-word shingles, and which one stays?"""
     found = near_duplicates.find(read_table(spark, tables_dir, "documents"), width=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licenses does each document state?"""
+    return licenses.scan(read_table(spark, tables_dir, "documents"))
