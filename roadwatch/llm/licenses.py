@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.words import bind
+
 LEAST_DICE = 0.8
 
 #: License identifiers and the names that notices call them by.
@@ -61,10 +63,8 @@ HEADERS = {
 def word_pairs(text: Column) -> Column:
     """The different pairs of neighbouring words of a text, in lower case and without punctuation."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    # A one-element array binds the words to a name, so that the text is split once.
-    pairs = F.transform(F.array(words), lambda w: F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat(x, F.lit(" "), F.get(w, i + 1))))
-    return F.array_distinct(F.element_at(pairs, 1))
+    return F.array_distinct(bind(words, lambda w: F.transform(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat(x, F.lit(" "), F.get(w, i + 1)))))
 
 
 def notices(spark: SparkSession, least_dice: float = LEAST_DICE) -> DataFrame:

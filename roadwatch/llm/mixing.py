@@ -97,8 +97,8 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = WEIGHTS, vol
         most_epochs: int = MOST_EPOCHS, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """Mix documents (``doc_id``, ``source``) of the given size in words.
 
-    Returns the documents, each with ``row`` (its own number), ``size``, ``source_size`` and
-    ``target``, and the mix: for every slot the documents' stretches in it (``slot``, ``row``,
+    Returns the documents, each with ``row`` (its own number), ``source``, ``size``, ``source_size``
+    and ``target``, and the mix: for every slot the documents' stretches in it (``slot``, ``row``,
     ``first_word``, ``words``). Repeated rows are documents of their own, a null source is a
     source, and documents without words are never drawn. Reruns give the same mix.
     """
@@ -120,7 +120,7 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = WEIGHTS, vol
     number = F.row_number().over(Window.partitionBy("key", "chunk").orderBy("shuffled", "doc_id", "size"))
     placed = (running_total(spread, "key", "chunk", ["shuffled", "doc_id", "size"], F.col("size"), "begin")
               .withColumn("row", F.struct("key", "chunk", number.alias("number")))
-              .join(wanted, "key").select("row", "doc_id", "key", "size", "source_size", "target", "begin"))
+              .join(wanted, "key").select("row", "doc_id", "source", "key", "size", "source_size", "target", "begin"))
 
     # A document's words lie once in every epoch of its source's stream, which ends at the target.
     epoch = F.explode(F.sequence(F.lit(0), F.lit(most_epochs - 1))).alias("epoch")
@@ -143,3 +143,18 @@ def taken(docs: DataFrame, size: Column, **options) -> DataFrame:
     words = mixed.groupBy("row").agg(F.sum("words").alias("taken"))
     return placed.join(words, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def repeat(docs: DataFrame, size: Column, **options) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, to the nearest whole number of times.
+
+    Rows that share id, source and size are repeated alike.
+    """
+    row = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
+                      F.col("source").cast("string").alias("of"), size.cast("long").alias("words"))
+    placed, mixed = mix(docs, size, **options)
+    words = mixed.groupBy("row").agg(F.sum("words").alias("taken"))
+    times = (placed.join(words, "row").groupBy("doc_id", "source", "size")
+             .agg(F.round(F.max("taken") / F.col("size")).cast("int").alias("times")).where("times > 0"))
+    same = (F.col("id").eqNullSafe(F.col("doc_id")) & F.col("of").eqNullSafe(F.col("source")) & (F.col("words") == F.col("size")))
+    return row.join(times, same).select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

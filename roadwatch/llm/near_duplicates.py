@@ -177,3 +177,20 @@ def find(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFra
     return (sketched.select("doc_id", "n_shingles", "class").join(components, "class", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
                     .alias("component_id")))
+
+
+def keep_first(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs`` without near copies of documents with a smaller id.
+
+    Of rows that repeat both id and text one stays.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "kept")
+    found = find(docs, width, percent)
+    found.where("doc_id != component_id").select("doc_id").distinct().write.parquet(join(folder, "copies"))
+    docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").write.parquet(
+        join(folder, "repeated"))
+    # Both lists are written down, so that Spark knows their sizes and broadcasts short ones.
+    copies, repeated = (spark.read.schema("doc_id long").parquet(join(folder, name)) for name in ("copies", "repeated"))
+    firsts = docs.join(copies, "doc_id", "left_anti")
+    return (firsts.join(repeated, "doc_id", "left_anti")
+            .unionByName(firsts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns))

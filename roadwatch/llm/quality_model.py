@@ -8,13 +8,13 @@ their weights are averaged. A score is the sparse dot product of a text with the
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.session import share_package
@@ -119,26 +119,25 @@ def train(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
     return weights
 
 
+def scorer(spark: SparkSession, weights: np.ndarray) -> Callable[[Column], Column]:
+    """A column function that scores whole texts from 0 to 1; null texts count as empty."""
+    share_package(spark)
+    shared = spark.sparkContext.broadcast(weights)
+
+    def scores(texts: pa.Array) -> pa.Array:
+        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
+        starts = np.flatnonzero(np.diff(size // CHARS_AT_ONCE, prepend=-1))
+        out = np.full(len(texts), shared.value[SLOTS - 1], np.float64)
+        for a, b in zip(starts, [*starts[1:], len(texts)]):
+            slots, ends = features(texts.slice(a, b - a))
+            for i in np.flatnonzero(np.diff(ends)):
+                at, values = sparse_row(slots[ends[i]:ends[i + 1]])
+                out[a + i] += shared.value[at] @ values
+        return pa.array(1 / (1 + np.exp(-out)))
+
+    return F.arrow_udf(scores, "double")
+
+
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id`` and the ``score`` of each whole text, 0 to 1; null texts count as empty."""
-    share_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-
-    def scores(texts: pa.Array) -> np.ndarray:
-        slots, ends = features(texts)
-        w = shared.value
-        out = np.full(len(texts), w[SLOTS - 1], np.float64)
-        for i in np.flatnonzero(np.diff(ends)):
-            at, values = sparse_row(slots[ends[i]:ends[i + 1]])
-            out[i] += w[at] @ values
-        return 1 / (1 + np.exp(-out))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
-            starts = np.flatnonzero(np.diff(size // CHARS_AT_ONCE, prepend=-1))
-            for a, b in zip(starts, [*starts[1:], len(batch)]):
-                rows = batch.slice(a, b - a)
-                yield pa.record_batch([rows.column("doc_id"), pa.array(scores(rows.column("text")))], names=["doc_id", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+    """``doc_id`` and the ``score`` of each whole text."""
+    return docs.select(F.col("doc_id").cast("long"), scorer(docs.sparkSession, weights)(F.col("text")).alias("score"))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.words import words_of
+from roadwatch.llm.words import bind, words_of
 
 #: Frequent function words of English, German, French and Spanish prose.
 STOP_WORDS = (
@@ -51,7 +51,13 @@ MAX_REPEAT_PERCENT = 50
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines")
 
 
-def _repeated_words(words: Column, windows: Column) -> Column:
+def _windows(words: Column) -> Column:
+    """The hash of each three-word window."""
+    hashes = F.transform(words, lambda x, i: F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)))
+    return F.slice(hashes, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+
+
+def _repeated_words(windows: Column) -> Column:
     """Words covered by three-word windows that occur at least twice in the text.
 
     Windows are compared by 64-bit hash. Sorting (hash, position) puts equal windows side by
@@ -70,8 +76,6 @@ def _repeated_words(words: Column, windows: Column) -> Column:
         steps = F.transform(p, lambda x, j: F.least(F.lit(3), F.coalesce(F.get(p, j + 1) - x, F.lit(3))))
         return F.aggregate(steps, F.lit(0), lambda total, x: total + x)
 
-    # A one-element array binds an intermediate array to a name, so that it is computed once.
-    bind = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
         bind(placed, lambda s: bind(positions(s), covered)))
 
@@ -82,22 +86,18 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     ``docs`` must not have columns of these names.
     """
     t = F.coalesce(F.col(text), F.lit(""))
-    split = docs.withColumns({"_words": words_of(F.col(text)),
-                              "_lines": F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))})
-    w = F.col("_words")
-    window = lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))
-    hashed = split.withColumn("_windows", F.when(F.size(w) < 3, F.array().cast("array<bigint>")).otherwise(
-        F.slice(F.transform(w, window), 1, F.greatest(F.size(w) - 2, F.lit(0)))))
-    counts = {
-        "n_words": F.size(w),
-        "word_chars": F.length(F.array_join(w, "")),
-        "n_symbols": F.length(F.regexp_replace(t, SYMBOLS, "")),
-        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_repeat_words": _repeated_words(w, F.col("_windows")),
-        "n_stop_words": F.size(F.filter(w, lambda x: x.isin(*dict.fromkeys(STOP_WORDS)))),
-        "n_lines": F.size("_lines"),
-    }
-    return hashed.withColumns({k: v.cast("long") for k, v in counts.items()}).drop("_words", "_lines", "_windows")
+    by_word = bind(words_of(t), lambda w: F.struct(
+        F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"),
+        bind(_windows(w), _repeated_words).alias("n_repeat_words"),
+        F.size(F.filter(w, lambda x: x.isin(*dict.fromkeys(STOP_WORDS)))).alias("n_stop_words")))
+    lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    by_line = bind(lines, lambda x: F.struct(F.size(x).alias("n_lines"),
+                                             (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
+    symbols = F.length(F.regexp_replace(t, SYMBOLS, ""))
+    measured = docs.withColumns({"_word": by_word, "_line": by_line, "n_symbols": symbols.cast("long")})
+    parts = {"n_words": "_word", "word_chars": "_word", "n_repeat_words": "_word", "n_stop_words": "_word",
+             "n_lines": "_line", "n_dup_lines": "_line"}
+    return measured.withColumns({k: F.col(v)[k].cast("long") for k, v in parts.items()}).drop("_word", "_line")
 
 
 def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
@@ -122,3 +122,10 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     measured = measure(docs.select("doc_id", "text")).drop("text")
     return measured.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+
+
+def keep(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` whose text passes, with all their columns, whatever these are called."""
+    # Spark moves no filter below a row number, so each text is measured once and not per rule.
+    measured = measure(docs.select("text", F.struct("*").alias("row"))).withColumn("at", F.monotonically_increasing_id())
+    return measured.where(~base_failed() & verdict(rules) & (F.col("at") >= 0)).select("row.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,12 @@ def words_of(text: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case; every other character stays as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` mentions it.
+
+    The value becomes the variable of a transformed one-element array, and stays one wherever the
+    optimizer moves the expression.
+    """
+    return F.element_at(F.transform(F.array(value), use), 1)
