@@ -13,7 +13,7 @@ HOUR_IN_TEXT = r"\d{4}-\d{2}-\d{2}T(\d{2}):"
 
 # The ISO forms accepted for a seed time: date, T or space, time, optional fraction,
 # optional Z or +-HH:MM offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def iso_utc_millis(ts: Column) -> Column:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"[\p{L}\p{N}_]+(?:['.][\p{L}\p{N}_]+)*"
+# Possessive quantifiers match a text of any length without using the stack.
+TOKEN_PATTERN = r"[\p{L}\p{N}_]++(?:['.][\p{L}\p{N}_]++)*+"
 
 
 def tokens(text: Column) -> Column:

@@ -26,11 +26,12 @@ from roadwatch.session import path_exists
 from roadwatch.sources.textfiles import read_numbered_lines
 
 # One CSV field when the field starts outside quotes: a quoted field (with "" escapes),
-# possibly followed by unquoted text, or an unquoted field, or nothing.
-_FIELD = r'(?:"(?:[^"]|"")*+"[^,]*|(?:[^,"][^,]*)?)'
+# possibly followed by unquoted text, or an unquoted field, or nothing. Possessive
+# quantifiers match a line of any length without using the stack.
+_FIELD = r'(?:"(?:[^"]|"")*+"[^,]*+|(?:[^,"][^,]*+)?)'
 # The whole line parses and ends outside quotes, starting outside / starting inside.
-CLOSED_FROM_OUTSIDE = rf'^{_FIELD}(?:,{_FIELD})*$'
-CLOSED_FROM_INSIDE = rf'^(?:[^"]|"")*+"[^,]*(?:,{_FIELD})*$'
+CLOSED_FROM_OUTSIDE = rf'^{_FIELD}(?:,{_FIELD})*+$'
+CLOSED_FROM_INSIDE = rf'^(?:[^"]|"")*+"[^,]*+(?:,{_FIELD})*+$'
 
 CHUNK_LINES = 1 << 16
 

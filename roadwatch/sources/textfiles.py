@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 
 def raw_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """``file_name, split_start, line`` of every line of the text files in ``folder``."""
+    """``file_name, split_start, line`` of every line of the text files in ``folder``.
+
+    Only line feeds end a line, so carriage returns inside quoted values survive."""
     reader = spark.readStream if stream else spark.read
-    return reader.text(folder).select(
+    return reader.option("lineSep", "\n").text(folder).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"))
