@@ -53,13 +53,16 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh private folder is
-    created and registered as the checkpoint folder, so that later calls agree.
+    When a local session has none, as in a test, a fresh private folder is created and
+    registered as the checkpoint folder, so that later calls agree. On a cluster that folder
+    would lie on one machine, so the setting is required there.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if found:
         return found
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"Set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="roadwatch-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
