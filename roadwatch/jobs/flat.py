@@ -255,11 +255,17 @@ JOIN ({EVENTS_WITH_HOUR_SQL}) h USING (id)"""
 
 DAILY_TYPE_COUNTS_SQL = f"""
 SELECT regexp_extract(clean_timestamp, '(\\d{{4}}-\\d{{2}}-\\d{{2}})T\\d{{2}}:', 1) AS day, type, count(*) AS count
-FROM ({_WITH_HOUR_ROWS}) j WHERE hour_int BETWEEN 0 AND 23 GROUP BY 1, 2"""
+FROM ({_WITH_HOUR_ROWS}) j WHERE hour_int BETWEEN 0 AND 23
+  AND try_cast(regexp_extract(clean_timestamp, '(\\d{{4}}-\\d{{2}}-\\d{{2}})T\\d{{2}}:', 1) AS DATE) IS NOT NULL
+GROUP BY 1, 2"""
+
+_REPORT_TIME = """CASE WHEN regexp_full_match(clean_timestamp,
+  '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?') THEN try_cast(clean_timestamp AS TIMESTAMPTZ) END"""
+_REPORT_TEXT = "strftime({} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ')"
 
 REPORTER_ACTIVITY_SQL = f"""
 SELECT user, count(*) AS reports,
   count(DISTINCT CASE WHEN {_FILLED.format('commune')} THEN commune END) AS communes,
-  min(CASE WHEN hour_int BETWEEN 0 AND 23 THEN clean_timestamp END) AS first_report,
-  max(CASE WHEN hour_int BETWEEN 0 AND 23 THEN clean_timestamp END) AS last_report
+  {_REPORT_TEXT.format(f"min({_REPORT_TIME})")} AS first_report,
+  {_REPORT_TEXT.format(f"max({_REPORT_TIME})")} AS last_report
 FROM ({_WITH_HOUR_ROWS}) j WHERE user IS NOT NULL AND user <> 'guest' GROUP BY 1"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions import is_filled
+from roadwatch.functions import is_filled, iso_utc_millis, parse_iso_instant
 
 NONE_SUBTYPE = "NONE"
 
@@ -111,19 +111,18 @@ DATE_IN_TEXT = r"(\d{4}-\d{2}-\d{2})T\d{2}:"
 
 def count_by_day_type(clean_with_hour: DataFrame) -> DataFrame:
     """Clean events per UTC day (the date written in the timestamp text) and type, for
-    events whose text carries a date and a valid hour of day."""
+    events whose text carries a real date and a valid hour of day."""
     day = F.regexp_extract(F.col("clean_timestamp"), DATE_IN_TEXT, 1)
-    return (clean_with_hour.filter(F.col("hour_int").between(0, 23))
+    return (clean_with_hour.filter(F.col("hour_int").between(0, 23) & day.try_cast("date").isNotNull())
             .groupBy(day.alias("day"), "type").agg(F.count(F.lit(1)).alias("count")))
 
 
 def reporter_activity(clean_with_hour: DataFrame, anonymous: str = "guest") -> DataFrame:
     """Per named reporter: clean events reported, distinct filled communes, and the
-    first and last timestamp text among reports with a valid hour (ISO UTC texts sort
-    in time order)."""
-    timed = F.when(F.col("hour_int").between(0, 23), F.col("clean_timestamp"))
+    first and last report as ISO UTC text, among reports whose text is a real time."""
+    timed = parse_iso_instant(F.col("clean_timestamp"))
     return (clean_with_hour.filter(F.col("user").isNotNull() & (F.col("user") != anonymous))
             .groupBy("user")
             .agg(F.count(F.lit(1)).alias("reports"),
                  F.count_distinct(F.when(is_filled("commune"), F.col("commune"))).alias("communes"),
-                 F.min(timed).alias("first_report"), F.max(timed).alias("last_report")))
+                 iso_utc_millis(F.min(timed)).alias("first_report"), iso_utc_millis(F.max(timed)).alias("last_report")))
