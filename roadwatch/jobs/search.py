@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import search
+from roadwatch.operators.normalize import document_fields
 from roadwatch.session import use_utc
 from roadwatch.tables import read_table
 
@@ -13,6 +14,7 @@ from roadwatch.tables import read_table
 MATCH_FIELD, MATCH_TEXT = "data.commune", "San Miguel"
 FILTER_PARAMS = {"alertType": "Jam", "commune": "ñandú"}
 SEARCH_PARAMS = {"commune": "san miguel", "alertType": "POLICE"}
+DOCUMENT_PARAMS = {"type": "jam", "streetName": "los peumos"}
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,9 +36,18 @@ def filter_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.filter_events(_docs(spark, tables_dir), **FILTER_PARAMS).select("doc_id")
 
 
-def search_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_events(spark: SparkSession, tables_dir: str, **params: str) -> DataFrame:
     """BM25-ranked best 1000 documents for one search request."""
-    return search.search_events(_docs(spark, tables_dir), limit=search.DEFAULT_LIMIT, **SEARCH_PARAMS)
+    return search.search_events(_docs(spark, tables_dir), search.DEFAULT_LIMIT, **(params or SEARCH_PARAMS))
+
+
+def search_documents(spark: SparkSession, tables_dir: str, **params: str) -> DataFrame:
+    """The best 1000 documents for a search, with their fields.
+
+    ``params`` are any of type, alertType, streetName and commune."""
+    found = search.search_documents(_docs(spark, tables_dir), search.DEFAULT_LIMIT, **(params or DOCUMENT_PARAMS))
+    fields = document_fields(found, keep=("doc_id", "rank", "createdAt"))
+    return fields.select(*[c for c in fields.columns if c != "createdAt"], "createdAt")
 
 
 def answer_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -338,6 +338,12 @@ def search_events(docs: DataFrame, limit: int = DEFAULT_LIMIT, **params) -> Data
     return best.select("doc_id", rank.alias("rank"), "score")
 
 
+def search_documents(docs: DataFrame, limit: int = DEFAULT_LIMIT, **params) -> DataFrame:
+    """The documents that ``search_events`` finds, with ``rank`` and ``score`` added."""
+    # At most ``limit`` hits are broadcast.
+    return docs.join(F.broadcast(search_events(docs, limit, **params)), "doc_id")
+
+
 def _equals(value: Column):
     """A one-argument lambda for array functions: element equals ``value``."""
     return lambda x: x == value
