@@ -16,14 +16,14 @@ from roadwatch.functions import (
 )
 from roadwatch.schemas import FLAT_COLUMNS
 
-# Epoch milliseconds that map to a timestamp (years 1 to 9999).
-_MIN_MILLIS, _MAX_MILLIS = -62135596800000, 253402300799999
+# The last epoch millisecond that fits into a timestamp of 64-bit microseconds.
+_MOST_MILLIS = (2**63 - 1) // 1000
 
 
 def publication_time(pub_millis: Column, ingest_ts: Column) -> Column:
-    """The instant ``pubMillis`` after the epoch, or the ingest time when it is null, 0
-    or out of range."""
-    usable = pub_millis.isNotNull() & (pub_millis != 0) & pub_millis.between(_MIN_MILLIS, _MAX_MILLIS)
+    """The instant ``pubMillis`` after the epoch, or the ingest time when it is null or 0,
+    or too large for any timestamp."""
+    usable = pub_millis.isNotNull() & (pub_millis != 0) & pub_millis.between(-_MOST_MILLIS, _MOST_MILLIS)
     return F.when(usable, F.timestamp_millis(pub_millis)).otherwise(ingest_ts)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.operators import normalize
+from roadwatch.schemas import STORE_DOC
 from roadwatch.session import join, path_exists, shared_dir
 from roadwatch.sources import feed, seedcsv, store
 
@@ -75,5 +76,5 @@ def import_seed_lines(lines: DataFrame, store_path: str, registry_path: str, ing
 
 
 def load_documents(spark, load_path: str) -> DataFrame:
-    """The documents of one written load, read back."""
-    return spark.read.parquet(load_path)
+    """The documents of one written load, read back; none if the load held none."""
+    return spark.read.schema(STORE_DOC).parquet(load_path).drop("load_id")

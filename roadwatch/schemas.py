@@ -66,6 +66,7 @@ STORE_DOC = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("data", DOC_DATA),
     T.StructField("createdAt", T.TimestampType()),
+    T.StructField("origin", ORIGIN),
 ])
 
 # The twelve positional text columns of a flat event, in file order.

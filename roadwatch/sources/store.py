@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.schemas import DOC_DATA, ORIGIN
+from roadwatch.schemas import DOC_DATA, ORIGIN, STORE_DOC
 from roadwatch.session import join
 
 STORE_COLUMNS = ["doc_id", "ingest_ts", "type", "data", "createdAt", "origin", "event_date"]
@@ -33,7 +33,7 @@ def scan_event_store(docs: DataFrame) -> DataFrame:
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """All documents of a store written by ``append_load``."""
-    return spark.read.option("basePath", store).parquet(store)
+    return spark.read.schema(STORE_DOC).option("basePath", store).parquet(store)
 
 
 def with_event_date(docs: DataFrame) -> DataFrame:

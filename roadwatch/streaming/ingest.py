@@ -2,7 +2,7 @@
 
 ``stream_feed_bodies`` reads a landing folder of captured-body files as they arrive,
 parses and normalises every body, and appends each micro-batch to the store as its own
-load ``<name>-<batch id>``. Bad bodies yield no documents and are written beside the
+load ``<name>-<query id>-<batch id>``. Bad bodies yield no documents and are written beside the
 store with their reason; they never stop the stream. Progress is in the checkpoint, so
 a restarted stream resumes after the last committed batch, and a replayed batch
 overwrites its own load. Alerts are not deduplicated here: the same alert polled many
@@ -27,6 +27,13 @@ from roadwatch.plans import ingest
 from roadwatch.sources import feed, seedcsv, store, textfiles
 
 
+def _load_id(batch: DataFrame, name: str, batch_id: int) -> str:
+    """The load of a micro-batch. The query's own id is part of it, because every stream, and
+    every new checkpoint of one, counts its batches from 0."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{name}-{query}-{batch_id:012d}"
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -45,7 +52,7 @@ def stream_feed_bodies(spark: SparkSession, landing: str, store_path: str, check
         # The batch feeds two writes (documents and rejected bodies); keep it for both.
         batch.persist()
         try:
-            ingest.load_feed_bodies(batch, store_path, rejects, f"{name}-{batch_id:012d}")
+            ingest.load_feed_bodies(batch, store_path, rejects, _load_id(batch, name, batch_id))
         finally:
             batch.unpersist()
 
@@ -60,12 +67,12 @@ def stream_seed_files(spark: SparkSession, seed_folder: str, store_path: str, ch
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Start importing seed files as they appear in ``seed_folder``; each micro-batch's
-    files become one seed load ``<name>-<batch id>``. ``file_name_of_path`` maps a file's
+    files become one seed load ``<name>-<query id>-<batch id>``. ``file_name_of_path`` maps a file's
     path to the name recorded for its documents (default: the path itself)."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.text(seed_folder)
+    raw = reader.option("lineSep", "\n").text(seed_folder)
     path = F.col("_metadata.file_path")
     ident = file_name_of_path(path) if file_name_of_path else path
     raw = raw.select(ident.alias("__file"), F.col("_metadata.file_path").alias("file_name"),
@@ -73,8 +80,8 @@ def stream_seed_files(spark: SparkSession, seed_folder: str, store_path: str, ch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         lines = textfiles.number_lines(batch).select(F.col("__file").alias("file_name"), "line_no", "line")
-        docs = ingest.seed_documents(seedcsv.read_seed_records(lines), ingest_ts, f"{name}-{batch_id:012d}")
-        store.append_load(docs, store_path, f"{name}-{batch_id:012d}")
+        load_id = _load_id(batch, name, batch_id)
+        store.append_load(ingest.seed_documents(seedcsv.read_seed_records(lines), ingest_ts, load_id), store_path, load_id)
 
     w = raw.writeStream.queryName(name).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
