@@ -50,7 +50,10 @@ ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "bre
                "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
 
 WORD = "word"
+
+#: Without labelled pages, a word outweighs the tags around it. Tags never seen there weigh as much.
 DEFAULT_WEIGHTS = {WORD: 1.0}
+UNKNOWN_TAG = -0.3
 
 
 class Page(HTMLParser):
@@ -127,7 +130,7 @@ def main_text(html: str | None, weights: dict[str, float] = DEFAULT_WEIGHTS) ->
     if not html:
         return ""
     page = Page(html)
-    start, end = best_stretch([weights.get(n, -1.0) * c for n, c in zip(page.names, page.counts)])
+    start, end = best_stretch([weights.get(n, UNKNOWN_TAG) * c for n, c in zip(page.names, page.counts)])
     words = Counter()
     for i in range(start, end):
         if page.within[i] >= 0 and page.names[i] == WORD:
@@ -143,7 +146,7 @@ def learn_weights(pages: DataFrame, most_examples: int = MOST_EXAMPLES) -> dict[
     """Log odds of each tag, and of a word, to stand inside an article instead of outside.
 
     Words never score below, and tags never above, a hundredth from zero. Without a page that has
-    an article, words score 1 and tags -1.
+    an article, ``DEFAULT_WEIGHTS`` hold.
     """
     share_package(pages.sparkSession)
 
