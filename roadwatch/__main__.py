@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     parser.add_argument("--out", help="where to store the result (replaced if it exists)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
-                        help="a parameter of a search job; may be repeated")
+                        help="a parameter of the job, such as root=<folder> or a search term; may be repeated")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = job_table()

@@ -1,7 +1,8 @@
 """Jobs that write: loading feed bodies and seed files into an event store, exporting
 the store, cleaning, result tables, the whole batch analysis, incremental merging and
-appending seed files. Each run writes into its own folder under the session's shared
-checkpoint folder and returns what it wrote, read back."""
+appending seed files. Each run returns what it wrote, read back. It writes into its own
+folder under the session's shared checkpoint folder; jobs that take a ``root`` write there
+instead, and a later run with the same ``root`` builds on the earlier ones."""
 
 from __future__ import annotations
 
@@ -19,7 +20,6 @@ from roadwatch.session import join, run_dir
 from roadwatch.sources import exports, seedcsv, textfiles
 
 FEED_LOAD_ID = "feed-landed-bodies"
-SEED_LOAD_ID = "seed-20250902-00"
 
 
 def _load_fields(docs: DataFrame, keys: list[str]) -> DataFrame:
@@ -27,32 +27,32 @@ def _load_fields(docs: DataFrame, keys: list[str]) -> DataFrame:
                                      keep=tuple(keys))
 
 
-def ingest_feed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every feed body into a new event store as one load; returns the load's
+def ingest_feed_bodies(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Land every feed body into the event store as one load; returns the load's
     documents read back from the store."""
-    run = run_dir(spark, "ingest_feed_bodies")
+    run = root or run_dir(spark, "ingest_feed_bodies")
     path = ingest.load_feed_bodies(feed_jobs.feed_bodies(spark, tables_dir), join(run, "store"),
                                    join(run, "rejected_bodies"), FEED_LOAD_ID)
     return _load_fields(ingest.load_documents(spark, path), ["body_id", "alert_pos"])
 
 
-def import_seed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Import every seed file once into a new event store as one seed load; returns the
+def import_seed_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Import every new seed file once into the event store as one seed load; returns the
     imported documents read back (none when every file was imported before)."""
-    run = run_dir(spark, "import_seed_files")
+    run = root or run_dir(spark, "import_seed_files")
     path = ingest.import_seed_lines(seed_jobs.seed_lines(spark, tables_dir), join(run, "store"),
-                                    join(run, "imported_files"), seed_jobs.seed_ingest_ts(), SEED_LOAD_ID)
+                                    join(run, "imported_files"), seed_jobs.seed_ingest_ts())
     if path is None:
         return _load_fields(spark.createDataFrame([], ingest.seed_documents(
             seedcsv.read_seed_records(seed_jobs.seed_lines(spark, tables_dir)), seed_jobs.seed_ingest_ts(),
-            SEED_LOAD_ID).schema), ["file_name", "line_no"])
+            "none").schema), ["file_name", "line_no"])
     return _load_fields(ingest.load_documents(spark, path), ["file_name", "line_no"])
 
 
-def export_store_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_store_csv(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Export the store's documents that have a commune as one quoted CSV dataset and
     return it read back."""
-    run = run_dir(spark, "export_store_csv")
+    run = root or run_dir(spark, "export_store_csv")
     docs = store_jobs.alert_docs(spark, tables_dir)
     flat = flatten.flatten_documents(validate.require_commune(docs)).select(*FLAT_COLUMNS)
     path = exports.export_events_csv(flat, join(run, "export"))

@@ -55,9 +55,11 @@ def seed_documents(records: DataFrame, ingest_ts: Column, load_id: str) -> DataF
 
 
 def import_seed_lines(lines: DataFrame, store_path: str, registry_path: str, ingest_ts: Column,
-                      load_id: str) -> str | None:
+                      load_id: str | None = None) -> str | None:
     """Import the seed files among ``lines`` (``file_name, line_no, line``) that the
-    registry does not list yet, as one seed load, then record them in the registry.
+    registry does not list yet, as one seed load, then record them in the registry. Unless
+    given, the load's id comes from the files' names, so that later files get another load and a
+    retry replaces its own.
     Returns the load's directory, or None when every file was imported before."""
     spark = lines.sparkSession
     files = lines.select("file_name").distinct()
@@ -68,6 +70,8 @@ def import_seed_lines(lines: DataFrame, store_path: str, registry_path: str, ing
     new_files = files.checkpoint()
     if new_files.isEmpty():
         return None
+    if load_id is None:
+        load_id = "seed-" + new_files.agg(F.lower(F.hex(F.bit_xor(F.xxhash64("file_name"))))).first()[0]
     new_lines = lines.join(new_files, "file_name", "left_semi")
     path = store.append_load(seed_documents(seedcsv.read_seed_records(new_lines), ingest_ts, load_id),
                              store_path, load_id)
