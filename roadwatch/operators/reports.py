@@ -14,16 +14,6 @@ from pyspark.sql import functions as F
 HISTOGRAM_WIDTH = 23
 
 
-def order_by_count(counts: DataFrame, key: str, count_col: str = "count") -> DataFrame:
-    """Counts sorted from most to least frequent, ties by key."""
-    return counts.orderBy(F.desc(count_col), F.asc(key))
-
-
-def order_by_hour(hour_counts: DataFrame) -> DataFrame:
-    """Hour-of-day counts sorted by hour."""
-    return hour_counts.orderBy("hour")
-
-
 def ranked(counts: DataFrame, key: str, count_col: str = "count") -> DataFrame:
     """Every row with ``rank``: 1-based position by count descending, then key."""
     w = Window.orderBy(F.desc(count_col), F.asc(key))

@@ -44,7 +44,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions import tokens
-from roadwatch.schemas import SEARCH_REQUEST
 from roadwatch.session import shared_dir
 
 K1 = 1.2
@@ -84,13 +83,6 @@ def filter_events(docs: DataFrame, **params) -> DataFrame:
     return docs.filter(reduce(and_, conds)) if conds else docs
 
 
-def requests_of(spark, **params) -> DataFrame:
-    """A one-row request log holding these parameters, with request id 0."""
-    check_params(params)
-    row = (0, None, *[params.get(p) for p in FIELDS], [])
-    return spark.createDataFrame([row], SEARCH_REQUEST)
-
-
 def valid_requests(requests: DataFrame) -> DataFrame:
     """Requests that name no parameter beyond the four accepted ones."""
     return requests.filter(F.size("other_params") == 0)

@@ -85,12 +85,6 @@ CSV_HEADER = [
 # Columns a flat event must carry (not null, not empty, not ``undefined``).
 REQUIRED_FLAT = ["id", "type", "commune", "country", "timestamp"]
 
-# Fields of a flattened store document, as returned by the normalisation steps.
-DOC_FIELDS = [
-    "type", "country", "commune", "streetName", "alertType", "alertSubtype",
-    "description", "lat", "lon", "idEvent", "timestamp", "user",
-]
-
 SEARCH_REQUEST = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_ts", T.TimestampType()),
