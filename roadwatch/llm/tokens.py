@@ -24,10 +24,10 @@ _UNEVEN = r"(?:^|[\s\x0B\x1C-\x1F\x{85}\pZ]) | (?:$|[\s\x0B\x1C-\x1F\x{85}\pZ])"
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 #: Words remembered per worker (under 200 bytes each); beyond it, the memory starts afresh.
-WORDS_KEPT = 1_500_000
+WORDS_KEPT = 1_200_000
 
-#: Characters of text worked on at once.
-CHARS_AT_ONCE = 16_000_000
+#: Characters of text worked on at once, which bounds the memory for positions and ids.
+CHARS_AT_ONCE = 6_000_000
 
 
 def default_tokenizer() -> str:
