@@ -6,12 +6,13 @@ names their article. One scan finds the stretch with the highest total. Where th
 an article element, the whole element is taken, so that short last paragraphs aren't lost.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments never count as
-content, wherever they stand; they are known by their element, role, class or id.
+content, wherever they stand; they are known by their element, role, class or id. A class or id
+never discards an article, nor an element around one. Only comments and teasers that are articles
+themselves are discarded with the list that holds them, if the page has an article elsewhere.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -43,11 +44,16 @@ ASIDE = {"aside", "button", "canvas", "datalist", "dialog", "footer", "form", "h
 ASIDE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar",
                "navigation", "search"}
 
-#: Words in a class or id that mark an element as not being content.
-ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
-               "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav",
-               "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related",
-               "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+#: Classes and ids of elements that hold articles of others, such as reader comments and teasers.
+OTHERS = {"comment-list", "comments", "comments-area", "disqus_thread", "related", "related-articles", "related-posts"}
+
+#: Classes and ids that mark an element as not being content, unless it is or holds an article.
+ASIDE_NAMES = OTHERS | {
+    "ad", "ad-banner", "ad-container", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
+    "comment", "consent", "cookie", "cookie-banner", "cookie-consent", "cookie-notice", "cookies", "disqus", "footer", "gdpr",
+    "main-menu", "masthead", "menu", "modal", "nav", "nav-menu", "navbar", "navigation", "newsletter", "notice", "pagination",
+    "popup", "promo", "promotion", "share", "share-buttons", "sharing", "sidebar", "signup", "site-footer", "site-header",
+    "social", "social-links", "social-share", "sponsor", "sponsored", "subscribe", "toolbar"}
 
 WORD = "word"
 
@@ -62,16 +68,43 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.names, self.counts, self.texts, self.within = [], [], [], []
-        self.open: list[tuple[str, bool, int]] = []  # name, whether its text is no content, its article
+        self.open: list[tuple[str, bool, int, int]] = []  # name, whether its text is no content, its article, its mark
         self.articles: list[str] = []
+        self.marks: list[tuple[int, bool]] = []  # elements marked by class or id: the mark around, whether it holds OTHERS
+        self.around: list[int] = []  # the mark around each article
+        self.under: list[int] = []  # the mark around each event
         self.feed(html)
         self.close()
+        if self.marks:
+            self._discard_marked()
+
+    def _marks(self, mark: int) -> Iterator[int]:
+        """A mark and all marks around it."""
+        while mark >= 0:
+            yield mark
+            mark = self.marks[mark][0]
+
+    def _discard_marked(self) -> None:
+        """Drop the words of marked elements, except of those that hold an article of the page itself."""
+        holding = {m for mark in self.around for m in self._marks(mark)}
+        own = any(tag == "article" and not any(self.marks[m][1] for m in self._marks(mark))
+                  for tag, mark in zip(self.articles, self.around))
+        dropped = []
+        for m, (around, others) in enumerate(self.marks):
+            dropped.append(around >= 0 and dropped[around] or m not in holding or others and own)
+        lost = [mark >= 0 and dropped[mark] for mark in self.under]
+        kept = [i for i, name in enumerate(self.names) if not (lost[i] and name == WORD)]
+        # Tags of dropped articles belong to no article.
+        gone = {a for a, mark in enumerate(self.around) if mark >= 0 and dropped[mark]}
+        self.within = [-1 if self.within[i] in gone else self.within[i] for i in kept]
+        self.names, self.counts, self.texts = ([x[i] for i in kept] for x in (self.names, self.counts, self.texts))
 
     def _add(self, name: str, count: int, text: str) -> None:
         self.names.append(name)
         self.counts.append(count)
         self.texts.append(text)
         self.within.append(self.open[-1][2] if self.open else -1)
+        self.under.append(self.open[-1][3] if self.open else -1)
 
     def _close(self, names: set[str], stop: set[str]) -> None:
         """End the innermost open element of these names, unless one of ``stop`` lies between."""
@@ -87,18 +120,23 @@ class Page(HTMLParser):
             self._close({"p"}, BLOCKS - {"p"})
         if tag == "li":
             self._close({"li"}, {"ul", "ol", "menu"})
-        _, aside, article = self.open[-1] if self.open else ("", False, -1)
+        _, aside, article, mark = self.open[-1] if self.open else ("", False, -1, -1)
         aside = aside or tag in ASIDE or tag == "header" and article < 0
+        names = set()
         for name, value in attrs if not aside else ():
             if name == "role":
                 aside = aside or value in ASIDE_ROLES
-            elif name in ("class", "id") and value and tag not in ("html", "body"):
-                aside = aside or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower()))
+            elif name in ("class", "id") and value:
+                names.update(value.lower().split())
         if tag in CONTENT and not aside:
             article = len(self.articles)
             self.articles.append(tag)
+            self.around.append(mark)
+        elif tag not in VOID | {"html", "body"} and not aside and not ASIDE_NAMES.isdisjoint(names):
+            self.marks.append((mark, not OTHERS.isdisjoint(names)))
+            mark = len(self.marks) - 1
         if tag not in VOID:
-            self.open.append((tag, aside, article))
+            self.open.append((tag, aside, article, mark))
         self._add(tag, 1, " " if tag in BLOCKS else "")
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -23,6 +23,17 @@ def test_odd_pages(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='layout has-sidebar'><p>the page</p></div>", "the page"),
+    ("<article class='post category-social'>the post</article>", "the post"),
+    ("<div class='sidebar'><div id=menu><article class='social'>the post</article></div></div>", "the post"),
+    ("<main id=notice>text<p class='Share wide'>tell all</p></main>", "text"),
+    ("<article>the post</article><div id=comments><article>first!</article></div>", "the post"),
+    ("<div id=comments><article>the only one</article></div>", "the only one")])
+def test_classes_never_discard_the_article(html, text):
+    assert main_text.main_text(html) == text
+
+
 def test_the_best_stretch_is_found():
     assert main_text.best_stretch([1, -5, 2, -1, 3, -9, 4]) == (2, 5)
     assert main_text.best_stretch([-1, -2]) == (0, 0)
