@@ -38,6 +38,9 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "br", "caption",
           "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "option", "p", "pre", "search", "section", "summary",
           "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 
+#: Elements that can stand in a head. Any other, or text, ends a head without an end tag.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+
 #: Elements whose text is never content. A header counts as one only outside of an article.
 ASIDE = {"aside", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript",
          "object", "script", "select", "style", "svg", "template", "textarea", "title"}
@@ -116,6 +119,8 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self._close({"head"}, {"body"})
         if tag in BLOCKS and tag != "br":
             self._close({"p"}, BLOCKS - {"p"})
         if tag == "li":
@@ -147,6 +152,8 @@ class Page(HTMLParser):
         self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._close({"head"}, set())
         if not (self.open and self.open[-1][1]):
             self._add(WORD, len(data.split()), data)
 

@@ -34,6 +34,12 @@ def test_classes_never_discard_the_article(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("rest", ["<body><p>the page</p></body>", "<p>the page</p>", "the page", "</head><body>the page",
+                                  "<noscript><img src=x></noscript><style>p{}</style><body>the page"])
+def test_a_head_may_lack_its_end_tag(rest):
+    assert main_text.main_text("<html><head><meta charset=utf-8><title>Title</title>\n" + rest) == "the page"
+
+
 def test_the_best_stretch_is_found():
     assert main_text.best_stretch([1, -5, 2, -1, 3, -9, 4]) == (2, 5)
     assert main_text.best_stretch([-1, -2]) == (0, 0)
