@@ -2,8 +2,9 @@
 
 A page is a sequence of words and tags. Words score positive and tags negative, by how often
 each stands inside and outside the content of labelled pages, which are pages whose own markup
-names their article. One scan finds the stretch with the highest total. Where that stretch lies in
-an article element, the whole element is taken, so that short last paragraphs aren't lost.
+names their article. One scan finds the stretch with the highest total. It is widened to the ends of
+every article it touches, and to those of the main element around them, so that titles, leads and
+short last paragraphs aren't lost.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments never count as
 content, wherever they stand; they are known by their element, role, class or id. A class or id
@@ -66,7 +67,7 @@ UNKNOWN_TAG = -0.3
 
 
 class Page(HTMLParser):
-    """The events of a page: ``names`` (a tag or WORD), ``counts``, ``texts`` and the ``within`` article."""
+    """The events of a page: ``names`` (a tag or WORD), ``counts``, ``texts`` and the outermost article they are ``within``."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -134,7 +135,7 @@ class Page(HTMLParser):
             elif name in ("class", "id") and value:
                 names.update(value.lower().split())
         if tag in CONTENT and not aside:
-            article = len(self.articles)
+            article = article if article >= 0 else len(self.articles)
             self.articles.append(tag)
             self.around.append(mark)
         elif tag not in VOID | {"html", "body"} and not aside and not ASIDE_NAMES.isdisjoint(names):
@@ -176,14 +177,10 @@ def main_text(html: str | None, weights: dict[str, float] = DEFAULT_WEIGHTS) ->
         return ""
     page = Page(html)
     start, end = best_stretch([weights.get(n, UNKNOWN_TAG) * c for n, c in zip(page.names, page.counts)])
-    words = Counter()
-    for i in range(start, end):
-        if page.within[i] >= 0 and page.names[i] == WORD:
-            words[page.within[i]] += page.counts[i]
-    if words:
-        article = words.most_common(1)[0][0]
-        inside = [i for i, a in enumerate(page.within) if a == article]
-        start, end = inside[0], inside[-1] + 1
+    touched = {page.within[i] for i in range(start, end) if page.names[i] == WORD and page.counts[i]} - {-1}
+    inside = [i for i, article in enumerate(page.within) if article in touched]
+    if inside:
+        start, end = min(start, inside[0]), max(end, inside[-1] + 1)
     return " ".join("".join(page.texts[start:end]).split())
 
 

@@ -40,6 +40,15 @@ def test_a_head_may_lack_its_end_tag(rest):
     assert main_text.main_text("<html><head><meta charset=utf-8><title>Title</title>\n" + rest) == "the page"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<main><article>one two</article><article>three</article></main>", "one two three"),
+    ("<main><h1>Title</h1><p>lead</p><article>a longer text</article></main>", "Title lead a longer text"),
+    ("<p>lead of all</p><article>one two</article><article>three four</article>", "lead of all one two three four")])
+@pytest.mark.parametrize("weights", [main_text.DEFAULT_WEIGHTS, {"word": 1.0, "h1": -4.0, "article": -0.5, "p": -0.1}])
+def test_all_articles_of_the_stretch_are_whole(html, text, weights):
+    assert main_text.main_text(html, weights) == text
+
+
 def test_the_best_stretch_is_found():
     assert main_text.best_stretch([1, -5, 2, -1, 3, -9, 4]) == (2, 5)
     assert main_text.best_stretch([-1, -2]) == (0, 0)
