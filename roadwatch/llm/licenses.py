@@ -1,17 +1,24 @@
 """License scan: passages of a text compared with known license notices.
 
-Passages (lines, and paragraphs of several lines) and notices are normalised to lower-case words.
+Passages (lines, paragraphs and the whole text) and notices are normalised to lower-case words.
 They match if the Dice coefficient of their sets of word pairs, twice the common pairs over all
-pairs, reaches a limit. The limit bounds how much the sizes of two matching sets can differ, so a
-passage meets only notices of a fitting size: each notice is listed under every size it can match,
-and the join is on equal sizes.
+pairs, reaches a limit. A notice also matches inside a longer passage, behind a copyright line or
+in the middle of prose: there it is compared with the stretch of its own length.
+
+The limit bounds how many pairs of a notice a match can lack. So each match has at least one of a
+few pairs of the notice, its anchors, for which the rarest are chosen. Only texts with an anchor are
+looked at closely, and the notice is laid over the passage so that the anchor's places agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.llm.quality_rules import STOP_WORDS
 from roadwatch.llm.words import bind
 
 LEAST_DICE = 0.8
@@ -61,42 +68,64 @@ HEADERS = {
 
 
 def word_pairs(text: Column) -> Column:
-    """The different pairs of neighbouring words of a text, in lower case and without punctuation."""
+    """The pairs of neighbouring words of a text in order, in lower case and without punctuation."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.array_distinct(bind(words, lambda w: F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat(x, F.lit(" "), F.get(w, i + 1)))))
+    return bind(words, lambda w: F.transform(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat(x, F.lit(" "), F.get(w, i + 1))))
+
+
+def notices() -> list[tuple[str, list[str]]]:
+    """Each license with the word pairs of each of its notices, in order."""
+    texts = [(name, f"{opening} {wording}") for name, wordings in NAMES.items() for wording in wordings for opening in OPENINGS]
+    words = [(name, re.findall(r"[^\W_]+", text.lower())) for name, text in [*texts, *HEADERS.items()]]
+    return [(name, [f"{x} {y}" for x, y in zip(w, w[1:])]) for name, w in words]
 
 
-def notices(spark: SparkSession, least_dice: float = LEAST_DICE) -> DataFrame:
-    """``license``, ``notice`` (its word pairs) and each ``size`` of a set that can match it."""
-    texts = [(name, f"{opening} {wording}.") for name, wordings in NAMES.items() for wording in wordings for opening in OPENINGS]
-    rows = spark.createDataFrame([*texts, *HEADERS.items()], "license string, text string")
-    n, least = F.size("notice"), least_dice / (2 - least_dice)
-    return (rows.select("license", word_pairs(F.col("text")).alias("notice"))
-            .select("license", "notice", F.explode(F.sequence(F.ceil(n * least).cast("int"), F.floor(n / least).cast("int"))).alias("size")))
+def anchors(notice: list[str], least_dice: float) -> list[str]:
+    """Pairs of which every match has at least one: those with the fewest frequent words, then the longest."""
+    pairs = sorted(set(notice), key=lambda p: (sum(w in STOP_WORDS for w in p.split()), -len(p), p))
+    return pairs[:len(pairs) - ceil(len(pairs) * least_dice / (2 - least_dice) - 1e-9) + 1]
+
+
+def dice(pairs: Column, notice: Column) -> Column:
+    return 2 * F.size(F.array_intersect(pairs, notice)) / (F.size(F.array_distinct(pairs)) + F.size(F.array_distinct(notice)))
 
 
 def scan(docs: DataFrame, least_dice: float = LEAST_DICE) -> DataFrame:
     """``doc_id``, ``license`` and ``score`` for every license that a passage of a document states.
 
-    A passage states the license of its best-matching notice, the first by name among equals.
+    Where notices match overlapping words, the best match counts, the first by name among equals.
+    The score is that of the whole passage if it reaches the limit, else that of the stretch.
     Null and empty texts state none. A license stated several times, or by several rows of one
     ``doc_id``, is reported once with its best score.
     """
-    spark = docs.sparkSession
-    known = notices(spark, least_dice)
-    # The notices are constants of this module, so these few hundred word pairs are as well.
-    pairs = [r[0] for r in known.select(F.explode("notice")).distinct().collect()]
-    most = known.agg(F.max("size")).first()[0]
-    text = F.coalesce("text", F.lit(""))
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: p.contains("\n") & (F.length(p) < most * 40))
-    passages = (docs.select(F.col("doc_id").cast("long"), F.explode(F.concat(F.split(text, "\n"), paragraphs)).alias("passage"))
-                .select("doc_id", word_pairs(F.col("passage")).alias("passage"))
-                .where(F.size("passage").between(1, most) & F.exists("passage", lambda p: p.isin(*pairs)))
-                .withColumn("size", F.size("passage")))
-    common = F.size(F.array_intersect("passage", "notice"))
-    # A passage of a text is told by its word pairs, so the best notice is found within the row.
-    scored = (passages.join(F.broadcast(known), "size")
-              .withColumn("score", 2 * common / (F.size("passage") + F.size("notice"))).where(F.col("score") >= least_dice))
-    best = scored.groupBy("doc_id", "passage").agg(F.min(F.struct((-F.col("score")).alias("least"), "license")).alias("best"))
-    return best.groupBy("doc_id", "best.license").agg(F.max(-F.col("best.least")).alias("score"))
+    known = notices()
+    rows = [(a, name, pairs, pairs.index(a)) for name, pairs in known for a in anchors(pairs, least_dice)]
+    by_anchor = docs.sparkSession.createDataFrame(rows, "anchor string, license string, notice array<string>, place int")
+    rare = sorted({r[0] for r in rows})
+    # A whole passage that matches, and every stretch around an anchor, lies within so many pairs of it.
+    reach = ceil(max(len(pairs) for _, pairs in known) * (2 - least_dice) / least_dice) + 1
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.exists(word_pairs(F.col("text")), lambda p: p.isin(*rare)))
+    passages = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"), F.array("text")))
+    found = F.filter(F.transform("pairs", lambda p, i: F.when(p.isin(*rare), F.struct(
+        p.alias("anchor"), i.alias("at"), F.greatest(i - reach, F.lit(0)).alias("low"),
+        F.slice("pairs", F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach)).alias("near")))), F.isnotnull)
+    hits = (texts.select("doc_id", F.explode(passages).alias("passage"))
+            .select("doc_id", F.sha2("passage", 256).alias("passage"), word_pairs(F.col("passage")).alias("pairs"))
+            .select("doc_id", "passage", F.size("pairs").alias("size"), F.explode(found).alias("hit"))
+            .select("doc_id", "passage", "size", "hit.*"))
+    # The notice laid over the passage, as far as the passage goes.
+    begin = F.greatest(F.col("at") - F.col("place"), F.lit(0))
+    end = F.least(F.col("at") - F.col("place") + F.size("notice"), F.col("size"))
+    matches = (hits.join(F.broadcast(by_anchor), "anchor").withColumns({"begin": begin, "end": end})
+               .withColumn("part", dice(F.slice("near", F.col("begin") - F.col("low") + 1, F.col("end") - F.col("begin")), F.col("notice")))
+               .withColumn("whole", F.when(F.col("size") <= reach, dice(F.col("near"), F.col("notice"))).otherwise(0.0))
+               .withColumn("best", F.greatest("part", "whole")).where(F.col("best") >= least_dice)
+               .withColumn("score", F.when(F.col("whole") >= least_dice, F.col("whole")).otherwise(F.col("part"))))
+    match = F.struct((-F.col("best")).alias("order"), "license", "begin", "end", "score")
+    ranked = matches.groupBy("doc_id", "passage").agg(F.array_sort(F.collect_set(match)).alias("ranked"))
+    stated = F.aggregate("ranked", F.slice("ranked", 1, 0), lambda kept, m: F.when(
+        F.exists(kept, lambda k: (k["begin"] < m["end"]) & (m["begin"] < k["end"])), kept).otherwise(F.concat(kept, F.array(m))))
+    return (ranked.select("doc_id", F.explode(stated).alias("match"))
+            .groupBy("doc_id", "match.license").agg(F.max("match.score").alias("score")))

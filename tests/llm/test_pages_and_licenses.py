@@ -89,6 +89,23 @@ def test_license_notices_are_named(spark):
     assert licenses.scan(docs.limit(0)).count() == 0
 
 
+def test_notices_within_longer_lines_are_found(spark):
+    # The authors are made up for the test.
+    prose = "The tables of this report were drawn by hand and may be wrong. "
+    texts = {"(c) 2020 Jane Doe. Licensed under CC BY 4.0.": {"CC-BY-4.0"},
+             "Copyright (c) 2020 Jane Doe. Released under the MIT License.": {"MIT"},
+             prose * 30 + "It is released under the MIT License, and its maps are licensed under CC BY-SA 4.0. " + prose * 30:
+                 {"MIT", "CC-BY-SA-4.0"},
+             prose + licenses.HEADERS["Apache-2.0"] + " Released under the ISC License. " + prose: {"Apache-2.0", "ISC"},
+             prose + "Released under\nthe GPL 3.0. " + prose: {"GPL-3.0"},
+             prose + "It was released under the sea. The license of the dog is available under the table.": set()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [set() for _ in texts]
+    for r in licenses.scan(docs).collect():
+        found[r["doc_id"]].add(r["license"])
+    assert found == list(texts.values())
+
+
 def test_word_pairs_equal_a_plain_dice(spark):
     import re
     plain = lambda t: {p for p in zip(*(lambda w: (w, w[1:]))(re.findall(r"[^\W_]+", t.lower())))}
