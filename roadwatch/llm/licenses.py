@@ -50,20 +50,78 @@ NAMES = {
 OPENINGS = ("Released under", "Licensed under", "Distributed under", "Available under", "This work is licensed under",
             "This software is released under", "This project is licensed under")
 
-#: Longer notices that stand in the licenses themselves or in their recommended file headers.
+def _gnu_header(program: str, name: str, version: str) -> str:
+    return (f"{program} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+            f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+
+
+def _gnu_title(name: str, version: str, date: str, years: str) -> str:
+    return (f"GNU {name} Version {version}, {date} Copyright (C) {years} Free Software Foundation, Inc. Everyone is permitted to copy "
+            "and distribute verbatim copies of this license document, but changing it is not allowed.")
+
+
+#: The notices that licenses recommend for the head of a file, or that are the license itself.
 HEADERS = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+    "AGPL-3.0": _gnu_header("This program", "Affero General Public License", "3"),
+    "GPL-2.0": _gnu_header("This program", "General Public License", "2"),
+    "GPL-3.0": _gnu_header("This program", "General Public License", "3"),
+    "LGPL-2.1": _gnu_header("This library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu_header("This library", "Lesser General Public License", "3"),
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                   "compliance with the License. You may obtain a copy of the License at "
                   "http://www.apache.org/licenses/LICENSE-2.0",
-    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-               "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-               "option) any later version.",
+    "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+               "rights to this software to the public domain worldwide. This software is distributed without any warranty.",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+               "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-           "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-           "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
-           "to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
-               "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+           'documentation files (the "Software"), to deal in the Software without restriction, including without '
+           "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
+           "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+           "conditions:",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+               "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+}
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. ")
+_BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission. ")
+_BSD_END = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+            "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+            "DISCLAIMED.")
+
+#: License texts; of the long ones their beginning, which tells them apart.
+TEXTS = {
+    "AGPL-3.0": _gnu_title("Affero General Public License", "3", "19 November 2007", "2007"),
+    "BSD-2-Clause": _BSD + _BSD_END,
+    "BSD-3-Clause": _BSD + _BSD_NAMES + _BSD_END,
+    "GPL-2.0": _gnu_title("General Public License", "2", "June 1991", "1989, 1991"),
+    "GPL-3.0": _gnu_title("General Public License", "3", "29 June 2007", "2007"),
+    "LGPL-2.1": _gnu_title("Lesser General Public License", "2.1", "February 1999", "1991, 1999"),
+    "LGPL-3.0": _gnu_title("Lesser General Public License", "3", "29 June 2007", "2007"),
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+                  "REPRODUCTION, AND DISTRIBUTION",
+    "CC0-1.0": "The person who associated a work with this deed has dedicated the work to the public domain by waiving all "
+               "of his or her rights to the work worldwide under copyright law, including all related and neighboring "
+               "rights, to the extent allowed by law.",
+    "EPL-2.0": "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC "
+               "LICENSE (\"AGREEMENT\"). ANY USE, REPRODUCTION OR DISTRIBUTION OF THE PROGRAM CONSTITUTES RECIPIENT'S "
+               "ACCEPTANCE OF THIS AGREEMENT.",
+    "MPL-2.0": 'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity '
+               "that creates, contributes to the creation of, or owns Covered Software.",
+} | {
+    f"CC-{short}-4.0": f"Creative Commons {name} 4.0 International Public License By exercising the Licensed Rights (defined below), "
+                       f"You accept and agree to be bound by the terms and conditions of this Creative Commons {name} 4.0 "
+                       "International Public License (\"Public License\")."
+    for short, name in (("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"), ("BY-SA", "Attribution-ShareAlike"),
+                        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"))
 }
 
 
@@ -77,7 +135,7 @@ def word_pairs(text: Column) -> Column:
 def notices() -> list[tuple[str, list[str]]]:
     """Each license with the word pairs of each of its notices, in order."""
     texts = [(name, f"{opening} {wording}") for name, wordings in NAMES.items() for wording in wordings for opening in OPENINGS]
-    words = [(name, re.findall(r"[^\W_]+", text.lower())) for name, text in [*texts, *HEADERS.items()]]
+    words = [(name, re.findall(r"[^\W_]+", text.lower())) for name, text in [*texts, *HEADERS.items(), *TEXTS.items()]]
     return [(name, [f"{x} {y}" for x, y in zip(w, w[1:])]) for name, w in words]
 
 

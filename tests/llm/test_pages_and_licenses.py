@@ -106,6 +106,21 @@ def test_notices_within_longer_lines_are_found(spark):
     assert found == list(texts.values())
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gpl_2 = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+             "License\nas published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version.")
+    lgpl = gpl_2.replace("program", "library").replace("GNU General", "GNU Lesser General")
+    texts = [("GPL-2.0", gpl_2), ("GPL-3.0", gpl_2.replace("version 2", "version 3")), ("LGPL-2.1", lgpl.replace("version 2", "version 2.1")),
+             ("LGPL-3.0", lgpl.replace("version 2", "version 3")),
+             ("AGPL-3.0", gpl_2.replace("GNU General", "GNU Affero General").replace("version 2", "version 3")),
+             *licenses.HEADERS.items(), *licenses.TEXTS.items(),
+             *((name, text.replace(": 1. ", ":\n\n1. ").replace(". 2. ", ".\n\n2. ")) for name, text in licenses.TEXTS.items() if "BSD" in name)]
+    assert {name for name, _ in texts} == set(licenses.NAMES)
+    docs = spark.createDataFrame([(i, "Copyright 2020\n\n" + text + "\n\nThe end") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.scan(docs).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_word_pairs_equal_a_plain_dice(spark):
     import re
     plain = lambda t: {p for p in zip(*(lambda w: (w, w[1:]))(re.findall(r"[^\W_]+", t.lower())))}
