@@ -4,6 +4,10 @@ Each text is measured once with Spark's own functions (word and character counts
 stop words, repeated lines and repeated three-word windows). ``RULES`` bounds ratios of these
 measures; ``verdict`` turns the table into a single boolean expression, so adding a rule is
 adding a line. Nothing is shuffled: every document is judged on its own.
+
+The stop words cover the languages named below. Texts mostly in other scripts than Latin, Cyrillic
+and Greek are not held against them. A clean text in one of these scripts but in a language that is
+not listed, such as Basque or Swahili, may fail for lack of stop words.
 """
 
 from __future__ import annotations
@@ -23,6 +27,22 @@ STOP_WORDS = (
     "el", "los", "las", "y", "del", "se", "por", "con", "para", "una", "su", "al", "no",
 )
 
+#: The same for Italian, Portuguese, Dutch, Swedish, Danish and Norwegian, Finnish, Polish, Czech and Slovak, Hungarian,
+#: Romanian, Croatian and Serbian, Turkish, Indonesian, Vietnamese, Russian, Ukrainian, Bulgarian and Greek.
+MORE_STOP_WORDS = (
+    "il", "di", "che", "è", "per", "non", "della", "sono", "gli", "nel", "os", "uma", "não", "com", "em", "do", "da", "dos", "mais",
+    "het", "een", "van", "niet", "zijn", "voor", "met", "och", "att", "det", "som", "är", "på", "av", "inte", "og", "ikke", "til",
+    "af", "er", "ja", "että", "oli", "ei", "hän", "ovat", "mutta", "myös", "kun", "na", "się", "nie", "że", "jest", "jak",
+    "przez", "dla", "są", "od", "po", "ale", "je", "že", "si", "pro", "ve", "ako", "az", "és", "hogy", "nem", "egy", "volt", "și",
+    "nu", "cu", "să", "este", "din", "pe", "kao", "što", "bio", "koji", "bir", "bu", "için", "ile", "çok", "olarak", "daha",
+    "gibi", "olan", "kadar", "yang", "dan", "ini", "itu", "dengan", "untuk", "dari", "tidak", "và", "của", "là", "có", "không",
+    "được", "những", "и", "в", "не", "на", "что", "с", "по", "как", "это", "из", "у", "к", "і", "що", "з", "та", "до", "від", "е",
+    "за", "се", "да", "от", "са", "και", "το", "να", "του", "η", "της", "με", "που", "για", "είναι",
+)
+
+#: What remains of a text without the letters of the scripts that stop words are listed for, and without other characters.
+OTHER_SCRIPTS = r"[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}\P{L}]+"
+
 SYMBOLS = r"[^#*$%&|<>]+"
 
 
@@ -40,7 +60,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("word_length", "word_chars", "n_words", 2.0, 14.0),
     Rule("symbols", "n_symbols", "n_words", 0.0, 0.15),
-    Rule("stop_words", "n_stop_words", "n_words", 0.03, 1.0),
+    Rule("stop_words", "n_stop_words", "n_listed_words", 0.03, 1.0),
     Rule("repeated_lines", "n_dup_lines", "n_lines", 0.0, 0.4),
 )
 
@@ -48,7 +68,8 @@ RULES = (
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines",
+            "n_listed_words")
 
 
 def _windows(words: Column) -> Column:
@@ -83,21 +104,26 @@ def _repeated_words(windows: Column) -> Column:
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the columns of ``MEASURES`` (long) to each row; a null text measures 0 everywhere.
 
+    ``n_listed_words`` is 0 for a text mostly in scripts without listed stop words, else ``n_words``.
+
     ``docs`` must not have columns of these names.
     """
     t = F.coalesce(F.col(text), F.lit(""))
     by_word = bind(words_of(t), lambda w: F.struct(
         F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"),
         bind(_windows(w), _repeated_words).alias("n_repeat_words"),
-        F.size(F.filter(w, lambda x: x.isin(*dict.fromkeys(STOP_WORDS)))).alias("n_stop_words")))
+        F.size(F.filter(w, lambda x: x.isin(*dict.fromkeys(STOP_WORDS + MORE_STOP_WORDS)))).alias("n_stop_words")))
     lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     by_line = bind(lines, lambda x: F.struct(F.size(x).alias("n_lines"),
                                              (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     symbols = F.length(F.regexp_replace(t, SYMBOLS, ""))
     measured = docs.withColumns({"_word": by_word, "_line": by_line, "n_symbols": symbols.cast("long")})
+    others = F.length(F.regexp_replace(t, OTHER_SCRIPTS, ""))
     parts = {"n_words": "_word", "word_chars": "_word", "n_repeat_words": "_word", "n_stop_words": "_word",
              "n_lines": "_line", "n_dup_lines": "_line"}
-    return measured.withColumns({k: F.col(v)[k].cast("long") for k, v in parts.items()}).drop("_word", "_line")
+    listed = F.when(2 * others > F.col("_word.word_chars"), 0).otherwise(F.col("_word.n_words")).cast("long")
+    return (measured.withColumns({k: F.col(v)[k].cast("long") for k, v in parts.items()} | {"n_listed_words": listed})
+            .drop("_word", "_line"))
 
 
 def verdict(rules: tuple[Rule, ...] = RULES) -> Column:

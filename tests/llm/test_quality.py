@@ -48,6 +48,27 @@ def test_prose_is_kept_and_noise_is_not(docs):
     assert quality_rules.keep(docs.limit(0)).count() == 0
 
 
+def test_clean_texts_of_other_languages_are_kept(spark):
+    # Reports made up for the test; each runs on without repeating itself.
+    texts = [
+        "Wczoraj wieczorem na moście nad rzeką doszło do wypadku, który nie był groźny, ale ruch się zatrzymał. Policja podała, że "
+        "jest już po wszystkim i kierowcy mogą jechać dalej. Drogowcy pracują od rana przy torach, dlatego autobusy jeżdżą objazdem "
+        "przez centrum miasta. Mieszkańcy pytają, jak długo potrwa remont, bo korki są coraz większe i trudno dojechać do pracy.",
+        "Вчера вечером на мосту через реку произошла авария, но никто не пострадал. Полиция сообщила, что движение уже открыто и "
+        "водители могут ехать дальше. Дорожные рабочие с утра чинят рельсы, поэтому автобусы идут в объезд через центр города. "
+        "Жители спрашивают, как долго продлится ремонт, потому что пробки растут и добраться до работы трудно даже ранним утром.",
+        "Dün akşam nehrin üzerindeki köprüde bir kaza oldu ama kimse yaralanmadı. Polis yolun açıldığını ve sürücülerin devam "
+        "edebileceğini söyledi. İşçiler sabahtan beri rayları onarıyor, bu yüzden otobüsler şehir merkezinden geçiyor. Mahalle "
+        "sakinleri onarımın ne kadar süreceğini soruyor, çünkü trafik her gün daha da artıyor ve işe gitmek çok zor oluyor artık.",
+        "وقع حادث مساء أمس على الجسر فوق النهر ولم يصب أحد بأذى. قالت الشرطة إن الطريق مفتوح الآن ويمكن للسائقين المتابعة. يعمل "
+        "العمال منذ الصباح على إصلاح السكة لذلك تمر الحافلات عبر وسط المدينة. يسأل السكان كم سيستمر الإصلاح لأن الازدحام يزداد كل "
+        "يوم وأصبح الوصول إلى العمل صعبا حتى في ساعات الفجر الأولى من الأسبوع الحالي.",
+        " ".join(f"xq{i}z" for i in range(90))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judged = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in quality_rules.judge(docs).collect()}
+    assert judged == {0: (False, True), 1: (False, True), 2: (False, True), 3: (False, True), 4: (False, False)}
+
+
 def test_the_classifier_tells_held_out_noise_from_prose(spark):
     noise = lambda seed: " ".join(w + "%%%" for w in prose(seed).split())
     rows = [(i, noise(i) if i % 3 == 0 else prose(i), int(i % 3 > 0)) for i in range(900)]
