@@ -148,6 +148,8 @@ def taken(docs: DataFrame, size: Column, **options) -> DataFrame:
 def repeat(docs: DataFrame, size: Column, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, to the nearest whole number of times.
 
+    A document that alone makes up its source's share of the mix is kept at least once, however
+    little of it the mix takes, so that no source is lost by rounding.
     Rows that share id, source and size are repeated alike.
     """
     row = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
@@ -155,6 +157,7 @@ def repeat(docs: DataFrame, size: Column, **options) -> DataFrame:
     placed, mixed = mix(docs, size, **options)
     words = mixed.groupBy("row").agg(F.sum("words").alias("taken"))
     times = (placed.join(words, "row").groupBy("doc_id", "source", "size")
-             .agg(F.round(F.max("taken") / F.col("size")).cast("int").alias("times")).where("times > 0"))
+             .agg(F.greatest(F.round(F.max("taken") / F.col("size")), (F.max("taken") >= F.round(F.max("target"))).cast("int"))
+                  .cast("int").alias("times")).where("times > 0"))
     same = (F.col("id").eqNullSafe(F.col("doc_id")) & F.col("of").eqNullSafe(F.col("source")) & (F.col("words") == F.col("size")))
     return row.join(times, same).select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -56,6 +56,15 @@ def test_reruns_agree_and_sources_alternate(docs):
     assert sorted(r["rank"] for r in rows if r["key"] == "b") == list(range(40))
 
 
+def test_rounding_loses_no_source(spark):
+    rows = [(i, "big", 100) for i in range(20)] + [(100, "one", 5000), (200, "two", 4000), (201, "two", 4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words int")
+    taken = {r["doc_id"]: r for r in mixing.taken(docs, F.col("words"), weights=(5.0, 1.0, 1.0), volume=0.3).collect()}
+    assert 0 < taken[100]["taken"] < 2500 and 0 < taken[200]["taken"] + taken[201]["taken"] < 2000
+    repeated = [r["doc_id"] for r in mixing.repeat(docs, F.col("words"), weights=(5.0, 1.0, 1.0), volume=0.3).collect()]
+    assert repeated.count(100) == 1 and repeated.count(200) + repeated.count(201) == 1
+
+
 def test_rows_are_repeated_as_taken(docs):
     extra = docs.withColumn("taken", F.lit("kept"))
     repeated = mixing.repeat(extra, F.col("words"))
