@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import licenses, main_text, mixing, near_duplicates, packing, quality_model, quality_rules, token_files, vector_search, web_archives
+from roadwatch.llm import (credentials, licenses, main_text, manifest, mixing, near_duplicates, packing, periodic_runs, quality_model, quality_rules,
+                           token_files, vector_search, web_archives)
 from roadwatch.llm.words import WORD
 from roadwatch.session import run_dir
 from roadwatch.tables import read_table
@@ -80,3 +81,42 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which licenses does each document state?"""
     return licenses.scan(read_table(spark, tables_dir, "documents"))
+
+
+def check_manifest(docs: DataFrame) -> DataFrame:
+    """Which documents still hold what a manifest of them recorded?
+
+    ``docs`` has the documents' columns and ``found_text``, what their text reads now.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaf, found = (manifest.digest(*map(F.col, fields), F.col(text)) for text in ("text", "found_text"))
+    folder = run_dir(docs.sparkSession, "manifest")
+    manifest.write_manifest(docs.select("source", F.col("doc_id").cast("long"), leaf.alias("leaf"), found.alias("found_leaf")), folder)
+    proven = manifest.prove(docs.sparkSession, folder)
+    siblings = F.array_join(F.transform("siblings", lambda s: F.concat(s["before"], s["after"])), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        manifest.folded(F.col("found_leaf"), F.col("siblings")).alias("folded_root")).withColumn(
+            "verified", F.col("folded_root") == F.col("root"))
+
+
+def describe_repetition(docs: DataFrame) -> DataFrame:
+    """How much of each document repeats itself, and what is left without the repetitions?"""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    return periodic_runs.detect(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where does each document hold passwords, keys and tokens, and how many of them look live?"""
+    spans = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    base = F.filter("secrets", lambda s: s["kind"].isin(list(credentials.ALWAYS)))
+    counts = [F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in credentials.ALWAYS]
+    return credentials.scan(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", *counts, F.sha2(F.array_join(F.transform(base, spans), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("secrets", spans), ",").alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
