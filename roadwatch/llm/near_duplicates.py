@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.components import connected_components
 from roadwatch.llm.shingles import REGISTERS, shingle_sets, similarity, sketch
+from roadwatch.llm.tokens import forget
 from roadwatch.session import join, run_dir, share_package
 
 WIDTH = 5
@@ -58,6 +59,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     """Each document's set size, class and registers; class and registers are null without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for rows in _slices(batches):
             sets = shingle_sets(rows.column("text"), width)
             yield pa.record_batch([

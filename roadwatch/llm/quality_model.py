@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.tokens import forget
 from roadwatch.session import share_package
 
 #: Weights of the model; the last one is the intercept.
@@ -32,7 +33,7 @@ PASSES = 5
 ROW_LENGTH = 8.0
 
 #: Characters of text worked on at once.
-CHARS_AT_ONCE = 8_000_000
+CHARS_AT_ONCE = 2_000_000
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +97,7 @@ def train(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples))
 
     def learn(rows):
+        forget()
         texts = rows.sort_values(["order", "doc_id"])
         slots, ends = features(pa.array(texts["text"], pa.string()))
         examples = [(*sparse_row(slots[a:b]), y) for a, b, y in zip(ends, ends[1:], texts["label"])]
@@ -125,6 +127,7 @@ def scorer(spark: SparkSession, weights: np.ndarray) -> Callable[[Column], Colum
     shared = spark.sparkContext.broadcast(weights)
 
     def scores(texts: pa.Array) -> pa.Array:
+        forget()
         size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
         starts = np.flatnonzero(np.diff(size // CHARS_AT_ONCE, prepend=-1))
         out = np.full(len(texts), shared.value[SLOTS - 1], np.float64)

@@ -28,7 +28,7 @@ BLOCK_BYTES = 1 << 18
 #: Rows whose ids are worked on at once.
 ROWS_AT_ONCE = 500
 
-_IDS = "doc_id long, ids binary"
+_IDS = "doc_id long, ids binary, counts binary"
 _STREAM = "part int, doc_id long, n_ids long, stream binary, checkpoints array<long>"
 _BLOCK = ("part int, start long, n_ids long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, "
           "streams binary")
@@ -46,7 +46,11 @@ def _column(ends: np.ndarray, data: bytes) -> pa.Array:
 
 
 def tokenize(docs: DataFrame, end_id: int = END_ID, tokenizer: str | None = None) -> DataFrame:
-    """``doc_id`` and the text's ids with the end id, as little-endian unsigned 32-bit integers."""
+    """``doc_id`` and the text's ids with the end id, as little-endian unsigned 32-bit integers.
+
+    Some rows also have ``counts``: how often each id occurs in this row and those after it, up to
+    the next such row.
+    """
     path = tokenizer or default_tokenizer()
     share_package(docs.sparkSession)
 
@@ -55,7 +59,8 @@ def tokenize(docs: DataFrame, end_id: int = END_ID, tokenizer: str | None = None
             for rows, ids, ends in encode_batches(batch, "text", path):
                 closed = np.insert(ids, ends[1:], end_id).astype("<u4", copy=False)
                 own = _column(4 * (ends + np.arange(len(ends))), closed.tobytes())
-                yield pa.record_batch([rows.column("doc_id"), own], names=["doc_id", "ids"])
+                counts = pa.array([np.bincount(closed).astype("<i4").tobytes(), *[None] * (len(rows) - 1)], pa.binary())
+                yield pa.record_batch([rows.column("doc_id"), own, counts], names=["doc_id", "ids", "counts"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, _IDS)
 
@@ -63,18 +68,18 @@ def tokenize(docs: DataFrame, end_id: int = END_ID, tokenizer: str | None = None
 def count_ids(tokens: DataFrame) -> np.ndarray:
     """How often each id occurs; as long as the largest id, so bounded by the vocabulary."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget()
-        total = np.zeros(0, np.int64)
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(0, np.int64)
         for batch in batches:
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                own = np.bincount(_joined(batch.column("ids").slice(start, ROWS_AT_ONCE))[0], minlength=len(total))
-                own[:len(total)] += total
-                total = own
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], names=["id", "n"])
-
-    rows = tokens.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+            for counts in batch.column("counts"):
+                own = np.frombuffer(counts.as_py(), "<i4").astype(np.int64)
+                short, long = sorted((n, own), key=len)
+                n = long + np.pad(short, (0, len(long) - len(short)))
+        seen = np.flatnonzero(n)
+        yield pa.record_batch([pa.array(seen, pa.int64()), pa.array(n[seen], pa.int64())], names=["id", "n"])
+
+    rows = tokens.where("counts is not null").select("counts").mapInArrow(total, "id long, n long")
+    rows = rows.groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r["id"] for r in rows), default=-1) + 1, np.int64)
     for r in rows:
         counts[r["id"]] = r["n"]
@@ -140,7 +145,7 @@ def write_tokens(docs: DataFrame, folder: str, end_id: int = END_ID, tokenizer:
         if block:
             yield close()
 
-    ordered = (tokens.mapInArrow(compress, _STREAM).repartitionById(len(cuts) + 1, "part")
+    ordered = (tokens.select("doc_id", "ids").mapInArrow(compress, _STREAM).repartitionById(len(cuts) + 1, "part")
                .sortWithinPartitions("doc_id", "stream"))
     ordered.mapInArrow(assemble, _BLOCK).write.option("compression", "uncompressed").parquet(join(folder, "blocks"))
 

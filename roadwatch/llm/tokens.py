@@ -23,8 +23,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 _UNEVEN = r"(?:^|[\s\x0B\x1C-\x1F\x{85}\pZ]) | (?:$|[\s\x0B\x1C-\x1F\x{85}\pZ])"
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
-#: Words remembered per worker (under 200 bytes each); beyond it, the memory starts afresh.
-WORDS_KEPT = 1_200_000
+#: Words remembered per worker (about 150 bytes each); beyond it, the memory starts afresh.
+WORDS_KEPT = 800_000
+
+#: New words are encoded in runs of so many, which is faster than one by one.
+WORDS_AT_ONCE = 1000
 
 #: Characters of text worked on at once, which bounds the memory for positions and ids.
 CHARS_AT_ONCE = 6_000_000
@@ -43,18 +46,50 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as unsigned 32-bit integers."""
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for start in range(0, len(new), 50_000):
-            part = new[start:start + 50_000]
-            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[w] = np.array(e.ids, dtype="<u4").tobytes()
-        return [self.known[w] for w in words]
+        vocabulary = self.tokenizer.get_vocab()
+        #: Which ids begin with a space, written as U+0120 in byte-level vocabularies.
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.forget_words()
+
+    def forget_words(self) -> None:
+        #: The number of each word known, with a space before it and without.
+        self.known: dict[str, dict[str, int]] = {" ": {}, "": {}}
+        #: The ids of all known words one after another, and where each word's begin and end.
+        self.table, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 14, np.int64)
+        self.n_words = 0
+
+    def _keep(self, words: list[str], before: str, ids: np.ndarray, lengths: np.ndarray) -> None:
+        n, start = self.n_words, int(self.ends[self.n_words])
+        while start + len(ids) > len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        while n + len(words) >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        self.table[start:start + len(ids)] = ids
+        self.ends[n + 1:n + 1 + len(words)] = start + np.cumsum(lengths)
+        self.known[before].update(zip(words, range(n, n + len(words))))
+        self.n_words += len(words)
+
+    def _numbers(self, words: list[str], before: str) -> list[int]:
+        """The number of each word, after encoding new ones; ``before`` is a space or nothing."""
+        known = self.known[before]
+        new = [w for w in words if w not in known]
+        # Visible words with a space before each encode alike in a row, and each begins with the one id that has a space.
+        rows = [w for w in new if w.isprintable() and " " not in w and w] if before else []
+        parts = [rows[i:i + WORDS_AT_ONCE] for i in range(0, len(rows), WORDS_AT_ONCE)]
+        for i, part in enumerate(parts):
+            if i % 20 == 0:
+                coded = self.tokenizer.encode_batch_fast([" " + " ".join(p) for p in parts[i:i + 20]], add_special_tokens=False)
+            ids = np.array(coded[i % 20].ids, np.uint32)
+            begins = np.flatnonzero(self.opens[ids])
+            if len(begins) == len(part):
+                self._keep(part, before, ids, np.diff(begins, append=len(ids)))
+        single = [w for w in new if w not in known]
+        for start in range(0, len(single), 50_000):
+            part = single[start:start + 50_000]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([before + w for w in part], add_special_tokens=False)]
+            self._keep(part, before, np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found]))
+        return list(map(known.__getitem__, words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and where each text's ids begin and end."""
@@ -76,14 +111,15 @@ class WordEncoder:
         first = ends[:-1]
         heads, head_codes = np.unique(codes[first], return_inverse=True)
         codes[first] = head_codes + len(different)
-        ids = self._ids([f" {w}" for w in different]) + self._ids([different[i] for i in heads])
+        if self.n_words > WORDS_KEPT:
+            self.forget_words()
+        numbers = np.array(self._numbers(different, " ") + self._numbers([different[i] for i in heads], ""), np.int64)
+        begins, size = self.ends[numbers], (self.ends[numbers + 1] - self.ends[numbers]).astype(np.int32)
         # CHARS_AT_ONCE keeps all positions within 32 bits.
-        lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
-        table, begins = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(lengths, dtype=np.int32) - lengths
-        size = lengths[codes]
+        begins, size = begins.astype(np.int32)[codes], size[codes]
         until = np.append(np.int32(0), np.cumsum(size, dtype=np.int32))
-        where = np.arange(until[-1], dtype=np.int32) + np.repeat(begins[codes] - until[:-1], size)
-        return table[where], until[ends].astype(np.int64)
+        where = np.arange(until[-1], dtype=np.int32) + np.repeat(begins - until[:-1], size)
+        return self.table[where], until[ends].astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -94,7 +130,9 @@ def encoder(path: str) -> WordEncoder:
 
 def forget() -> None:
     """Free a worker's encoder, for tasks that need the memory for other work."""
-    encoder.cache_clear()
+    if encoder.cache_info().currsize:
+        encoder.cache_clear()
+        pa.default_memory_pool().release_unused()
 
 
 def encode_batches(batch: pa.RecordBatch, column: str, path: str):

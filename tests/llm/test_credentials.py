@@ -50,8 +50,8 @@ def test_odd_texts_give_what_plain_matching_gives(spark):
 
 
 def test_the_job_reports_every_document(spark):
-    docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").collect()}
-    found = queries.scan_secrets(spark, data_dir("sf0.001")).collect()
+    docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").collect()}
+    found = queries.scan_secrets(spark, data_dir("sf0.01")).collect()
     assert sorted(r["doc_id"] for r in found) == sorted(docs) and any(r["spans"] for r in found)
     for r in found:
         spans = plain_spans(docs[r["doc_id"]])
