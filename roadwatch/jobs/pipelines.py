@@ -79,10 +79,10 @@ def store_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_new_loads_into_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the store's loads into a clean table month by month, in load order."""
-    run = run_dir(spark, "merge_new_loads_into_clean")
-    clean, _ = incremental.merge_waves(store_jobs.alert_docs(spark, tables_dir), join(run, "clean"))
-    return clean.select("doc_id", *FLAT_COLUMNS)
+    """Merge the store's loads into a clean table load by load, in load order, and return it."""
+    table = join(run_dir(spark, "merge_new_loads_into_clean"), "clean")
+    incremental.merge_loads(store_jobs.alert_docs(spark, tables_dir), table)
+    return incremental.read_clean(spark, table).select("doc_id", *FLAT_COLUMNS)
 
 
 def append_seed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,17 +4,22 @@ The clean table holds, per alert id, the valid flattened copy that was stored fi
 (ingest time, then doc id). Merging new documents is an upsert by id that keeps the
 earlier copy, so merging is associative, commutative and idempotent: merging loads one
 at a time, in waves, twice, or in any order gives the same table as a rebuild from the
-whole store. Each merge writes a new version of the table; the previous version stays
-readable until the new one is complete.
+whole store.
+
+``merge_loads`` keeps the table as a log of changes: the rows that each load put into it, in
+the order of the loads. A merge only adds rows for its own loads and never rewrites the
+table, which can be read as it was after any load. A merge that is repeated, wholly or in
+part, adds rows that make no difference.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators import dedup, flatten, validate
 from roadwatch.schemas import FLAT_COLUMNS
+from roadwatch.session import path_exists
 
 CLEAN_COLUMNS = ["doc_id", "ingest_ts", *FLAT_COLUMNS]
 
@@ -72,3 +77,39 @@ def merge_waves(docs: DataFrame, clean_root: str, wave_unit: str = "month") -> t
     if clean is None:
         clean = spark.createDataFrame([], valid_store_rows(docs).schema)
     return clean, paths
+
+
+def merge_loads(docs: DataFrame, table: str) -> None:
+    """Upsert every load of ``docs`` into the clean table at ``table``, one after another in
+    order of the loads' earliest ingest time, and log each load's inserted or replaced rows.
+
+    A load changes the row of an id if its own copy was stored before those of all earlier
+    loads. One id can have a row in every load, so the earliest copy so far is found day by
+    day first and then among the loads of a day.
+    """
+    spark = docs.sparkSession
+    order = load_order(docs).withColumnRenamed("first_ingest_ts", "load_ts")
+    rows = dedup.first_per_key(valid_store_rows(docs, keep=("load_id",)), ["id", "load_id"], ["ingest_ts", "doc_id"])
+    rows = rows.join(order, "load_id").withColumn("__new", F.lit(1))
+    if path_exists(spark, table):
+        merged = spark.read.parquet(table).join(rows.select("id").distinct(), "id", "left_semi")
+        rows = rows.unionByName(merged.withColumn("__new", F.lit(0)))
+    rows = rows.withColumn("__day", F.to_date("load_ts")).withColumn("__copy", F.struct("ingest_ts", "doc_id"))
+
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("id", "__day").agg(F.min("__copy").alias("__least")).select(
+        "id", "__day", F.min("__least").over(earlier(Window.partitionBy("id").orderBy("__day"))).alias("__before_day"))
+    own_day = earlier(Window.partitionBy("id", "__day").orderBy("load_ts", "load_id", "__new"))
+    found = rows.withColumn("__before", F.min("__copy").over(own_day)).join(days, ["id", "__day"])
+    least = F.least("__before", "__before_day")
+    changes = found.where((F.col("__new") == 1) & (least.isNull() | (F.col("__copy") < least)))
+    changes.select("load_ts", "load_id", *CLEAN_COLUMNS).write.mode("append").parquet(table)
+
+
+def read_clean(spark: SparkSession, table: str, load_id: str | None = None, load_ts=None) -> DataFrame:
+    """The clean table after all merged loads, or as it was after the load ``load_id`` whose
+    earliest ingest time is ``load_ts``."""
+    changes = spark.read.parquet(table)
+    if load_id is not None:
+        changes = changes.where(F.struct("load_ts", "load_id") <= F.struct(F.lit(load_ts).alias("load_ts"), F.lit(load_id).alias("load_id")))
+    return merge_rows(None, changes)
