@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import search
-from roadwatch.operators.normalize import document_fields
 from roadwatch.session import use_utc
+from roadwatch.sources.store import scan_event_store
 from roadwatch.tables import read_table
 
 # Parameters of the single-request jobs.
@@ -46,8 +46,7 @@ def search_documents(spark: SparkSession, tables_dir: str, **params: str) -> Dat
 
     ``params`` are any of type, alertType, streetName and commune."""
     found = search.search_documents(_docs(spark, tables_dir), search.DEFAULT_LIMIT, **(params or DOCUMENT_PARAMS))
-    fields = document_fields(found, keep=("doc_id", "rank", "createdAt"))
-    return fields.select(*[c for c in fields.columns if c != "createdAt"], "createdAt")
+    return scan_event_store(found, keep=("doc_id", "rank", "type"))
 
 
 def answer_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ FEED_ALERT = T.StructType([
         T.StructField("y", T.DoubleType()),
     ])),
     T.StructField("reportBy", T.StringType()),
-    T.StructField("pubMillis", T.LongType()),
+    T.StructField("pubMillis", T.DoubleType()),  # a whole number, which may be written as 5.0 or 5e0
 ])
 
 # A landed feed response body.
