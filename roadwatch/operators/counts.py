@@ -6,7 +6,7 @@ shuffle: a type or hour that owns most of the events costs one partial row per t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions import is_filled, iso_utc_millis, parse_iso_instant
@@ -73,20 +73,17 @@ RESULT_TABLES = [
 ]
 
 
-def result_counts(clean_with_hour: DataFrame) -> DataFrame:
-    """All six counted result tables in one pass, as ``result_table, group_key, count``.
+def result_keys() -> Column:
+    """The group that a clean event with its hour belongs to in each counted result table, as
+    ``array<struct<t, k>>``; ``k`` is null where its commune, city or hour is not countable.
 
-    Each clean event contributes one key per table (or none, when its commune, city or
-    hour is not countable); a single aggregation then counts every table at once, so
-    the clean events are read and shuffled once rather than six times. ``hourly_analysis``
-    keys are hours as unpadded decimal text; ``valid_hour_count`` has the one key ``ALL``
-    and is 0 on empty input.
-    """
+    ``hourly_analysis`` keys are hours as unpadded decimal text; ``valid_hour_count`` has the
+    one key ``ALL``."""
     valid_hour = F.col("hour_int").between(0, 23)
     def key(table: str, k):
         return F.struct(F.lit(table).alias("t"), k.alias("k"))
 
-    keys = F.array(
+    return F.array(
         key("event_counts", F.col("type")),
         key("comuna_analysis", F.when(is_filled("commune"), F.col("commune"))),
         key("city_analysis", F.when(is_filled("city"), F.col("city"))),
@@ -94,14 +91,25 @@ def result_counts(clean_with_hour: DataFrame) -> DataFrame:
         key("hourly_analysis", F.when(valid_hour, F.col("hour_int").cast("string"))),
         key("valid_hour_count", F.when(valid_hour, F.lit("ALL"))),
     )
-    counted = (clean_with_hour.select(F.explode(keys).alias("g"))
+
+
+def no_valid_hours(spark: SparkSession) -> DataFrame:
+    """A row of zero for ``valid_hour_count``, which is there even without events."""
+    return spark.range(1).select(F.lit("valid_hour_count").alias("result_table"),
+                                 F.lit("ALL").alias("group_key"), F.lit(0).cast("long").alias("count"))
+
+
+def result_counts(clean_with_hour: DataFrame) -> DataFrame:
+    """All six counted result tables in one pass, as ``result_table, group_key, count``.
+
+    Each clean event contributes one key per table or none; a single aggregation then counts
+    every table at once, so the clean events are read and shuffled once rather than six times.
+    """
+    counted = (clean_with_hour.select(F.explode(result_keys()).alias("g"))
                .filter(F.col("g.k").isNotNull())
                .groupBy(F.col("g.t").alias("result_table"), F.col("g.k").alias("group_key"))
                .agg(F.count(F.lit(1)).alias("count")))
-    spark = clean_with_hour.sparkSession
-    zero = spark.range(1).select(F.lit("valid_hour_count").alias("result_table"),
-                                 F.lit("ALL").alias("group_key"), F.lit(0).cast("long").alias("count"))
-    return (counted.unionByName(zero)
+    return (counted.unionByName(no_valid_hours(clean_with_hour.sparkSession))
             .groupBy("result_table", "group_key").agg(F.sum("count").cast("long").alias("count")))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators import counts, dedup, flatten, hours, validate
@@ -41,6 +41,25 @@ def clean_flat_events(flat: DataFrame, path: str) -> DataFrame:
     return write_clean_events(dedup.dedup_flat_events(validate.valid_flat_events(flat)), path)
 
 
+def write_count_tables(long_counts: DataFrame, root: str) -> DataFrame:
+    """Write ``result_table, group_key, count`` as one headerless CSV folder per table under
+    ``root``, replacing earlier ones, and return all of them read back."""
+    for t in counts.RESULT_TABLES:
+        table = long_counts.filter(F.col("result_table") == t).select("group_key", "count")
+        # Count tables are sorted most frequent first; the hourly table by hour.
+        order = ([F.col("group_key").cast("int")] if t == "hourly_analysis"
+                 else [F.desc("count"), F.asc("group_key")])
+        exports.write_table_csv(table, join(root, t), order)
+    return read_count_tables(long_counts.sparkSession, root)
+
+
+def read_count_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The six counted tables under ``root`` as ``result_table, group_key, count``."""
+    back = [exports.read_table_csv(spark, join(root, t), "group_key STRING, count BIGINT")
+            .select(F.lit(t).alias("result_table"), "group_key", "count") for t in counts.RESULT_TABLES]
+    return reduce(DataFrame.unionByName, back)
+
+
 def write_result_tables(clean: DataFrame, root: str) -> DataFrame:
     """Write the six counted tables and the hour sample under ``root`` (one headerless
     CSV folder each, replaced) and return the counted tables read back as
@@ -52,18 +71,10 @@ def write_result_tables(clean: DataFrame, root: str) -> DataFrame:
     spark = clean.sparkSession
     shared_dir(spark)  # checkpoints go to the shared folder
     with_hour = hours.with_hour(clean)
-    long_counts = counts.result_counts(with_hour).checkpoint()
-    for t in counts.RESULT_TABLES:
-        table = long_counts.filter(F.col("result_table") == t).select("group_key", "count")
-        # Count tables are sorted most frequent first; the hourly table by hour.
-        order = ([F.col("group_key").cast("int")] if t == "hourly_analysis"
-                 else [F.desc("count"), F.asc("group_key")])
-        exports.write_table_csv(table, join(root, t), order)
+    tables = write_count_tables(counts.result_counts(with_hour).checkpoint(), root)
     sample = with_hour.orderBy("id").limit(SAMPLE_ROWS).select("clean_timestamp", "hour_str", "hour_int")
     exports.write_table_csv(sample, join(root, HOUR_SAMPLE_TABLE), ["clean_timestamp"])
-    back = [exports.read_table_csv(spark, join(root, t), "group_key STRING, count BIGINT")
-            .select(F.lit(t).alias("result_table"), "group_key", "count") for t in counts.RESULT_TABLES]
-    return reduce(DataFrame.unionByName, back)
+    return tables
 
 
 def store_to_results(docs: DataFrame, root: str) -> DataFrame:
