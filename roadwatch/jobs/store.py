@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.operators import flatten, storestats, validate
+from roadwatch.operators import flatten, patterns, storestats, validate
 from roadwatch.schemas import FLAT_COLUMNS
 from roadwatch.session import use_utc
 from roadwatch.sources import store
@@ -47,6 +47,16 @@ def store_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storestats.store_clean_events(alert_docs(spark, tables_dir)).select("doc_id", *FLAT_COLUMNS)
 
 
+def street_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and for how long did each kind of alert persist on each street?"""
+    return patterns.street_episodes(alert_docs(spark, tables_dir))
+
+
+def unusual_commune_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On which days did a commune have far more distinct alerts than usual?"""
+    return patterns.unusual_commune_days(store_clean_events(spark, tables_dir))
+
+
 def alert_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per alert id: copies, loads, first and last ingest time, first timestamp, variants."""
     return storestats.alert_sightings(alert_docs(spark, tables_dir))
@@ -132,3 +142,23 @@ SELECT load_id, count(*) AS documents, count(DISTINCT data.idEvent) AS alerts,
   min(ingest_ts) AS first_ingest_ts, max(ingest_ts) AS last_ingest_ts,
   count(DISTINCT event_date) AS event_dates
 FROM alert_docs GROUP BY 1"""
+
+STREET_EPISODES_SQL = f"""
+WITH s AS (SELECT data."alertType" AS alert_type, data.commune AS commune, data."streetName" AS street_name,
+    data."idEvent" AS alert, ingest_ts,
+    lag(ingest_ts) OVER (PARTITION BY data."alertType", data.commune, data."streetName" ORDER BY ingest_ts) AS before
+  FROM alert_docs WHERE {_HAS_COMMUNE} AND NOT starts_with(load_id, 'seed-') AND data."alertType" IS NOT NULL
+    AND data."streetName" <> ''),
+e AS (SELECT *, sum(CASE WHEN before IS NULL OR ingest_ts > before + INTERVAL 60 MINUTE THEN 1 ELSE 0 END) OVER (
+    PARTITION BY alert_type, commune, street_name ORDER BY ingest_ts) AS episode FROM s)
+SELECT alert_type, commune, street_name, min(ingest_ts) AS started, max(ingest_ts) AS ended, count(*) AS sightings,
+  count(DISTINCT alert) AS alerts FROM e GROUP BY alert_type, commune, street_name, episode"""
+
+UNUSUAL_COMMUNE_DAYS_SQL = f"""
+WITH c AS (SELECT commune, type, CAST(substr(timestamp, 1, 10) AS DATE) AS day FROM ({STORE_CLEAN_EVENTS_SQL}) x),
+d AS (SELECT commune, day, count(*) AS count FROM c GROUP BY 1, 2),
+m AS (SELECT commune, count(*) AS total, (SELECT count(DISTINCT day) FROM c) AS days FROM c GROUP BY 1),
+t AS (SELECT commune, day, type, row_number() OVER (PARTITION BY commune, day ORDER BY count(*) DESC, type) AS r
+  FROM c GROUP BY 1, 2, 3)
+SELECT commune, day, count, total / days AS daily_mean, type AS top_type
+FROM d JOIN m USING (commune) JOIN t USING (commune, day) WHERE r = 1 AND count >= 5 AND count * days >= 3 * total"""
