@@ -14,7 +14,7 @@ from roadwatch.jobs import flat as flat_jobs
 from roadwatch.jobs import seed as seed_jobs
 from roadwatch.jobs import store as store_jobs
 from roadwatch.operators import flatten, normalize, validate
-from roadwatch.plans import batch, incremental, ingest
+from roadwatch.plans import batch, collect, incremental, ingest
 from roadwatch.schemas import FLAT_COLUMNS
 from roadwatch.session import join, run_dir
 from roadwatch.sources import exports, seedcsv, textfiles
@@ -78,6 +78,13 @@ def store_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.store_to_results(store_jobs.alert_docs(spark, tables_dir), run)
 
 
+def collect_and_analyze(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Everything from raw input to result tables: store new seed files and feed bodies, then
+    analyse the whole store. With the same ``root``, a later run stores only what is new."""
+    return collect.collect_and_analyze(seed_jobs.seed_lines(spark, tables_dir), feed_jobs.feed_bodies(spark, tables_dir),
+                                       root or run_dir(spark, "collect_and_analyze"), seed_jobs.seed_ingest_ts())
+
+
 def merge_new_loads_into_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the store's loads into a clean table load by load, in load order, and return it."""
     table = join(run_dir(spark, "merge_new_loads_into_clean"), "clean")

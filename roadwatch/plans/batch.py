@@ -77,14 +77,14 @@ def write_result_tables(clean: DataFrame, root: str) -> DataFrame:
     return tables
 
 
-def store_to_results(docs: DataFrame, root: str) -> DataFrame:
+def store_to_results(docs: DataFrame, root: str, order: tuple[str, ...] = ("ingest_ts", "doc_id")) -> DataFrame:
     """The whole batch analysis from store documents; writes ``export/``,
     ``clean_events/`` and ``results/<table>/`` under ``root``.
 
-    Per id the valid copy stored first (ingest time, then doc id) survives.
+    Per id the valid copy stored first survives, which is the first by the columns ``order``.
     """
-    flat = flatten.flatten_documents(validate.require_commune(docs), keep=("doc_id", "ingest_ts"))
+    flat = flatten.flatten_documents(validate.require_commune(docs), keep=tuple(dict.fromkeys(("doc_id", "ingest_ts", *order))))
     exports.export_events_csv(flat.select(*FLAT_COLUMNS), join(root, "export"))
-    clean = dedup.first_per_key(validate.valid_flat_events(flat), ["id"], ["ingest_ts", "doc_id"])
+    clean = dedup.first_per_key(validate.valid_flat_events(flat), ["id"], list(order))
     clean = write_clean_events(clean, join(root, "clean_events"))
     return write_result_tables(clean, join(root, "results"))
