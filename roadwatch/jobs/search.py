@@ -64,6 +64,11 @@ def search_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.type_counts(_docs(spark, tables_dir), _requests(spark, tables_dir))
 
 
+def relax_missed_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What would each search that found nothing find without one of its parameters?"""
+    return search.relaxed_counts(_docs(spark, tables_dir), _requests(spark, tables_dir))
+
+
 def invalid_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged search requests that name parameters the search does not accept."""
     return search.invalid_requests(_requests(spark, tables_dir))
@@ -136,10 +141,13 @@ ANSWER_SEARCH_LOG_SQL = _bm25_sql(_VALID_REQUESTS)
 SEARCH_EVENTS_SQL = f"SELECT doc_id, rank, score FROM ({_bm25_sql(_ONE_REQUEST)}) r"
 
 
+def _all_match_sql() -> str:
+    return " AND ".join(f"(NOT {_given('r.' + p)} OR {_match('d.' + f, 'r.' + p)})" for p, f in _FIELD_SQL.items())
+
+
 def _request_matches_sql() -> str:
-    conds = " AND ".join(f"(NOT {_given('r.' + p)} OR {_match('d.' + f if p != 'type' else 'd.type', 'r.' + p)})"
-                         for p, f in _FIELD_SQL.items())
-    return f"SELECT r.request_id, d.doc_id, d.data.alertType AS alert_type FROM ({_VALID_REQUESTS}) r, alert_docs d WHERE {conds}"
+    return (f"SELECT r.request_id, d.doc_id, d.data.alertType AS alert_type FROM ({_VALID_REQUESTS}) r, alert_docs d "
+            f"WHERE {_all_match_sql()}")
 
 
 SEARCH_LOG_HIT_COUNTS_SQL = f"""
@@ -147,3 +155,12 @@ SELECT r.request_id, count(m.doc_id) AS hits
 FROM ({_VALID_REQUESTS}) r LEFT JOIN ({_request_matches_sql()}) m USING (request_id) GROUP BY 1"""
 
 SEARCH_TYPE_COUNTS_SQL = f"SELECT request_id, alert_type, count(*) AS count FROM ({_request_matches_sql()}) m GROUP BY ALL"
+
+RELAX_MISSED_SEARCHES_SQL = f"""
+WITH missed AS (SELECT * FROM ({_VALID_REQUESTS}) r SEMI JOIN ({SEARCH_LOG_HIT_COUNTS_SQL}) h
+                ON r.request_id = h.request_id AND h.hits = 0),
+relaxed AS ({" UNION ALL ".join(
+    f"SELECT request_id, '{p}' AS dropped, {', '.join('NULL AS ' + q if q == p else q for q in _FIELD_SQL)} "
+    f"FROM missed WHERE {_given(p)}" for p in _FIELD_SQL)})
+SELECT r.request_id, r.dropped, count(d.doc_id) AS hits
+FROM relaxed r LEFT JOIN alert_docs d ON {_all_match_sql()} GROUP BY ALL"""

@@ -17,21 +17,26 @@ the mean dl over those N_f. Statistics cover the whole store, before filtering.
 
 Whether a document matches and how it scores depend only on the values of its four
 searchable fields, and the store repeats those values heavily (one alert is stored many
-times; a few thousand streets and communes cover millions of documents). Many requests
-are therefore answered together at the level of values:
+times; a few thousand streets and communes cover millions of documents). Users also ask
+the same again and again. Many requests are therefore answered together, by an inverted
+index over values:
 
 1. the store is reduced to its distinct field-value combinations with document counts
    (a partial aggregation, so a hot alert costs one row per task);
 2. each distinct value of each field is tokenised once; store statistics (N, n, avgdl)
    are sums of counts over values;
-3. request tokens are joined with value tokens to find, per request and field, the
-   matching values and their field scores;
-4. combinations are matched to requests when every given field's value matched (one bit
-   per field), and their scores are the sums of the field scores;
+3. requests with the same words are answered once, and a request with a word-less or
+   unknown parameter is answered without looking further;
+4. every other request looks up the combinations that hold a word of its rarest
+   parameter; its other parameters are only compared with those, so the rows joined are
+   a few times the matches, however common the other words are;
 5. counts per request or per type are sums of combination counts; only for ranked
    answers are combinations expanded to documents, and only those that can reach the
    top ``limit`` (by cumulative count in score order), each contributing at most its
    ``limit`` lowest doc ids, since all documents of a combination tie on score.
+
+A search that may miss one of its parameters looks up its two rarest ones: whatever
+matches all parameters but one matches at least one of these two.
 """
 
 from __future__ import annotations
@@ -99,26 +104,22 @@ def _given_col(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-# Each searchable field has one bit; a request's mask has the bits of its given
-# parameters, a (request, combination) pair the bits of the fields that matched.
+# Each searchable field has one bit; a request's mask has the bits of its given parameters.
 FIELD_BITS = {p: 1 << i for i, p in enumerate(FIELDS)}
 
 
-def _mask() -> Column:
-    """The bits of the parameters a request gives."""
-    return reduce(lambda a, b: a + b, [F.when(_given_col(F.col(p)), F.lit(FIELD_BITS[p])).otherwise(0)
-                                       for p in FIELDS])
+def _has_bit(mask: Column, p: str) -> Column:
+    return (mask.bitwiseAND(F.lit(FIELD_BITS[p]))) != 0
 
 
-def request_terms(requests: DataFrame) -> DataFrame:
-    """(request_id, mask, field, token): the distinct tokens of every given parameter,
-    with ``mask`` the bits of all parameters the request gives."""
-    mask = _mask()
-    per_field = F.array(*[F.struct(F.lit(p).alias("field"),
-                                   F.when(_given_col(F.col(p)), F.array_distinct(tokens(F.col(p)))).alias("toks"))
-                          for p in FIELDS])
-    return (requests.select("request_id", mask.alias("mask"), F.explode(per_field).alias("f"))
-            .select("request_id", "mask", "f.field", F.explode("f.toks").alias("token")))
+def asked_words(requests: DataFrame) -> DataFrame:
+    """``request_id``, ``mask`` (the parameters it gives), ``words`` (per field, the sorted
+    distinct tokens of its parameter, null if not given) and ``asked``, a text that is the
+    same for all requests that ask for the same words."""
+    words = F.array(*[F.when(_given_col(F.col(p)), F.array_sort(F.array_distinct(tokens(F.col(p))))) for p in FIELDS])
+    mask = reduce(lambda a, b: a + b, [F.when(_given_col(F.col(p)), F.lit(b)).otherwise(0) for p, b in FIELD_BITS.items()])
+    return (requests.select("request_id", mask.alias("mask"), words.alias("words"))
+            .withColumn("asked", F.to_json("words")))
 
 
 def value_combinations(docs: DataFrame) -> DataFrame:
@@ -141,21 +142,17 @@ def combo_key() -> Column:
 
 
 def field_values(combos: DataFrame) -> DataFrame:
-    """(field, value, docs, toks): every distinct value of every field with its document
-    count and tokens."""
-    per_field = F.array(*[F.struct(F.lit(p).alias("field"), F.col(p).alias("value")) for p in FIELDS])
-    return (combos.select("docs", F.explode(per_field).alias("f"))
-            .groupBy("f.field", "f.value").agg(F.sum("docs").alias("docs"))
+    """(field, value, docs, combos, toks): every distinct value of every field with the
+    number of documents and of combinations that have it, and its tokens. ``field`` is the
+    field's place in ``FIELDS``."""
+    return (combos.select("docs", F.posexplode(F.array(*FIELDS)).alias("field", "value"))
+            .groupBy("field", "value").agg(F.sum("docs").alias("docs"), F.count(F.lit(1)).alias("combos"))
             .withColumn("toks", tokens(F.col("value"))))
 
 
-def _value_terms(values: DataFrame) -> DataFrame:
-    """(field, value, docs, dl, token, tf) per distinct token of each field value. The
-    input is the value vocabulary, so the aggregation here is over values, not
-    documents."""
-    toks = (values.filter(F.size("toks") > 0)
-            .select("field", "value", "docs", F.size("toks").alias("dl"), F.explode("toks").alias("token")))
-    return toks.groupBy("field", "value", "docs", "dl", "token").agg(F.count(F.lit(1)).alias("tf"))
+def _value_words(values: DataFrame) -> DataFrame:
+    """(field, token, value, docs, combos) per distinct token of each field value."""
+    return values.select("field", F.explode(F.array_distinct("toks")).alias("token"), "value", "docs", "combos")
 
 
 def field_statistics(values: DataFrame) -> DataFrame:
@@ -165,87 +162,98 @@ def field_statistics(values: DataFrame) -> DataFrame:
             .agg(F.sum("docs").alias("n_docs"), (F.sum(F.col("docs") * dl) / F.sum("docs")).alias("avgdl")))
 
 
-def _field_bit() -> Column:
-    bit = F.lit(None).cast("int")
-    for p, b in FIELD_BITS.items():
-        bit = F.when(F.col("field") == p, F.lit(b)).otherwise(bit)
-    return bit
-
-
-def matched_values(values: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, mask, field, value, fscore): field values sharing a token with a
-    request's parameter for that field, with the BM25 score of that field."""
-    terms = request_terms(requests)
-    vterms = _value_terms(values)
+def known_words(asked: DataFrame, values: DataFrame) -> DataFrame:
+    """``asked``, ``mask`` and ``fields`` of every different request: for each parameter with
+    a word that the store knows, ``combos`` (how many combinations a look-up would find, at
+    most), ``field``, ``avgdl`` and ``terms`` (token, idf), the rarest parameter first."""
+    words = (asked.dropDuplicates(["asked"]).select("asked", "mask", F.posexplode("words").alias("field", "toks"))
+             .select("asked", "mask", "field", F.explode("toks").alias("token")))
     # Document frequency of each token: documents whose field value contains it.
-    doc_freq = vterms.groupBy("field", "token").agg(F.sum("docs").alias("n"))
-    fstats = field_statistics(values)
+    known = (_value_words(values).groupBy("field", "token").agg(F.sum("docs").alias("n"), F.sum("combos").alias("combos"))
+             .join(F.broadcast(field_statistics(values)), "field"))  # one row per searchable field
     idf = F.log(1 + (F.col("n_docs") - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    term = idf * F.col("tf") / (F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl")))
-    weights = (vterms.join(doc_freq, ["field", "token"])
-               .join(F.broadcast(fstats), "field")  # one row per searchable field
-               .select("field", "token", "value", term.alias("term")))
-    return (terms.join(weights, ["field", "token"])
-            .groupBy("request_id", "mask", "field", "value").agg(F.sum("term").alias("fscore")))
+    return (words.join(known, ["field", "token"])
+            .groupBy("asked", "mask", "field")
+            .agg(F.sum("combos").alias("combos"), F.first("avgdl").alias("avgdl"),
+                 F.array_sort(F.collect_list(F.struct("token", idf.alias("idf")))).alias("terms"))
+            .groupBy("asked", "mask")
+            .agg(F.array_sort(F.collect_list(F.struct("combos", "field", "avgdl", "terms"))).alias("fields")))
 
 
-def request_masks(requests: DataFrame) -> DataFrame:
-    """(request_id, mask) of every request."""
-    return requests.select("request_id", _mask().alias("mask"))
-
-
-def _has_bit(mask: Column, p: str) -> Column:
-    return (mask.bitwiseAND(F.lit(FIELD_BITS[p]))) != 0
-
-
-def projections(combos: DataFrame, masks: DataFrame, carry: int = 0) -> DataFrame:
+def projections(combos: DataFrame, masks: DataFrame, carry: int = 0, missing: int = 0) -> DataFrame:
     """Combinations projected onto the fields of each request mask present in ``masks``
     (plus the ``carry`` fields): ``mask, pkey, combo, docs`` and the projected values
-    (null outside the projection). A combination with a null in a masked field can
-    never match such a request and is left out."""
+    (null outside the projection). A combination with more than ``missing`` nulls in
+    masked fields can't match such a request and is left out."""
     every = F.array(*[F.lit(m) for m in range(1, 1 << len(FIELDS))])
     x = (combos.select("*", F.explode(every).alias("mask"))
          .join(F.broadcast(masks.select("mask").distinct()), "mask", "left_semi"))  # at most 15 masks
     kept = F.col("mask").bitwiseOR(F.lit(carry))
-    complete = reduce(and_, [~_has_bit(F.col("mask"), p) | F.col(p).isNotNull() for p in FIELDS])
+    nulls = reduce(lambda a, b: a + b, [(_has_bit(F.col("mask"), p) & F.col(p).isNull()).cast("int") for p in FIELDS])
     proj = [F.when(_has_bit(kept, p), F.col(p)).alias(p) for p in FIELDS]
-    x = x.filter(complete).select("mask", "combo", "docs", *proj)
+    x = x.filter(nulls <= missing).select("mask", "combo", "docs", *proj)
     return x.withColumn("pkey", F.to_json(F.struct(F.col("mask"), *[F.col(p) for p in FIELDS])))
 
 
-def matched_projections(combos: DataFrame, requests: DataFrame, carry: int = 0) -> DataFrame:
-    """(request_id, pkey, docs, score, projected values) for every projected key whose
-    given fields all match a request that gives at least one parameter."""
-    masks = request_masks(requests).filter(F.col("mask") > 0)
-    matched = matched_values(field_values(combos), requests)
-    keys = (projections(combos, masks, carry).groupBy("mask", "pkey", *FIELDS)
-            .agg(F.sum("docs").alias("docs")))
-    per_field = F.array(*[F.when(_has_bit(F.col("mask"), p), F.struct(F.lit(p).alias("field"), F.col(p).alias("value")))
-                          for p in FIELDS])
-    exploded = (keys.select("mask", "pkey", "docs", *FIELDS, F.explode(per_field).alias("f"))
-                .filter(F.col("f").isNotNull()).select("mask", "pkey", "docs", *FIELDS, "f.field", "f.value"))
-    return (exploded.join(matched, ["mask", "field", "value"])
-            .groupBy("request_id", "mask", "pkey", "docs", *FIELDS)
-            .agg(F.bit_or(_field_bit()).alias("matched"), F.sum("fscore").alias("score"))
-            .filter(F.col("matched") == F.col("mask"))
-            .drop("matched"))
+def _bits(fields: str) -> Column:
+    """The bits of all fields in an array of known fields."""
+    bits = F.array(*map(F.lit, FIELD_BITS.values()))
+    return F.aggregate(fields, F.lit(0), lambda total, f: total + F.get(bits, f["field"]))
+
+
+def _field_score(field: Column, toks: Column) -> Column:
+    """The BM25 score of one parameter against the tokens of a value."""
+    norm = K1 * (1 - B + B * F.size(toks) / field["avgdl"])
 
+    def add(total: Column, term: Column) -> Column:
+        tf = F.size(F.filter(toks, _equals(term["token"])))
+        return total + term["idf"] * tf / (tf + norm)
 
-def _unfiltered_requests(requests: DataFrame) -> DataFrame:
-    given = reduce(lambda a, b: a | b, [_given_col(F.col(p)) for p in FIELDS])
-    return requests.filter(~given).select("request_id")
+    return F.aggregate(field["terms"], F.lit(0.0), add)
+
+
+def matched_projections(combos: DataFrame, values: DataFrame, known: DataFrame, carry: int = 0,
+                        missing: int = 0) -> DataFrame:
+    """(asked, mask, pkey, docs, matched, score, projected values) for every projected key that
+    matches all given parameters of a request but exactly ``missing`` (0 or 1) of them.
+
+    ``known`` is a result of ``known_words``; requests with a parameter that the store knows no
+    word of match nothing here. ``matched`` has the bits of the fields that match.
+    """
+    # All parameters but ``missing`` must match, so one of the (missing + 1) rarest does.
+    known = known.filter(F.size("fields") == F.bit_count("mask")).withColumn("looked_up", F.slice("fields", 1, missing + 1))
+    looked_up = (known.select("asked", "mask", F.explode("looked_up").alias("f"))
+                 .select("asked", "mask", "f.field", F.explode("f.terms.token").alias("token"))
+                 .join(_value_words(values), ["field", "token"])
+                 .select("asked", "mask", "field", "value").distinct()
+                 .join(known.drop("mask"), "asked"))
+    keys = (projections(combos, known, carry, missing).groupBy("mask", "pkey", *FIELDS)
+            .agg(F.sum("docs").alias("docs"))
+            .withColumn("toks", F.array(*[tokens(F.col(p)) for p in FIELDS])))
+    keys = keys.select("*", F.posexplode(F.array(*FIELDS)).alias("field", "value")).filter(
+        F.col("value").isNotNull() & F.expr("shiftright(mask, field) & 1 = 1"))
+
+    def holds(f: Column) -> Column:
+        return F.coalesce(F.arrays_overlap(F.get("toks", f["field"]), f["terms"]["token"]), F.lit(False))
+
+    found = looked_up.join(keys, ["mask", "field", "value"]).withColumn("found", F.filter("fields", holds))
+    if missing:  # found by both look-ups: keep one
+        found = found.filter(F.get(F.filter("looked_up", holds), F.lit(0))["field"] == F.col("field"))
+    score = F.aggregate("found", F.lit(0.0), lambda total, f: total + _field_score(f, F.get("toks", f["field"])))
+    return (found.filter(F.size("found") == F.bit_count("mask") - missing)
+            .select("asked", "mask", "pkey", "docs", *FIELDS, _bits("found").alias("matched"), score.alias("score")))
 
 
 def _reachable(scored: DataFrame, limit: int) -> DataFrame:
     """Keys that can hold one of a request's ``limit`` best documents: those ranked
     before the cumulative document count reaches ``limit``, and every other key with
     an equal score. Both windows share one partitioning by request."""
-    order = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("pkey"))
+    order = Window.partitionBy("asked").orderBy(F.desc("score"), F.asc("pkey"))
     before = F.coalesce(F.sum("docs").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     needed = scored.withColumn("__before", before)
-    cut = F.min(F.when(F.col("__before") < limit, F.col("score"))).over(Window.partitionBy("request_id"))
+    cut = F.min(F.when(F.col("__before") < limit, F.col("score"))).over(Window.partitionBy("asked"))
     return (needed.withColumn("__cut", cut).filter(F.col("score") >= F.col("__cut"))
-            .select("request_id", "mask", "pkey", "score"))
+            .select("asked", "mask", "pkey", "score"))
 
 
 def search_requests(docs: DataFrame, requests: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -254,10 +262,11 @@ def search_requests(docs: DataFrame, requests: DataFrame, limit: int = DEFAULT_L
 
     A request with no given parameter returns the ``limit`` lowest doc ids, score 0.
     """
-    requests = valid_requests(requests)
+    asked = asked_words(valid_requests(requests))
     combos = value_combinations(docs)
-    scored = (matched_projections(combos, requests)
-              .select("request_id", "mask", "pkey", "docs", F.round("score", 6).alias("score")))
+    values = field_values(combos)
+    scored = (matched_projections(combos, values, known_words(asked, values))
+              .select("asked", "mask", "pkey", "docs", F.round("score", 6).alias("score")))
     reach = _reachable(scored, limit)
     # The lowest ``limit`` doc ids of each reachable key: only documents of combinations
     # behind a reachable key are read (matched on the four values, nulls equal), each
@@ -274,15 +283,16 @@ def search_requests(docs: DataFrame, requests: DataFrame, limit: int = DEFAULT_L
     first_of_combo = dedup_first_n(doc_combos, ["combo"], "doc_id", limit)
     first_of_key = dedup_first_n(key_of_combo.join(first_of_combo, "combo").select("mask", "pkey", "doc_id"),
                                  ["mask", "pkey"], "doc_id", limit)
-    candidates = reach.join(first_of_key, ["mask", "pkey"]).select("request_id", "doc_id", "score")
-    w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("doc_id"))
+    candidates = reach.join(first_of_key, ["mask", "pkey"]).select("asked", "doc_id", "score")
+    w = Window.partitionBy("asked").orderBy(F.desc("score"), F.asc("doc_id"))
     ranked = (candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
+              .join(asked.select("request_id", "asked"), "asked")
               .select("request_id", "doc_id", "rank", "score"))
     # Every document matches a request without parameters; its answer is the first
     # ``limit`` documents by id, at most ``limit`` rows to pair with each such request.
     lowest = docs.select("doc_id").orderBy("doc_id").limit(limit)
     lowest = lowest.withColumn("rank", F.row_number().over(Window.orderBy("doc_id")))
-    everything = (_unfiltered_requests(requests).crossJoin(F.broadcast(lowest))
+    everything = (asked.filter("mask = 0").crossJoin(F.broadcast(lowest))
                   .select("request_id", "doc_id", "rank", F.lit(0.0).alias("score")))
     return ranked.unionByName(everything)
 
@@ -381,30 +391,60 @@ def _lowest_ids(docs: DataFrame, limit: int) -> DataFrame:
 
 def hit_counts(docs: DataFrame, requests: DataFrame) -> DataFrame:
     """Per valid request, the number of matching documents (no cap)."""
-    requests = valid_requests(requests)
+    asked = asked_words(valid_requests(requests))
+    combos = value_combinations(docs)
+    values = field_values(combos)
+    hits = (matched_projections(combos, values, known_words(asked, values))
+            .groupBy("asked").agg(F.sum("docs").alias("hits")))
+    # One row, the store size, which is the hit count of a request without parameters.
+    total = F.broadcast(docs.agg(F.count(F.lit(1)).alias("total")))
+    return asked.join(hits, "asked", "left").crossJoin(total).select(
+        "request_id", F.when(F.col("mask") == 0, F.col("total")).otherwise(F.coalesce("hits", F.lit(0))).alias("hits"))
+
+
+def relaxed_counts(docs: DataFrame, requests: DataFrame) -> DataFrame:
+    """What each valid request that finds nothing would find with one parameter less.
+
+    One row per parameter that such a request gives: ``request_id``, ``dropped`` (the
+    parameter's name) and ``hits`` (documents that match all its others, so every document
+    if there is no other). Since nothing matches all parameters, these are the documents
+    that miss exactly one, and one search finds them for all parameters. Where the store knows
+    no word of one parameter, only leaving out that one can help.
+    """
+    asked = asked_words(valid_requests(requests))
     combos = value_combinations(docs)
-    matched = (matched_projections(combos, requests).groupBy("request_id")
-               .agg(F.sum("docs").alias("hits")))
-    total = docs.agg(F.count(F.lit(1)).alias("total"))
-    unfiltered = _unfiltered_requests(requests)
-    # total: one row, the store size, which is the hit count of a request without parameters.
-    everything = unfiltered.crossJoin(F.broadcast(total)).select("request_id", F.col("total").alias("hits"))
-    given = requests.select("request_id").join(unfiltered, "request_id", "left_anti")
-    return (given.join(matched, "request_id", "left")
-            .select("request_id", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits"))
-            .unionByName(everything))
+    # Both are small (the store's vocabulary, the different requests) and read by every step below.
+    values = field_values(combos).checkpoint()
+    known = known_words(asked, values).checkpoint()
+    answered = matched_projections(combos, values, known).select("asked").distinct().checkpoint()
+    missed = asked.filter("mask > 0").join(answered, "asked", "left_anti")
+    unanswered = known.filter(F.bit_count("mask") > 1).join(answered, "asked", "left_anti")
+    unknown = F.bit_count("mask") - F.size("fields")
+    near = matched_projections(combos, values, unanswered.filter(unknown == 0), missing=1).unionByName(
+        matched_projections(combos, values, unanswered.filter(unknown == 1).withColumn("mask", _bits("fields"))))
+    hits = near.groupBy("asked", F.col("matched").alias("others")).agg(F.sum("docs").alias("hits"))
+    given = F.array_compact(F.array(*[
+        F.when(_has_bit(F.col("mask"), p), F.struct(F.lit(p).alias("dropped"), (F.col("mask") - b).alias("others")))
+        for p, b in FIELD_BITS.items()]))
+    total = F.broadcast(docs.agg(F.count(F.lit(1)).alias("total")))  # one row
+    return (missed.select("request_id", "asked", F.inline(given)).join(hits, ["asked", "others"], "left").crossJoin(total)
+            .select("request_id", "dropped", F.when(F.col("others") == 0, F.col("total"))
+                    .otherwise(F.coalesce("hits", F.lit(0))).alias("hits")))
 
 
 def type_counts(docs: DataFrame, requests: DataFrame) -> DataFrame:
     """Per valid request and ``data.alertType`` (null is its own group), the number of
     matching documents."""
-    requests = valid_requests(requests)
+    asked = asked_words(valid_requests(requests))
     combos = value_combinations(docs)
-    matched = (matched_projections(combos, requests, carry=FIELD_BITS["alertType"])
-               .groupBy("request_id", F.col("alertType").alias("alert_type"))
-               .agg(F.sum("docs").cast("long").alias("count")))
+    values = field_values(combos)
+    matched = (matched_projections(combos, values, known_words(asked, values), carry=FIELD_BITS["alertType"])
+               .groupBy("asked", F.col("alertType").alias("alert_type"))
+               .agg(F.sum("docs").cast("long").alias("count"))
+               .join(asked.select("request_id", "asked"), "asked"))
     per_type = combos.groupBy(F.col("alertType").alias("alert_type")).agg(F.sum("docs").cast("long").alias("count"))
     # A request without parameters matches the whole store: its breakdown is the
     # store's per-type count, one row per alert type (an open set, so no broadcast hint).
-    everything = _unfiltered_requests(requests).crossJoin(per_type)
-    return matched.unionByName(everything.select("request_id", "alert_type", "count"))
+    everything = asked.filter("mask = 0").crossJoin(per_type)
+    return matched.select("request_id", "alert_type", "count").unionByName(
+        everything.select("request_id", "alert_type", "count"))

@@ -72,3 +72,36 @@ def test_request_log_counts(spark):
     assert [(r["request_id"], r["unknown_params"]) for r in bad] == [(3, ["alerttype"])]
     answers = search.search_requests(d, reqs).groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).collect()
     assert {r["request_id"]: r["n"] for r in answers} == {1: 2, 2: 3}
+
+
+def test_relaxed_searches(spark):
+    d = docs(spark, [("JAM", "Av. Grecia", "San Miguel"), ("JAM", "Av. Grecia", None), ("HAZARD", "Los Peumos", "Buin"),
+                     ("HAZARD", "Av. Grecia", "Buin")])
+    reqs = spark.createDataFrame(
+        [(1, None, "jam", "peumos", None, []),  # each word exists, the combination does not
+         (2, None, "JAM", "peumos", None, []),  # the same again
+         (3, None, None, None, "nowhere", []),  # its only parameter finds nothing
+         (4, None, "jam", "nowhere", "miguel", []),  # one unknown word
+         (5, "nothing", "jam", "nowhere", None, []),  # two unknown words: leaving out one doesn't help
+         (6, None, "jam", "peumos", "san buin", []),  # each remaining pair, one of them by two words
+         (7, None, "jam", None, None, []), (8, None, None, None, None, []), (9, None, "jam", "peumos", None, ["limit"]),
+         (10, None, "jam", "!!", "", [])],  # given, but without a word
+        "request_id BIGINT, type STRING, alertType STRING, streetName STRING, commune STRING, other_params ARRAY<STRING>")
+    got = {(r["request_id"], r["dropped"]): r["hits"] for r in search.relaxed_counts(d, reqs).collect()}
+    assert got == {(1, "alertType"): 1, (1, "streetName"): 2, (2, "alertType"): 1, (2, "streetName"): 2, (3, "commune"): 4,
+                   (4, "alertType"): 0, (4, "streetName"): 1, (4, "commune"): 0,
+                   (5, "type"): 0, (5, "alertType"): 0, (5, "streetName"): 0,
+                   (6, "alertType"): 1, (6, "streetName"): 1, (6, "commune"): 0,
+                   (10, "alertType"): 0, (10, "streetName"): 2}
+    assert search.relaxed_counts(d.limit(0), reqs).filter("hits > 0").count() == 0
+
+
+def test_repeated_and_broad_searches(spark):
+    """Equal words in any order and case get equal answers, each under its own request."""
+    d = docs(spark, [("JAM", "Av. Grecia", "San Miguel"), ("JAM", "Av. Grecia", "San Bernardo")])
+    reqs = spark.createDataFrame([(1, None, "jam", None, "san miguel", []), (2, None, "JAM", "", "Miguel SAN san", [])],
+                                 "request_id BIGINT, type STRING, alertType STRING, streetName STRING, commune STRING, "
+                                 "other_params ARRAY<STRING>")
+    rows = search.search_requests(d, reqs).collect()
+    answers = {i: sorted((r["rank"], r["doc_id"], r["score"]) for r in rows if r["request_id"] == i) for i in (1, 2)}
+    assert answers[1] == answers[2] and [a[1] for a in answers[1]] == [1, 2]
