@@ -138,11 +138,15 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = WEIGHTS, vol
 
 
 def taken(docs: DataFrame, size: Column, **options) -> DataFrame:
-    """``mix`` summed up by document: ``taken`` words, repeats counted, beside its size and target."""
+    """``mix`` summed up by document: ``taken`` words, repeats counted, beside its size and target.
+
+    ``first_slot`` is where the mix draws on the document first, null if it never does; sorted by
+    it, the documents come in the order of the mix.
+    """
     placed, mixed = mix(docs, size, **options)
-    words = mixed.groupBy("row").agg(F.sum("words").alias("taken"))
+    words = mixed.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return placed.join(words, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot")
 
 
 def repeat(docs: DataFrame, size: Column, **options) -> DataFrame:

@@ -6,7 +6,8 @@ measures; ``verdict`` turns the table into a single boolean expression, so addin
 adding a line. Nothing is shuffled: every document is judged on its own.
 
 The stop words cover the languages named below. Texts mostly in other scripts than Latin, Cyrillic
-and Greek are not held against them. A clean text in one of these scripts but in a language that is
+and Greek are not held against them, nor against the usual length of words, since Chinese, Japanese
+and Thai put no spaces between words. A clean text in one of these scripts but in a language that is
 not listed, such as Basque or Swahili, may fail for lack of stop words.
 """
 
@@ -58,7 +59,7 @@ class Rule(NamedTuple):
 
 #: The limits a kept text stays within. Each bounds one measure by another of the same text.
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 2.0, 14.0),
+    Rule("word_length", "word_chars", "n_listed_words", 2.0, 14.0),
     Rule("symbols", "n_symbols", "n_words", 0.0, 0.15),
     Rule("stop_words", "n_stop_words", "n_listed_words", 0.03, 1.0),
     Rule("repeated_lines", "n_dup_lines", "n_lines", 0.0, 0.4),

@@ -70,3 +70,13 @@ def test_rows_are_repeated_as_taken(docs):
     repeated = mixing.repeat(extra, F.col("words"))
     assert repeated.columns == extra.columns and {r["taken"] for r in repeated.collect()} == {"kept"}
     assert mixing.repeat(docs.limit(0), F.col("words")).count() == 0
+
+
+def test_documents_come_in_the_order_of_the_mix(docs):
+    """By their first slot, drawn documents of a source with many slots lie all along the mix."""
+    rows = mixing.taken(docs, F.col("words"), block_words=64).collect()
+    assert all((r["first_slot"] is None) == (r["taken"] == 0) for r in rows)
+    hot = max(r["source_size"] for r in rows)
+    first = sorted(r["first_slot"] for r in rows if r["taken"] and r["source_size"] == hot)
+    last = max(r["first_slot"] for r in rows if r["taken"])
+    assert first[0] < last / 10 and max(b - a for a, b in zip(first, first[1:])) < last / 10

@@ -48,6 +48,17 @@ def test_prose_is_kept_and_noise_is_not(docs):
     assert quality_rules.keep(docs.limit(0)).count() == 0
 
 
+def test_scripts_without_spaces_are_judged_fairly(spark):
+    # Sentences made up for the test: places and events combined, one sentence a line.
+    places = ["市中心的主要道路", "河边的旧桥附近", "火车站前的广场", "北部的高速公路", "大学旁边的隧道", "机场方向的车道", "东区的十字路口", "港口的入口"]
+    events = ["今天早上发生了交通事故", "因为下雨而行驶缓慢", "正在进行道路维修工程", "晚上将会暂时关闭", "已经恢复了正常通行", "车辆排队超过两公里", "公共汽车需要绕行"]
+    text = "\n".join(f"{p}{e}。" for p in places for e in events)
+    docs = spark.createDataFrame([(1, text), (2, text.replace("\n", "")), (3, "x" * 40 + " " + prose(4).replace(" ", "the"*9 + " "))],
+                                 "doc_id long, text string")
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge(docs).collect()}
+    assert kept == {1: True, 2: False, 3: False}  # the second counts as a single word, the third has overlong ones
+
+
 def test_clean_texts_of_other_languages_are_kept(spark):
     # Reports made up for the test; each runs on without repeating itself.
     texts = [
