@@ -14,7 +14,7 @@ themselves are discarded with the list that holds them, if the page has an artic
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import log
@@ -49,17 +49,22 @@ ASIDE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo",
                "navigation", "search"}
 
 #: Classes and ids of elements that hold articles of others, such as reader comments and teasers.
-OTHERS = {"comment-list", "comments", "comments-area", "disqus_thread", "related", "related-articles", "related-posts"}
+OTHERS = {"comment-list", "comment-section", "comments", "comments-area", "comments-section", "disqus_thread", "reader-comments",
+          "related", "related-articles", "related-posts", "user-comments"}
 
 #: Classes and ids that mark an element as not being content, unless it is or holds an article.
 ASIDE_NAMES = OTHERS | {
-    "ad", "ad-banner", "ad-container", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
-    "comment", "consent", "cookie", "cookie-banner", "cookie-consent", "cookie-notice", "cookies", "disqus", "footer", "gdpr",
+    "ad", "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
+    "comment", "consent", "cookie", "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "cookies", "disqus", "footer", "gdpr",
     "main-menu", "masthead", "menu", "modal", "nav", "nav-menu", "navbar", "navigation", "newsletter", "notice", "pagination",
-    "popup", "promo", "promotion", "share", "share-buttons", "sharing", "sidebar", "signup", "site-footer", "site-header",
+    "popup", "promo", "promotion", "share", "share-bar", "share-buttons", "share-links", "sharing", "sidebar", "signup", "site-footer", "site-header",
     "social", "social-links", "social-share", "sponsor", "sponsored", "subscribe", "toolbar"}
 
 WORD = "word"
+PIECE = "piece"
+
+#: Elements whose text is no words for a reader.
+CODE = {"script", "style", "template"}
 
 #: Without labelled pages, a word outweighs the tags around it. Tags never seen there weigh as much.
 DEFAULT_WEIGHTS = {WORD: 1.0}
@@ -67,12 +72,19 @@ UNKNOWN_TAG = -0.3
 
 
 class Page(HTMLParser):
-    """The events of a page: ``names`` (a tag or WORD), ``counts``, ``texts`` and the outermost article they are ``within``."""
+    """The events of a page: ``names`` (a tag or WORD), ``counts``, ``texts`` and the outermost article they are ``within``.
+
+    ``left_out`` has the number of words of each piece of text that is no content. The time taken grows with the page's length, however many
+    elements stay open.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.names, self.counts, self.texts, self.within = [], [], [], []
+        self.left_out: list[int] = []
         self.open: list[tuple[str, bool, int, int]] = []  # name, whether its text is no content, its article, its mark
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` the elements of a name stand
+        self.open_blocks: list[int] = []
         self.articles: list[str] = []
         self.marks: list[tuple[int, bool]] = []  # elements marked by class or id: the mark around, whether it holds OTHERS
         self.around: list[int] = []  # the mark around each article
@@ -82,21 +94,23 @@ class Page(HTMLParser):
         if self.marks:
             self._discard_marked()
 
-    def _marks(self, mark: int) -> Iterator[int]:
-        """A mark and all marks around it."""
-        while mark >= 0:
-            yield mark
-            mark = self.marks[mark][0]
-
     def _discard_marked(self) -> None:
         """Drop the words of marked elements, except of those that hold an article of the page itself."""
-        holding = {m for mark in self.around for m in self._marks(mark)}
-        own = any(tag == "article" and not any(self.marks[m][1] for m in self._marks(mark))
-                  for tag, mark in zip(self.articles, self.around))
-        dropped = []
+        # A mark comes after the marks around it.
+        holding, in_others, dropped = [False] * len(self.marks), [], []
+        for mark in self.around:
+            if mark >= 0:
+                holding[mark] = True
+        for m in range(len(self.marks) - 1, -1, -1):
+            if holding[m] and self.marks[m][0] >= 0:
+                holding[self.marks[m][0]] = True
+        for around, others in self.marks:
+            in_others.append(others or around >= 0 and in_others[around])
+        own = any(tag == "article" and not (mark >= 0 and in_others[mark]) for tag, mark in zip(self.articles, self.around))
         for m, (around, others) in enumerate(self.marks):
-            dropped.append(around >= 0 and dropped[around] or m not in holding or others and own)
+            dropped.append(around >= 0 and dropped[around] or not holding[m] or others and own)
         lost = [mark >= 0 and dropped[mark] for mark in self.under]
+        self.left_out += [n for n, name, gone in zip(self.counts, self.names, lost) if gone and name == WORD]
         kept = [i for i, name in enumerate(self.names) if not (lost[i] and name == WORD)]
         # Tags of dropped articles belong to no article.
         gone = {a for a, mark in enumerate(self.around) if mark >= 0 and dropped[mark]}
@@ -110,22 +124,30 @@ class Page(HTMLParser):
         self.within.append(self.open[-1][2] if self.open else -1)
         self.under.append(self.open[-1][3] if self.open else -1)
 
-    def _close(self, names: set[str], stop: set[str]) -> None:
-        """End the innermost open element of these names, unless one of ``stop`` lies between."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in names:
-                del self.open[i:]
-                return
-            if self.open[i][0] in stop:
-                return
+    def _innermost(self, *names: str) -> int:
+        """Where in ``open`` the innermost element of these names stands; -1 if none is open."""
+        return max((self.places[n][-1] for n in names if self.places[n]), default=-1)
+
+    def _close(self, place: int) -> None:
+        """End the open element at ``place`` and all within it."""
+        while len(self.open) > place:
+            name = self.open.pop()[0]
+            self.places[name].pop()
+            if name in BLOCKS:
+                self.open_blocks.pop()
+
+    def _close_head(self) -> None:
+        head = self._innermost("head")
+        if head > self._innermost("body"):
+            self._close(head)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
-            self._close({"head"}, {"body"})
-        if tag in BLOCKS and tag != "br":
-            self._close({"p"}, BLOCKS - {"p"})
-        if tag == "li":
-            self._close({"li"}, {"ul", "ol", "menu"})
+            self._close_head()
+        if tag in BLOCKS and tag != "br" and self.open_blocks and self.open[self.open_blocks[-1]][0] == "p":
+            self._close(self.open_blocks[-1])
+        if tag == "li" and (item := self._innermost("li")) > self._innermost("ul", "ol", "menu"):
+            self._close(item)
         _, aside, article, mark = self.open[-1] if self.open else ("", False, -1, -1)
         aside = aside or tag in ASIDE or tag == "header" and article < 0
         names = set()
@@ -142,6 +164,9 @@ class Page(HTMLParser):
             self.marks.append((mark, not OTHERS.isdisjoint(names)))
             mark = len(self.marks) - 1
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
+            if tag in BLOCKS:
+                self.open_blocks.append(len(self.open))
             self.open.append((tag, aside, article, mark))
         self._add(tag, 1, " " if tag in BLOCKS else "")
 
@@ -150,13 +175,16 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._add(tag, 1, " " if tag in BLOCKS else "")
-        self._close({tag}, set())
+        if self.places[tag]:
+            self._close(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
-            self._close({"head"}, set())
+            self._close_head()
         if not (self.open and self.open[-1][1]):
             self._add(WORD, len(data.split()), data)
+        elif self.open[-1][0] not in CODE:
+            self.left_out.append(len(data.split()))
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:
@@ -187,7 +215,10 @@ def main_text(html: str | None, weights: dict[str, float] = DEFAULT_WEIGHTS) ->
 def learn_weights(pages: DataFrame, most_examples: int = MOST_EXAMPLES) -> dict[str, float]:
     """Log odds of each tag, and of a word, to stand inside an article instead of outside.
 
-    Words never score below, and tags never above, a hundredth from zero. Without a page that has
+    Words of menus, adverts and the like count as outside. Words come in pieces of text that stand inside or outside
+    as a whole, so a word weighs as much less as such pieces have words outside, where an advert of unknown
+    class then doesn't outweigh the tags around it.
+    Words never score below, and tags never above, a hundredth from zero, but for the tags that name content. Without a page that has
     an article, ``DEFAULT_WEIGHTS`` hold.
     """
     share_package(pages.sparkSession)
@@ -198,6 +229,10 @@ def learn_weights(pages: DataFrame, most_examples: int = MOST_EXAMPLES) -> dict[
             for html in batch.column("html").to_pylist():
                 page = Page(html)
                 if page.articles:
+                    outside = page.left_out + [n for name, n, article in zip(page.names, page.counts, page.within)
+                                               if name == WORD and article < 0]
+                    seen[PIECE, False] += sum(n > 0 for n in outside)
+                    seen[WORD, False] += sum(page.left_out)
                     for name, n, article in zip(page.names, page.counts, page.within):
                         seen[name if name in BLOCKS | VOID | ASIDE | {WORD, "a", "b", "i", "em", "strong", "span"} else "other",
                              article >= 0] += n
@@ -210,12 +245,15 @@ def learn_weights(pages: DataFrame, most_examples: int = MOST_EXAMPLES) -> dict[
     rows = (chosen.select("html").mapInArrow(count, "name string, inside boolean, n long")
             .groupBy("name", "inside").agg(F.sum("n").alias("n")).collect())
     seen = {(r["name"], r["inside"]): r["n"] for r in rows}
+    pieces = seen.pop((PIECE, False), 0)
     total = {side: sum(n for (_, i), n in seen.items() if i == side) for side in (True, False)}
     if not total[True]:
         return DEFAULT_WEIGHTS
     odds = {name: log((seen.get((name, True), 0) + 1) / (total[True] + 1)) - log((seen.get((name, False), 0) + 1) / (total[False] + 1))
             for name, _ in seen}
-    return {name: max(w, 0.01) if name == WORD else min(w, -0.01) for name, w in odds.items()}
+    if pieces:
+        odds[WORD] /= seen[WORD, False] / pieces
+    return {name: max(w, 0.01) if name == WORD else w if name in CONTENT else min(w, -0.01) for name, w in odds.items()}
 
 
 def extract(pages: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Main text, web archives and license notices on small pages and texts made up here."""
 
 import hashlib
+import random
+import time
 from base64 import b32encode
 
 import pytest
@@ -29,7 +31,9 @@ def test_odd_pages(html, text):
     ("<div class='sidebar'><div id=menu><article class='social'>the post</article></div></div>", "the post"),
     ("<main id=notice>text<p class='Share wide'>tell all</p></main>", "text"),
     ("<article>the post</article><div id=comments><article>first!</article></div>", "the post"),
-    ("<div id=comments><article>the only one</article></div>", "the only one")])
+    ("<div id=comments><article>the only one</article></div>", "the only one"),
+    *(("<article>the post<div class='" + name + "'>no part of it</div></article>", "the post")
+      for name in ("comment-section", "reader-comments", "ad-slot", "share-links", "cookie-bar"))])
 def test_classes_never_discard_the_article(html, text):
     assert main_text.main_text(html) == text
 
@@ -54,6 +58,38 @@ def test_the_best_stretch_is_found():
     assert main_text.best_stretch([-1, -2]) == (0, 0)
 
 
+def test_the_scan_equals_trying_all_stretches():
+    rng = random.Random(5)
+    for _ in range(300):
+        scores = [rng.randint(-4, 4) for _ in range(rng.randint(0, 12))]
+        every = [sum(scores[i:j]) for i in range(len(scores) + 1) for j in range(i, len(scores) + 1)]
+        start, end = main_text.best_stretch(scores)
+        assert sum(scores[start:end]) == max(every)
+
+
+@pytest.mark.parametrize("unclosed", ["<i>", "<div>x", "<i><hr>", "</b><b>a", "<li><b>", "<div class=ad><article>x"])
+def test_unclosed_elements_take_linear_time(unclosed):
+    def seconds(n):
+        start = time.process_time()
+        main_text.main_text("<p><div>" + unclosed * n)
+        return time.process_time() - start
+
+    # Eight times the length takes 64 times as long where time grows with the square.
+    assert seconds(40_000) < 30 * max(seconds(5_000), 0.01)
+
+
+def test_learned_weights_do_without_names(spark):
+    """Neither the class of an advert nor the article element decides what the text is."""
+    page = lambda i: PAGE.replace("Buy now, buy more", "Buy now and buy more " * (1 + i % 3)).replace("Last.", "Last words of the page. " * (3 + i % 40))
+    pages = [page(i) for i in range(120)]
+    weights = main_text.learn_weights(spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string"))
+    for p in pages:
+        text = main_text.main_text(p, weights)
+        assert text.startswith("Road & rail One") and text.endswith("page.")
+        assert main_text.main_text(p.replace("class='ad'", "class='xy'"), weights) == text
+        assert main_text.main_text(p.replace("<article>", "").replace("</article>", ""), weights) == text
+
+
 def test_all_pages_are_extracted_with_learned_weights(spark):
     pages = spark.createDataFrame([(i, None, PAGE) for i in range(20)] + [(20, "u", None)], "page_id long, url string, html string")
     assert main_text.learn_weights(pages)["nav"] < main_text.learn_weights(pages)["p"] < 0
