@@ -54,7 +54,8 @@ OTHERS = {"comment-list", "comment-section", "comments", "comments-area", "comme
 
 #: Classes and ids that mark an element as not being content, unless it is or holds an article.
 ASIDE_NAMES = OTHERS | {
-    "ad", "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
+    "ad", "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "ads", "advert", "advertisement", "adverts",
+    "banner", "breadcrumb", "breadcrumbs",
     "comment", "consent", "cookie", "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "cookies", "disqus", "footer", "gdpr",
     "main-menu", "masthead", "menu", "modal", "nav", "nav-menu", "navbar", "navigation", "newsletter", "notice", "pagination",
     "popup", "promo", "promotion", "share", "share-bar", "share-buttons", "share-links", "sharing", "sidebar", "signup", "site-footer", "site-header",
@@ -74,8 +75,8 @@ UNKNOWN_TAG = -0.3
 class Page(HTMLParser):
     """The events of a page: ``names`` (a tag or WORD), ``counts``, ``texts`` and the outermost article they are ``within``.
 
-    ``left_out`` has the number of words of each piece of text that is no content. The time taken grows with the page's length, however many
-    elements stay open.
+    ``left_out`` has the number of words of each piece of text that is no content. The time taken grows with the page's
+    length, however many elements stay open.
     """
 
     def __init__(self, html: str):
@@ -112,16 +113,15 @@ class Page(HTMLParser):
         lost = [mark >= 0 and dropped[mark] for mark in self.under]
         self.left_out += [n for n, name, gone in zip(self.counts, self.names, lost) if gone and name == WORD]
         kept = [i for i, name in enumerate(self.names) if not (lost[i] and name == WORD)]
-        # Tags of dropped articles belong to no article.
-        gone = {a for a, mark in enumerate(self.around) if mark >= 0 and dropped[mark]}
-        self.within = [-1 if self.within[i] in gone else self.within[i] for i in kept]
+        self.within = [-1 if lost[i] else self.within[i] for i in kept]
         self.names, self.counts, self.texts = ([x[i] for i in kept] for x in (self.names, self.counts, self.texts))
 
     def _add(self, name: str, count: int, text: str) -> None:
         self.names.append(name)
         self.counts.append(count)
         self.texts.append(text)
-        self.within.append(self.open[-1][2] if self.open else -1)
+        # The tags of what is no content belong to no article.
+        self.within.append(self.open[-1][2] if self.open and not self.open[-1][1] else -1)
         self.under.append(self.open[-1][3] if self.open else -1)
 
     def _innermost(self, *names: str) -> int:
