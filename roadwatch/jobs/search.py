@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.operators import search
+from roadwatch.operators import search, spelling
 from roadwatch.session import use_utc
 from roadwatch.sources.store import scan_event_store
 from roadwatch.tables import read_table
@@ -69,6 +69,11 @@ def relax_missed_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.relaxed_counts(_docs(spark, tables_dir), _requests(spark, tables_dir))
 
 
+def suggest_search_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which word was probably meant for each searched word that no document has?"""
+    return spelling.suggest_words(_docs(spark, tables_dir), _requests(spark, tables_dir))
+
+
 def invalid_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged search requests that name parameters the search does not accept."""
     return search.invalid_requests(_requests(spark, tables_dir))
@@ -164,3 +169,18 @@ relaxed AS ({" UNION ALL ".join(
     f"FROM missed WHERE {_given(p)}" for p in _FIELD_SQL)})
 SELECT r.request_id, r.dropped, count(d.doc_id) AS hits
 FROM relaxed r LEFT JOIN alert_docs d ON {_all_match_sql()} GROUP BY ALL"""
+
+SUGGEST_SEARCH_WORDS_SQL = f"""
+WITH k AS ({" UNION ALL ".join(
+    f"SELECT '{p}' AS parameter, w, count(*) AS n FROM (SELECT unnest(list_distinct({_TOK.format(f)})) AS w FROM alert_docs) GROUP BY w"
+    for p, f in _FIELD_SQL.items())}),
+r AS ({" UNION ALL ".join(
+    f"SELECT '{p}' AS parameter, word, count(*) AS requests FROM (SELECT unnest(list_distinct({_TOK.format(p)})) AS word "
+    f"FROM ({_VALID_REQUESTS})) GROUP BY word" for p in _FIELD_SQL)}),
+u AS (SELECT * FROM r ANTI JOIN k ON r.parameter = k.parameter AND r.word = k.w),
+d AS (SELECT u.parameter, u.word, k.w, k.n, levenshtein(strip_accents(u.word), strip_accents(k.w)) AS distance
+  FROM u JOIN k USING (parameter) WHERE NOT regexp_matches(u.word, '[0-9]')),
+s AS (SELECT *, row_number() OVER (PARTITION BY parameter, word ORDER BY distance, n DESC, w) AS place FROM d
+  WHERE distance <= CASE WHEN length(word) <= 2 THEN 0 WHEN length(word) <= 5 THEN 1 ELSE 2 END)
+SELECT u.parameter, u.word, u.requests, s.w AS suggestion
+FROM u LEFT JOIN s ON s.parameter = u.parameter AND s.word = u.word AND s.place = 1"""

@@ -57,6 +57,11 @@ def unusual_commune_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.unusual_commune_days(store_clean_events(spark, tables_dir))
 
 
+def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How did each alert's subtype and description change while it was on the map?"""
+    return patterns.alert_history(alert_docs(spark, tables_dir))
+
+
 def alert_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per alert id: copies, loads, first and last ingest time, first timestamp, variants."""
     return storestats.alert_sightings(alert_docs(spark, tables_dir))
@@ -162,3 +167,13 @@ t AS (SELECT commune, day, type, row_number() OVER (PARTITION BY commune, day OR
   FROM c GROUP BY 1, 2, 3)
 SELECT commune, day, count, total / days AS daily_mean, type AS top_type
 FROM d JOIN m USING (commune) JOIN t USING (commune, day) WHERE r = 1 AND count >= 5 AND count * days >= 3 * total"""
+
+ALERT_HISTORY_SQL = """
+WITH d AS (SELECT data."idEvent" AS id, coalesce(data."alertSubtype", '') AS s, coalesce(data.description, '') AS t, ingest_ts, doc_id
+  FROM alert_docs WHERE data."idEvent" IS NOT NULL),
+c AS (SELECT *, lag(s) OVER w IS DISTINCT FROM s OR lag(t) OVER w IS DISTINCT FROM t AS changed
+  FROM d WINDOW w AS (PARTITION BY id ORDER BY ingest_ts, doc_id)),
+v AS (SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY id ORDER BY ingest_ts, doc_id ROWS UNBOUNDED PRECEDING) AS version FROM c),
+g AS (SELECT id, version, s, t, min(ingest_ts) AS valid_from, count(*) AS n FROM v GROUP BY ALL)
+SELECT id AS "idEvent", CAST(version AS INTEGER) AS version, s AS alert_subtype, t AS description, valid_from,
+  lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to, n AS sightings FROM g"""

@@ -1,5 +1,5 @@
-"""Patterns in time and place: how long alerts persist on a street, days with unusually many
-alerts, and what each polled map point contributes."""
+"""Patterns in time and place: how long alerts persist on a street and how they change, days with
+unusually many alerts, and what each polled map point contributes."""
 
 from __future__ import annotations
 
@@ -72,3 +72,41 @@ def feed_point_yield(bodies: DataFrame) -> DataFrame:
     delivered = sources.select(F.size("points").alias("n"), F.posexplode("points").alias("pos", "point")).groupBy("point.point_id").agg(
         F.count(F.lit(1)).alias("alerts"), F.count_if(F.col("n") == 1).alias("only_here"), F.count_if(F.col("pos") == 0).alias("first_here"))
     return points.join(delivered, "point_id", "left").na.fill(0, ["alerts", "only_here", "first_here"])
+
+
+def alert_history(docs: DataFrame, span_minutes: int = 60) -> DataFrame:
+    """How each alert changed while it was on the map: one row per version of its subtype and description.
+
+    A version starts at the alert's first document and wherever one of the two differs from the document
+    before it, in order of ingest time and doc id; null counts as ``''``. ``valid_to`` is null for the
+    latest version. Documents without an alert id are left out.
+
+    An alert can own a large share of the store, so its documents are first reduced to stretches without a
+    change within spans of ``span_minutes``. Only one row per alert and span is looked at in sequence, to
+    find how many versions began before the span and whether its first stretch goes on with an earlier one.
+    """
+    span, value = ["idEvent", "span"], ["alert_subtype", "description"]
+    seen = docs.where("data.idEvent is not null").select(
+        F.col("data.idEvent").alias("idEvent"), F.floor(F.unix_micros("ingest_ts") / (span_minutes * 60_000_000)).alias("span"),
+        "ingest_ts", "doc_id", F.coalesce("data.alertSubtype", F.lit("")).alias("alert_subtype"),
+        F.coalesce("data.description", F.lit("")).alias("description"))
+    in_span = Window.partitionBy(*span).orderBy("ingest_ts", "doc_id")
+    changed = F.coalesce(F.struct(*value) != F.lag(F.struct(*value)).over(in_span), F.lit(True))
+    stretches = (seen.withColumn("changed", changed.cast("int")).withColumn("stretch", F.sum("changed").over(in_span))
+                 .groupBy(*span, "stretch", *value).agg(F.min("ingest_ts").alias("since"), F.count(F.lit(1)).alias("n")))
+    in_order = Window.partitionBy("idEvent").orderBy("span")
+    spans = (stretches.groupBy(*span).agg(F.max("stretch").alias("started"), F.min_by(F.struct(*value), "stretch").alias("first"),
+                                          F.max_by(F.struct(*value), "stretch").alias("last"))
+             .withColumn("goes_on", F.coalesce(F.col("first") == F.lag("last").over(in_order), F.lit(False)).cast("int"))
+             .withColumn("before", F.sum(F.col("started") - F.col("goes_on")).over(in_order) - F.col("started"))
+             .select(*span, "goes_on", "before"))
+    version = F.col("before") + F.col("stretch")
+    starts = (F.col("stretch") > 1) | (F.col("goes_on") == 0)
+    # Where a version starts, the one before it ends.
+    part = F.struct(version.alias("version"), *value, F.col("since").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), "n")
+    end = F.struct((version - 1).alias("version"), *[F.lit(None).cast("string").alias(c) for c in value],
+                   F.lit(None).cast("timestamp").alias("valid_from"), F.col("since").alias("valid_to"), F.lit(0).cast("long").alias("n"))
+    parts = stretches.join(spans, span).select("idEvent", F.inline(F.array_compact(F.array(part, F.when(starts, end)))))
+    return parts.where("version > 0").groupBy("idEvent", F.col("version").cast("int").alias("version")).agg(
+        *[F.max(c).alias(c) for c in value], F.min("valid_from").alias("valid_from"),
+        F.max("valid_to").alias("valid_to"), F.sum("n").alias("sightings"))

@@ -150,7 +150,7 @@ def field_values(combos: DataFrame) -> DataFrame:
             .withColumn("toks", tokens(F.col("value"))))
 
 
-def _value_words(values: DataFrame) -> DataFrame:
+def field_words(values: DataFrame) -> DataFrame:
     """(field, token, value, docs, combos) per distinct token of each field value."""
     return values.select("field", F.explode(F.array_distinct("toks")).alias("token"), "value", "docs", "combos")
 
@@ -169,7 +169,7 @@ def known_words(asked: DataFrame, values: DataFrame) -> DataFrame:
     words = (asked.dropDuplicates(["asked"]).select("asked", "mask", F.posexplode("words").alias("field", "toks"))
              .select("asked", "mask", "field", F.explode("toks").alias("token")))
     # Document frequency of each token: documents whose field value contains it.
-    known = (_value_words(values).groupBy("field", "token").agg(F.sum("docs").alias("n"), F.sum("combos").alias("combos"))
+    known = (field_words(values).groupBy("field", "token").agg(F.sum("docs").alias("n"), F.sum("combos").alias("combos"))
              .join(F.broadcast(field_statistics(values)), "field"))  # one row per searchable field
     idf = F.log(1 + (F.col("n_docs") - F.col("n") + 0.5) / (F.col("n") + 0.5))
     return (words.join(known, ["field", "token"])
@@ -224,7 +224,7 @@ def matched_projections(combos: DataFrame, values: DataFrame, known: DataFrame,
     known = known.filter(F.size("fields") == F.bit_count("mask")).withColumn("looked_up", F.slice("fields", 1, missing + 1))
     looked_up = (known.select("asked", "mask", F.explode("looked_up").alias("f"))
                  .select("asked", "mask", "f.field", F.explode("f.terms.token").alias("token"))
-                 .join(_value_words(values), ["field", "token"])
+                 .join(field_words(values), ["field", "token"])
                  .select("asked", "mask", "field", "value").distinct()
                  .join(known.drop("mask"), "asked"))
     keys = (projections(combos, known, carry, missing).groupBy("mask", "pkey", *FIELDS)

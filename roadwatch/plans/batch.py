@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators import counts, dedup, flatten, hours, validate
 from roadwatch.schemas import FLAT_COLUMNS
 from roadwatch.session import join, shared_dir
-from roadwatch.sources import exports
+from roadwatch.sources import exports, store
 
 HOUR_SAMPLE_TABLE = "hour_debug_sample"
 SAMPLE_ROWS = 5
@@ -88,3 +88,14 @@ def store_to_results(docs: DataFrame, root: str, order: tuple[str, ...] = ("inge
     clean = dedup.first_per_key(validate.valid_flat_events(flat), ["id"], list(order))
     clean = write_clean_events(clean, join(root, "clean_events"))
     return write_result_tables(clean, join(root, "results"))
+
+
+def withdraw_loads(spark: SparkSession, root: str, chosen: Column) -> DataFrame:
+    """Take the loads whose ``load_id`` fulfils ``chosen`` out of the store at ``root/store`` and bring
+    export, clean events and result tables under ``root`` up to date; returns the counted tables.
+
+    An alert whose first valid copy is gone counts by its earliest remaining one. All is derived from the
+    store again, so a run that was interrupted anywhere is made good by repeating it.
+    """
+    store.withdraw_loads(spark, join(root, "store"), chosen)
+    return store_to_results(store.read_store(spark, join(root, "store")), root)

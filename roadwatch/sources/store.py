@@ -10,14 +10,15 @@ Many small loads make many small files. ``compact_store`` writes all documents a
 version of its own, ``<store>/_versions/<number>/documents/event_date=<date>``, with few
 files per date. An empty file ``complete`` beside them, written last, switches readers and
 writers to that version at once; from then on, loads go to ``loads/`` in the version's
-folder, and a load written there again hides its documents from the compacted ones. Earlier
+folder, and a load written there again hides its documents from the compacted ones; an empty
+folder there withdraws a load. Earlier
 files are never touched, and may be deleted once nobody reads them any more. No load may be
 written while a compaction runs, since the new version would miss it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.schemas import DOC_DATA, ORIGIN, STORE_DOC
@@ -116,6 +117,30 @@ def compact_store(spark: SparkSession, store: str, rows_per_file: int = 1_000_00
     return True
 
 
+def withdraw_loads(spark: SparkSession, store: str, chosen: Column) -> int:
+    """Take the loads whose ``load_id`` fulfils ``chosen`` out of the store, and return their number.
+
+    Compacted documents aren't written again: an empty folder hides each load. A store that was never
+    compacted is compacted without the loads. A run that was interrupted can be repeated.
+    """
+    docs = read_store(spark, store)
+    # Names of loads, not their documents.
+    loads = [r["load_id"] for r in docs.where(chosen).select("load_id").distinct().collect()]
+    version = latest_version(spark, store)
+    if version is None:
+        if loads:
+            write_version(docs.where(~chosen), store)
+        return len(loads)
+    own = set(_names(spark, join(version, "loads")))
+    for load_id in loads:
+        if f"load_id={load_id}" in own:
+            append_load(docs.drop("load_id", "event_date").limit(0), store, load_id)
+        else:
+            files, folder = _folder(spark, join(version, "loads", f"load_id={load_id}"))
+            files.mkdirs(folder)
+    return len(loads)
+
+
 def with_event_date(docs: DataFrame) -> DataFrame:
     """``event_date``: UTC date of the alert's time, else of the ingest time."""
     return docs.withColumn("event_date", F.to_date(F.coalesce(F.col("data.timestamp"), F.col("ingest_ts"))))

@@ -38,3 +38,18 @@ def test_points_own_the_alerts_that_no_other_delivers(spark):
             (5, "f", 1, T0 - dt.timedelta(hours=1), body("a"))]
     found = sorted(map(tuple, patterns.feed_point_yield(spark.createDataFrame(rows, FEED_BODY)).collect()))
     assert found == [(0, 2, 0, 2, 0, 1), (1, 2, 0, 3, 1, 2), (2, 1, 1, 0, 0, 0)]
+
+
+def test_a_version_lasts_until_subtype_or_description_changes(spark):
+    rows = [(1, 0, "a", "", None), (2, 1, "a", None, ""), (3, 130, "a", None, None), (4, 131, "a", "HEAVY", ""), (5, 131, "a", "", ""),
+            (6, 200, "a", "", " "), (7, 201, "a", "", " "), (8, 0, None, "", ""), (9, 5, "", "x", "y")]
+    docs = spark.createDataFrame([(i, T0 + dt.timedelta(minutes=m), *rest) for i, m, *rest in rows],
+                                 "doc_id long, ingest_ts timestamp, idEvent string, alertSubtype string, description string")
+    docs = docs.select("doc_id", "ingest_ts", F.struct("idEvent", "alertSubtype", "description").alias("data"))
+    minutes = lambda t: t and (t - T0).seconds // 60
+    expected = [("", 1, "x", "y", 5, None, 1), ("a", 1, "", "", 0, 131, 3), ("a", 2, "HEAVY", "", 131, 131, 1), ("a", 3, "", "", 131, 200, 1),
+                ("a", 4, "", " ", 200, None, 2)]
+    for span in (1, 60, 100_000):
+        found = sorted((r[0], r[1], r[2], r[3], minutes(r[4]), minutes(r[5]), r[6]) for r in patterns.alert_history(docs, span).collect())
+        assert found == expected
+    assert patterns.alert_history(docs.limit(0)).count() == 0

@@ -81,3 +81,22 @@ def test_large_dates_are_spread_over_files(spark, scratch_dir):
     assert len(documents(spark, path)) == 100
     placed = spark.read.parquet(os.path.join(store.latest_version(spark, path), "documents"))
     assert placed.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_withdrawn_loads_leave_the_store(spark, scratch_dir):
+    chosen = F.col("load_id").startswith("seed-")
+    for compacted in (False, True):
+        path = os.path.join(scratch_dir, str(compacted))
+        load(spark, path, "seed-1", [1, 2])
+        load(spark, path, "poll-seed-1", [3])
+        if compacted:
+            store.compact_store(spark, path)
+            load(spark, path, "seed-2", [4])
+        left = [("poll-seed-1", 3, None)]
+        assert store.withdraw_loads(spark, path, chosen) == 1 + compacted
+        assert store.withdraw_loads(spark, path, chosen) == 0
+        assert [(l, i, c) for l, i, _, c, _ in documents(spark, path)] == left
+        # The next compaction leaves them out for good, and a load may return.
+        store.compact_store(spark, path)
+        load(spark, path, "seed-1", [9])
+        assert [(l, i, c) for l, i, _, c, _ in documents(spark, path)] == [*left, ("seed-1", 9, None)]
