@@ -1,28 +1,26 @@
 """Result tables that stay current while feed bodies stream in.
 
 An alert counts once, by its earliest valid copy, and copies arrive in any order. So the stream
-keeps the earliest copy of every alert id in its state, with the groups it counts in. A new alert
-adds one to each of its groups; an earlier copy of a known one also takes one back from the
-groups of the copy before it. Each micro-batch logs these changes in a folder that a replay
-overwrites, and the tables are their sums.
+keeps the earliest copy of every alert id in its state, with the groups it counts in. Each
+micro-batch logs the copies that became the earliest ones. A new alert adds one to each of its
+groups; an earlier copy of a known one also takes one back from the groups of the copy before it,
+which the log still has. These changes are logged too, in a folder that a replay overwrites, and
+the tables are their sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadwatch.operators import counts, flatten, hours, normalize, validate
+from roadwatch.operators import counts, dedup, flatten, hours, normalize, validate
 from roadwatch.plans import batch as analysis
-from roadwatch.session import join, path_exists, share_package, shared_dir
+from roadwatch.session import join, path_exists, shared_dir
 from roadwatch.sources import feed
 
-_COPY = "at long, body_id long, alert_pos int, groups string"
+_RANK = ["at", "body_id", "alert_pos"]
+_FIRST = "id string, at long, body_id long, alert_pos int, groups string, known boolean, batch long"
 _GROUPS = "array<struct<t: string, k: string>>"
 
 
@@ -38,18 +36,29 @@ def alert_copies(bodies: DataFrame) -> DataFrame:
     return valid.select("id", F.unix_micros("ingest_ts").alias("at"), "body_id", "alert_pos", groups.alias("groups"))
 
 
-def changes_of_alert(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new copies of one alert change: groups that gain it, and groups that lose it."""
-    known = state.get if state.exists else None
-    first = known
-    for rows in copies:
-        at, body_id, alert_pos, groups = min(zip(rows["at"], rows["body_id"], rows["alert_pos"], rows["groups"]))
-        copy = (int(at), int(body_id), int(alert_pos), groups)
-        first = copy if first is None else min(first, copy)
-    if first != known:
-        state.update(first)
-        moves = [(first[3], 1)] + ([(known[3], -1)] if known else [])
-        yield pd.DataFrame(moves, columns=["groups", "change"])
+def new_firsts(copies: DataFrame) -> DataFrame:
+    """The copies of a stream that became the earliest ones of their alerts in this micro-batch, and
+    whether the alert was ``known`` before.
+
+    The state keeps when each alert and its earliest copy came; all rows of a micro-batch, and of its
+    replay, have the same current time."""
+    first = F.min(F.struct(*_RANK, "groups", "came")).alias("first")
+    kept = copies.withColumn("came", F.current_timestamp()).groupBy("id").agg(first, F.min("came").alias("known_since"))
+    return kept.where(F.col("first.came") == F.current_timestamp()).select(
+        "id", *[F.col("first." + c).alias(c) for c in [*_RANK, "groups"]],
+        (F.col("known_since") < F.current_timestamp()).alias("known"))
+
+
+def group_changes(firsts: DataFrame, batch_id: int) -> DataFrame:
+    """What the new earliest copies of a micro-batch change in the log ``firsts``: ``groups`` that gain an
+    alert, and groups that lose it."""
+    new = firsts.where(F.col("batch") == batch_id)
+    gained = new.select("groups", F.lit(1).alias("change"))
+    moved = new.where("known").select("id")
+    if moved.isEmpty():  # nearly always: then the log needn't be searched
+        return gained
+    before = dedup.first_per_key(firsts.where(F.col("batch") < batch_id).join(moved, "id", "left_semi"), ["id"], [*_RANK, "groups"])
+    return gained.unionAll(before.select("groups", F.lit(-1).alias("change")))
 
 
 def stream_result_tables(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -60,12 +69,14 @@ def stream_result_tables(spark: SparkSession, landing: str, output: str, checkpo
 
     The result depends neither on batch sizes nor on the order of arrival, and a restart from the
     checkpoint neither loses nor repeats an alert. A new checkpoint starts counting afresh."""
-    share_package(spark)
     shared_dir(spark)
 
-    def write_batch(moves: DataFrame, batch_id: int) -> None:
-        session = moves.sparkSession
-        log = join(output, "changes", f"query={session.sparkContext.getLocalProperty('sql.streaming.queryId')}")
+    def write_batch(firsts: DataFrame, batch_id: int) -> None:
+        session = firsts.sparkSession
+        query = f"query={session.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        copies, log = join(output, "firsts", query), join(output, "changes", query)
+        firsts.write.mode("overwrite").parquet(join(copies, f"batch={batch_id:012d}"))
+        moves = group_changes(session.read.schema(_FIRST).parquet(copies), batch_id)
         (moves.select(F.explode(F.from_json("groups", _GROUPS)).alias("g"), "change")
          .groupBy(F.col("g.t").alias("result_table"), F.col("g.k").alias("group_key")).agg(F.sum("change").alias("count"))
          .where("count != 0").write.mode("overwrite").parquet(join(log, f"batch={batch_id:012d}")))
@@ -75,10 +86,8 @@ def stream_result_tables(spark: SparkSession, landing: str, output: str, checkpo
                    .where("count > 0 OR result_table = 'valid_hour_count'"))
         analysis.write_count_tables(current.checkpoint(), join(output, "results"))
 
-    copies = alert_copies(feed.stream_landed_bodies(spark, landing, max_files_per_trigger))
-    moves = copies.groupBy("id").applyInPandasWithState(changes_of_alert, "groups string, change long", _COPY, "update",
-                                                        GroupStateTimeout.NoTimeout)
-    w = (moves.writeStream.queryName("result_tables").outputMode("update").foreachBatch(write_batch)
+    copies = alert_copies(feed.stream_landed_bodies(spark, landing, max_files_per_trigger, spread=True))
+    w = (new_firsts(copies).writeStream.queryName("result_tables").outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval or "30 seconds")).start()
 

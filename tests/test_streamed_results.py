@@ -45,3 +45,18 @@ def test_streamed_tables_equal_the_batch_analysis(spark, scratch_dir):
     # A new checkpoint over the same folders counts afresh.
     results.stream_result_tables(spark, landing, output, checkpoint + "-2", available_now=True).awaitTermination()
     assert rows_of(results.read_result_tables(spark, output)) == expected
+
+
+def test_an_alert_leaves_the_groups_of_its_latest_first_copy(spark):
+    log = spark.createDataFrame([("a", 9, 1, 0, "old", False, 0), ("b", 9, 1, 1, "other", False, 0), ("a", 5, 2, 0, "middle", True, 1),
+                                 ("a", 3, 3, 0, "new", True, 2), ("c", 3, 3, 1, "fresh", False, 2)], results._FIRST)
+    changes = lambda n: sorted(map(tuple, results.group_changes(log, n).collect()))
+    assert changes(0) == [("old", 1), ("other", 1)]
+    assert changes(1) == [("middle", 1), ("old", -1)]
+    assert changes(2) == [("fresh", 1), ("middle", -1), ("new", 1)]
+
+
+def test_conditions_on_alerts_do_not_parse_them_again(spark):
+    plan = results.alert_copies(bodies(spark, 1))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.strip(" :+-").startswith("Filter")]
+    assert filters and not any("from_json" in line for line in filters)
