@@ -23,7 +23,7 @@ from roadwatch.streaming.sinks import read_upsert_log, upsert_log_writer
 
 def stream_documents(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming documents (with ``body_id``, ``alert_pos``, ``landed_ts``) of landed bodies."""
-    bodies = feed.stream_landed_bodies(spark, landing, max_files_per_trigger)
+    bodies = feed.stream_landed_bodies(spark, landing, max_files_per_trigger, spread=True)
     alerts = feed.parse_feed_alerts(bodies, keep=("body_id", "landed_ts"))
     docs = normalize.normalize_alerts(alerts, F.col("landed_ts"), keep=("body_id", "alert_pos", "landed_ts"))
     return normalize.document_fields(docs, keep=("body_id", "alert_pos", "landed_ts"))
@@ -77,7 +77,7 @@ def start_running(spark: SparkSession, kind: str, landing: str, output: str, che
     if source == "documents":
         rows = stream_documents(spark, landing, max_files_per_trigger)
     else:
-        rows = feed.stream_landed_bodies(spark, landing, max_files_per_trigger)
+        rows = feed.stream_landed_bodies(spark, landing, max_files_per_trigger, spread=True)
     w = (agg(rows).writeStream
          .queryName(kind).outputMode("update")
          .foreachBatch(upsert_log_writer(output)).option("checkpointLocation", checkpoint))

@@ -167,6 +167,18 @@ def test_running_counts_survive_restarts(spark, scratch_dir):
     assert running.read_running(spark, "rejected_bodies", os.path.join(out, "rejected_bodies")).count() == 0
 
 
+def test_bodies_of_one_landed_file_are_parsed_by_many_tasks(spark, scratch_dir):
+    landing, found = os.path.join(scratch_dir, "landing"), []
+    land(spark, landing, [(i, "f", 0, T0, body([f"a{i}"])) for i in range(40)])
+
+    def tasks(batch, _):
+        found.append(batch.select(F.spark_partition_id().alias("task")).distinct().count())
+
+    (running.stream_documents(spark, landing).writeStream.foreachBatch(tasks).trigger(availableNow=True)
+     .option("checkpointLocation", os.path.join(scratch_dir, "ck")).start().awaitTermination())
+    assert len(found) == 1 and found[0] >= spark.sparkContext.defaultParallelism
+
+
 def test_running_rejected_bodies(spark, scratch_dir):
     landing, out, ck = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ck"))
     land(spark, landing, [(1, "f1", 3, T0, "<html>rate limited</html>"), (2, "f2", 3, T0, "{}"),
