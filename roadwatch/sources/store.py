@@ -86,21 +86,24 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
         return compacted
     # Only the loads since the last compaction are listed here.
     rewritten = spark.createDataFrame([(n,) for n in later], "load_id string")
-    return compacted.join(rewritten, "load_id", "left_anti").select(STORE_DOC.names).unionAll(documents(join(version, "loads")))
+    return compacted.join(F.broadcast(rewritten), "load_id", "left_anti").select(STORE_DOC.names).unionAll(documents(join(version, "loads")))
 
 
-def write_version(docs: DataFrame, store: str, rows_per_file: int = 1_000_000) -> str:
+def write_version(docs: DataFrame, store: str, rows_per_file: int = 1_000_000, gather: bool = True) -> str:
     """Make ``docs``, with the columns of ``STORE_DOC``, all that the store holds, in few files
     per event date. Returns the new version's folder. Also starts a store from documents that
-    already belong to loads.
+    already belong to loads; without ``gather``, they aren't moved between tasks, and each task
+    writes files of its own.
 
     An interrupted run leaves the store as it was; the next one starts afresh."""
     spark = docs.sparkSession
-    # One row per date. A date with many documents is spread over several tasks and files.
-    dates = docs.groupBy("event_date").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("__files"))
-    placed = docs.join(F.broadcast(dates), "event_date").withColumn("__file", F.pmod(F.xxhash64("doc_id"), "__files"))
+    if gather:
+        # One row per date. A date with many documents is spread over several tasks and files.
+        dates = docs.groupBy("event_date").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("__files"))
+        placed = docs.join(F.broadcast(dates), "event_date").withColumn("__file", F.pmod(F.xxhash64("doc_id"), "__files"))
+        docs = placed.repartition("event_date", "__file")
     version = join(store, VERSIONS, f"{max(_versions(spark, store), default=0) + 1:06d}")
-    (placed.repartition("event_date", "__file").sortWithinPartitions("event_date", "load_id").select(STORE_DOC.names)
+    (docs.sortWithinPartitions("event_date", "load_id").select(STORE_DOC.names)
      .write.option("maxRecordsPerFile", rows_per_file).partitionBy("event_date").parquet(join(version, "documents")))
     files, marker = _folder(spark, join(version, COMPLETE))
     files.create(marker).close()

@@ -100,3 +100,14 @@ def test_withdrawn_loads_leave_the_store(spark, scratch_dir):
         store.compact_store(spark, path)
         load(spark, path, "seed-1", [9])
         assert [(l, i, c) for l, i, _, c, _ in documents(spark, path)] == [*left, ("seed-1", 9, None)]
+
+
+def test_hiding_loads_moves_no_documents(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "store")
+    for load_id, ids in {"a": [1, 2], "b": [3, 4]}.items():
+        load(spark, path, load_id, ids)
+    store.compact_store(spark, path)
+    store.withdraw_loads(spark, path, F.col("load_id") == "a")
+    plan = store.read_store(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert [i for _, i, *_ in documents(spark, path)] == [3, 4]
