@@ -79,22 +79,20 @@ def merge_waves(docs: DataFrame, clean_root: str, wave_unit: str = "month") -> t
     return clean, paths
 
 
-def merge_loads(docs: DataFrame, table: str) -> None:
-    """Upsert every load of ``docs`` into the clean table at ``table``, one after another in
-    order of the loads' earliest ingest time, and log each load's inserted or replaced rows.
+def changed_copies(valid: DataFrame, order: DataFrame, merged: DataFrame | None = None) -> DataFrame:
+    """``id, load_id, load_ts, doc_id`` of the ``valid`` rows that change the clean table when their loads
+    are merged in ``order``; ``merged`` are the changes logged so far.
 
     A load changes the row of an id if its own copy was stored before those of all earlier
     loads. One id can have a row in every load, so the earliest copy so far is found day by
     day first and then among the loads of a day.
     """
-    spark = docs.sparkSession
-    order = load_order(docs).withColumnRenamed("first_ingest_ts", "load_ts")
-    rows = dedup.first_per_key(valid_store_rows(docs, keep=("load_id",)), ["id", "load_id"], ["ingest_ts", "doc_id"])
-    rows = rows.join(order, "load_id").withColumn("__new", F.lit(1))
-    if path_exists(spark, table):
-        merged = spark.read.parquet(table).join(rows.select("id").distinct(), "id", "left_semi")
-        rows = rows.unionByName(merged.withColumn("__new", F.lit(0)))
-    rows = rows.withColumn("__day", F.to_date("load_ts")).withColumn("__copy", F.struct("ingest_ts", "doc_id"))
+    copy = F.struct("ingest_ts", "doc_id")
+    rows = valid.groupBy("id", "load_id").agg(F.min(copy).alias("__copy")).join(order, "load_id").withColumn("__new", F.lit(1))
+    if merged is not None:
+        known = merged.select("id", "load_id", "load_ts", copy.alias("__copy")).join(rows.select("id").distinct(), "id", "left_semi")
+        rows = rows.unionByName(known.withColumn("__new", F.lit(0)))
+    rows = rows.withColumn("__day", F.to_date("load_ts"))
 
     earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     days = rows.groupBy("id", "__day").agg(F.min("__copy").alias("__least")).select(
@@ -103,7 +101,22 @@ def merge_loads(docs: DataFrame, table: str) -> None:
     found = rows.withColumn("__before", F.min("__copy").over(own_day)).join(days, ["id", "__day"])
     least = F.least("__before", "__before_day")
     changes = found.where((F.col("__new") == 1) & (least.isNull() | (F.col("__copy") < least)))
-    changes.select("load_ts", "load_id", *CLEAN_COLUMNS).write.mode("append").parquet(table)
+    return changes.select("id", "load_id", "load_ts", "__copy.doc_id")
+
+
+def merge_loads(docs: DataFrame, table: str) -> None:
+    """Upsert every load of ``docs`` into the clean table at ``table``, one after another in
+    order of the loads' earliest ingest time, and log each load's inserted or replaced rows.
+
+    Only keys and times are compared; whole rows are fetched for the copies that change the table.
+    """
+    spark = docs.sparkSession
+    valid = valid_store_rows(docs, keep=("load_id",))
+    merged = spark.read.parquet(table) if path_exists(spark, table) else None
+    changes = changed_copies(valid, load_order(docs).withColumnRenamed("first_ingest_ts", "load_ts"), merged)
+    key = ["id", "load_id", "doc_id"]
+    rows = dedup.first_per_key(valid.join(changes, key), key, ["ingest_ts"])  # a document may come twice
+    rows.select("load_ts", "load_id", *CLEAN_COLUMNS).write.mode("append").parquet(table)
 
 
 def read_clean(spark: SparkSession, table: str, load_id: str | None = None, load_ts=None) -> DataFrame:

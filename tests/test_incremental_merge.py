@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,14 @@ def test_merging_again_adds_nothing(spark, scratch_dir):
     incremental.merge_loads(docs, table)
     incremental.merge_loads(docs.limit(0), table)
     assert sorted(map(tuple, spark.read.parquet(table).collect())) == before
+
+
+def test_only_keys_and_times_are_compared(spark):
+    docs = documents(spark, [(1, "x", 5, "a"), (2, "x", 3, "a"), (3, "y", 9, "a"), (4, "y", 9, "b")])
+    order = incremental.load_order(docs).withColumnRenamed("first_ingest_ts", "load_ts")
+    changes = incremental.changed_copies(incremental.valid_store_rows(docs, keep=("load_id",)), order)
+    assert sorted((r["id"], r["load_id"], r["doc_id"]) for r in changes.collect()) == [("a", "x", 2), ("b", "y", 4)]
+    execution = changes._jdf.queryExecution()
+    plan = execution.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert moved and not any(c in columns for columns in moved for c in ("commune", "street", "description", "latitude"))
