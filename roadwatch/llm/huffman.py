@@ -53,6 +53,8 @@ class Code:
         #: What the next ``max_bits`` bits of a stream begin with.
         self.symbols = np.zeros(1 << max_bits, np.uint32)
         self.symbols[:spans.sum()] = np.repeat(order, spans)
+        self.sizes = np.zeros(1 << max_bits, np.int64)
+        self.sizes[:spans.sum()] = np.repeat(self.bits[order], spans)
 
     def encode(self, ids: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
         """The bit streams of several runs of ids, run i being ``ids[ends[i]:ends[i + 1]]``.
@@ -82,16 +84,16 @@ class Code:
 
         All runs advance together, an id each at a time, so long streams decode as arrays.
         """
-        data = np.frombuffer(stream + b"\0\0\0", np.uint8).astype(np.int64)
+        data = np.frombuffer(stream + b"\0\0\0", np.uint8).astype(np.uint32)
+        #: The 24 bits from each byte on.
+        window = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
         order = np.argsort(-counts, kind="stable")
         at, target = begins[order].astype(np.int64), (np.cumsum(counts) - counts)[order]
         running = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), side="left")
         out = np.empty(int(counts.sum()), np.uint32)
         for step, n in enumerate(running):
             at = at[:n]
-            byte = at >> 3
-            bits = (data[byte] << 16 | data[byte + 1] << 8 | data[byte + 2]) << (at & 7) & 0xFFFFFF
-            found = self.symbols[bits >> (24 - self.max_bits)]
-            out[target[:n] + step] = found
-            at = at + self.bits[found]
+            bits = window[at >> 3] >> (24 - self.max_bits - (at & 7)) & (1 << self.max_bits) - 1
+            out[target[:n] + step] = self.symbols[bits]
+            at = at + self.sizes[bits]
         return out

@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.huffman import SPACING, Code, code_lengths
-from roadwatch.llm.tokens import default_tokenizer, encode_batches, forget
+from roadwatch.llm.tokens import default_tokenizer, encode_batches, forget, largest_id
 from roadwatch.session import join, run_dir, share_package
 
 END_ID = 2
@@ -34,10 +35,11 @@ _BLOCK = ("part int, start long, n_ids long, doc_ids array<long>, lengths array<
           "streams binary")
 
 
-def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _joined(column: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a binary column one after another, and where each row's begin and end."""
+    size = id_type.itemsize
     ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
-    return np.frombuffer(column.buffers()[2], "<u4")[ends[0] // 4:ends[-1] // 4], (ends - ends[0]) // 4
+    return np.frombuffer(column.buffers()[2], id_type)[ends[0] // size:ends[-1] // size], (ends - ends[0]) // size
 
 
 def _column(ends: np.ndarray, data: bytes) -> pa.Array:
@@ -45,8 +47,8 @@ def _column(ends: np.ndarray, data: bytes) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
 
 
-def tokenize(docs: DataFrame, end_id: int = END_ID, tokenizer: str | None = None) -> DataFrame:
-    """``doc_id`` and the text's ids with the end id, as little-endian unsigned 32-bit integers.
+def tokenize(docs: DataFrame, end_id: int = END_ID, tokenizer: str | None = None, id_type: str = "<u4") -> DataFrame:
+    """``doc_id`` and the text's ids with the end id, by default as little-endian unsigned 32-bit integers.
 
     Some rows also have ``counts``: how often each id occurs in this row and those after it, up to
     the next such row.
@@ -57,8 +59,8 @@ def tokenize(docs: DataFrame, end_id: int = END_ID, tokenizer: str | None = None
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, ids, ends in encode_batches(batch, "text", path):
-                closed = np.insert(ids, ends[1:], end_id).astype("<u4", copy=False)
-                own = _column(4 * (ends + np.arange(len(ends))), closed.tobytes())
+                closed = np.insert(ids, ends[1:], end_id).astype(id_type, copy=False)
+                own = _column(closed.itemsize * (ends + np.arange(len(ends))), closed.tobytes())
                 counts = pa.array([np.bincount(closed).astype("<i4").tobytes(), *[None] * (len(rows) - 1)], pa.binary())
                 yield pa.record_batch([rows.column("doc_id"), own, counts], names=["doc_id", "ids", "counts"])
 
@@ -94,7 +96,9 @@ def write_tokens(docs: DataFrame, folder: str, end_id: int = END_ID, tokenizer:
     """
     spark = docs.sparkSession
     staged = run_dir(spark, "token-ids")
-    tokenize(docs, end_id, tokenizer).write.option("compression", "zstd").parquet(staged)
+    # Most vocabularies fit 16 bits, which halves what is staged.
+    id_type = np.dtype("<u2" if max(end_id, largest_id(tokenizer or default_tokenizer())) < 1 << 16 else "<u4")
+    tokenize(docs, end_id, tokenizer, id_type.str).write.option("compression", "zstd").parquet(staged)
     tokens = spark.read.schema(_IDS).parquet(staged)
     bits = code_lengths(count_ids(tokens))
     used = [(int(i), int(bits[i])) for i in np.flatnonzero(bits)]
@@ -111,7 +115,7 @@ def write_tokens(docs: DataFrame, folder: str, end_id: int = END_ID, tokenizer:
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 rows = batch.slice(start, ROWS_AT_ONCE)
-                ids, ends = _joined(rows.column("ids"))
+                ids, ends = _joined(rows.column("ids"), id_type)
                 streams, stream_ends, checkpoints, checkpoint_ends = code.encode(ids, ends)
                 doc_ids = rows.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
                 yield pa.record_batch([
@@ -124,24 +128,29 @@ def write_tokens(docs: DataFrame, folder: str, end_id: int = END_ID, tokenizer:
         start, block, size = 0, [], 0
 
         def close() -> pa.RecordBatch:
-            n = sum(r["n_ids"] for r in block)
-            begins = np.cumsum([0, *(8 * len(r["stream"]) for r in block)]).tolist()
-            row = {"part": block[0]["part"], "start": start, "n_ids": n, "doc_ids": [r["doc_id"] for r in block],
-                   "lengths": [r["n_ids"] for r in block],
-                   "checkpoints": [b + c for b, r in zip(begins, block) for c in r["checkpoints"]],
-                   "streams": b"".join(r["stream"] for r in block)}
-            return pa.RecordBatch.from_pylist([row], schema)
-
-        schema = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()),
-                            ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-                            ("checkpoints", pa.list_(pa.int64())), ("streams", pa.binary())])
+            rows = pa.concat_batches(block)
+            streams = rows.column("stream").to_pylist()
+            lengths = np.array([len(s) for s in streams], np.int64)
+            marks = rows.column("checkpoints")
+            checkpoints = marks.flatten().to_numpy() + np.repeat(8 * (np.cumsum(lengths) - lengths), pc.list_value_length(marks).to_numpy())
+            one = lambda column: pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+            return pa.record_batch([
+                rows.column("part")[:1], pa.array([start]), pa.array([pc.sum(rows.column("n_ids")).as_py()]), one(rows.column("doc_id")),
+                one(rows.column("n_ids")), one(pa.array(checkpoints, pa.int64())), pa.array([b"".join(streams)])],
+                names=["part", "start", "n_ids", "doc_ids", "lengths", "checkpoints", "streams"])
+
         for batch in batches:
-            for k in range(len(batch)):
-                block.append(batch.slice(k, 1).to_pylist()[0])
-                size += len(block[-1]["stream"])
+            until, at = np.cumsum(pc.binary_length(batch.column("stream")).to_numpy(), dtype=np.int64), 0
+            while at < len(batch):
+                before = int(until[at - 1]) if at else 0
+                end = int(np.searchsorted(until, before + BLOCK_BYTES - size)) + 1
+                block.append(batch.slice(at, end - at))
+                size += int(until[min(end, len(batch)) - 1]) - before
+                at = end
                 if size >= BLOCK_BYTES:
-                    yield close()
-                    start, block, size = start + sum(r["n_ids"] for r in block), [], 0
+                    done = close()
+                    yield done
+                    start, block, size = start + done.column("n_ids")[0].as_py(), [], 0
         if block:
             yield close()
 

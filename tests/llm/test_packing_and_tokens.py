@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadwatch.llm import huffman, packing, token_files
+from roadwatch.llm import huffman, packing, token_files, tokens
 from roadwatch.llm.tokens import WordEncoder, default_tokenizer
 
 TEXTS = [None, "", " ", "One two  three.\n\nFour", "  lead", "trail ", "it's  'tis", "é ü\xa0x  y", "日本 語。 x", "a\x1c b",
@@ -37,6 +38,29 @@ def test_words_encode_like_whole_texts(tokenizer):
         assert ids[ends[i]:ends[i + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_plain_words_skip_the_search_for_word_ends(tokenizer):
+    encoder, whole = WordEncoder(default_tokenizer()), []
+    encode_batch_fast = encoder.tokenizer.encode_batch_fast
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=lambda texts, **options: whole.extend(texts) or encode_batch_fast(texts, **options))
+    texts = ["So the café, the Straße!!\nand Москва... end", "So x\n\ny it's 3rd a<|endoftext|> É&&&\nÈ; end"]
+    ids, ends = encoder.encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[ends[i]:ends[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert {w for text in whole for w in text.split(" ")} == {"", "So", "x\n\ny", "it's", "3rd", "a<|endoftext|>"}
+
+
+def test_frequent_words_stay_known(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 20)
+    encoder = WordEncoder(default_tokenizer())
+    for run in range(12):
+        texts = [f"Start the same, words it's {' '.join(f'rare{run}x{k}' for k in range(9))}", f"{run} again the end"]
+        ids, ends = encoder.encode(pa.array(texts))
+        for i, text in enumerate(texts):
+            assert ids[ends[i]:ends[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert run < 2 or {"the", "same,", "it's"} <= encoder.known[" "].keys()
+    assert encoder.n_words < 50 and "rare0x0" not in encoder.known[" "]
+
+
 def test_packed_pieces_cover_all_documents_without_gaps(docs, tokenizer):
     rows = packing.pack(docs, capacity=100).toPandas()
     assert len(set(zip(rows["sequence_id"], rows["offset"]))) == len(rows)
