Match logged searches once and rank documents under numbers

Symptom: answer_search_log spilled to disk, and over 1.8 million documents the driver ran out of its 1500 MB before the job ended.
Evidence: Five steps each matched requests with field values again, and the sorts by combination, key and request carried their texts in every row.
Fix: Reachable keys are checkpointed once, and combinations, keys and requests have numbers; a document is only a candidate if better ones leave room for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3671 -> 1219 s, shuffle 5.16 -> 1.43 GB, spill 0.46 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 66 -> 41 s, peak JVM execution memory of a task 906 -> 679 MB; at 6 GB of input CPU 13687 -> 3722 s, shuffle 12.84 -> 4.95 GB, spill 4.39 -> 2.25 GB, read 1.00 -> 0.99 GB, longest task 238 -> 154 s, peak JVM execution memory of a task 2484 -> 1476 MB; with hot keys, at 1 GB of input CPU 3236 -> 1057 s, shuffle 4.82 -> 1.40 GB, spill 0.45 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 61 -> 36 s, peak JVM execution memory of a task 873 -> 629 MB.

@@ -123,9 +123,8 @@ def asked_words(requests: DataFrame) -> DataFrame:
 
 
 def value_combinations(docs: DataFrame) -> DataFrame:
-    """Distinct combinations of the four searchable field values: ``combo`` (an exact
-    text key), the four values (named after the parameters) and ``docs`` (how many
-    documents carry it).
+    """Distinct combinations of the four searchable field values: ``combo`` (its number),
+    the four values (named after the parameters) and ``docs`` (how many documents carry it).
 
     The table has one row per distinct combination - far fewer than documents - and
     every later step reads it several times, so it is checkpointed once: the store is
@@ -138,7 +137,9 @@ def value_combinations(docs: DataFrame) -> DataFrame:
 
 
 def combo_key() -> Column:
-    return F.to_json(F.struct(*[F.col(p) for p in FIELDS]))
+    """A number for each row, good only in a table that is checkpointed with it. What is sorted by
+    combination would otherwise carry all its texts."""
+    return F.monotonically_increasing_id()
 
 
 def field_values(combos: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ def known_words(asked: DataFrame, values: DataFrame) -> DataFrame:
 
 def projections(combos: DataFrame, masks: DataFrame, carry: int = 0, missing: int = 0) -> DataFrame:
     """Combinations projected onto the fields of each request mask present in ``masks``
-    (plus the ``carry`` fields): ``mask, pkey, combo, docs`` and the projected values
+    (plus the ``carry`` fields): ``mask, combo, docs`` and the projected values
     (null outside the projection). A combination with more than ``missing`` nulls in
     masked fields can't match such a request and is left out."""
     every = F.array(*[F.lit(m) for m in range(1, 1 << len(FIELDS))])
@@ -190,9 +191,12 @@ def projections(combos: DataFrame, masks: DataFrame, carry: int = 0, missing: in
          .join(F.broadcast(masks.select("mask").distinct()), "mask", "left_semi"))  # at most 15 masks
     kept = F.col("mask").bitwiseOR(F.lit(carry))
     nulls = reduce(lambda a, b: a + b, [(_has_bit(F.col("mask"), p) & F.col(p).isNull()).cast("int") for p in FIELDS])
-    proj = [F.when(_has_bit(kept, p), F.col(p)).alias(p) for p in FIELDS]
-    x = x.filter(nulls <= missing).select("mask", "combo", "docs", *proj)
-    return x.withColumn("pkey", F.to_json(F.struct(F.col("mask"), *[F.col(p) for p in FIELDS])))
+    return x.filter(nulls <= missing).select("mask", "combo", "docs", *_projected(kept))
+
+
+def _projected(mask: Column) -> list[Column]:
+    """The four values, null where ``mask`` lacks the field's bit."""
+    return [F.when(_has_bit(mask, p), F.col(p)).alias(p) for p in FIELDS]
 
 
 def _bits(fields: str) -> Column:
@@ -215,7 +219,8 @@ def _field_score(field: Column, toks: Column) -> Column:
 def matched_projections(combos: DataFrame, values: DataFrame, known: DataFrame, carry: int = 0,
                         missing: int = 0) -> DataFrame:
     """(asked, mask, pkey, docs, matched, score, projected values) for every projected key that
-    matches all given parameters of a request but exactly ``missing`` (0 or 1) of them.
+    matches all given parameters of a request but exactly ``missing`` (0 or 1) of them. ``pkey``
+    is the lowest ``combo`` behind the key, which names it among the keys of its mask.
 
     ``known`` is a result of ``known_words``; requests with a parameter that the store knows no
     word of match nothing here. ``matched`` has the bits of the fields that match.
@@ -227,8 +232,8 @@ def matched_projections(combos: DataFrame, values: DataFrame, known: DataFrame,
                  .join(field_words(values), ["field", "token"])
                  .select("asked", "mask", "field", "value").distinct()
                  .join(known.drop("mask"), "asked"))
-    keys = (projections(combos, known, carry, missing).groupBy("mask", "pkey", *FIELDS)
-            .agg(F.sum("docs").alias("docs"))
+    keys = (projections(combos, known, carry, missing).groupBy("mask", *FIELDS)
+            .agg(F.sum("docs").alias("docs"), F.min("combo").alias("pkey"))
             .withColumn("toks", F.array(*[tokens(F.col(p)) for p in FIELDS])))
     keys = keys.select("*", F.posexplode(F.array(*FIELDS)).alias("field", "value")).filter(
         F.col("value").isNotNull() & F.expr("shiftright(mask, field) & 1 = 1"))
@@ -245,15 +250,13 @@ def matched_projections(combos: DataFrame, values: DataFrame, known: DataFrame,
 
 
 def _reachable(scored: DataFrame, limit: int) -> DataFrame:
-    """Keys that can hold one of a request's ``limit`` best documents: those ranked
-    before the cumulative document count reaches ``limit``, and every other key with
-    an equal score. Both windows share one partitioning by request."""
+    """Keys that can hold one of a request's ``limit`` best documents, with ``room``: how many
+    of the ``limit`` places documents of a better score leave. Both windows share one sort."""
     order = Window.partitionBy("asked").orderBy(F.desc("score"), F.asc("pkey"))
+    equal = Window.partitionBy("asked").orderBy(F.desc("score")).rangeBetween(Window.currentRow, Window.currentRow)
     before = F.coalesce(F.sum("docs").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    needed = scored.withColumn("__before", before)
-    cut = F.min(F.when(F.col("__before") < limit, F.col("score"))).over(Window.partitionBy("asked"))
-    return (needed.withColumn("__cut", cut).filter(F.col("score") >= F.col("__cut"))
-            .select("asked", "mask", "pkey", "score"))
+    return (scored.withColumn("__before", before).withColumn("room", limit - F.min("__before").over(equal))
+            .filter(F.col("room") > 0).select("asked", "mask", "pkey", "score", "room"))
 
 
 def search_requests(docs: DataFrame, requests: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -264,29 +267,34 @@ def search_requests(docs: DataFrame, requests: DataFrame, limit: int = DEFAULT_L
     """
     asked = asked_words(valid_requests(requests))
     combos = value_combinations(docs)
-    values = field_values(combos)
-    scored = (matched_projections(combos, values, known_words(asked, values))
+    # Different requests get numbers, so that their many candidates needn't carry the words.
+    known = known_words(asked, field_values(combos)).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    scored = (matched_projections(combos, field_values(combos), known.withColumn("asked", F.col("number")).drop("number"))
               .select("asked", "mask", "pkey", "docs", F.round("score", 6).alias("score")))
-    reach = _reachable(scored, limit)
+    # Every step below starts from these keys, so requests are matched with values only once.
+    reach = _reachable(scored, limit).checkpoint()
     # The lowest ``limit`` doc ids of each reachable key: only documents of combinations
     # behind a reachable key are read (matched on the four values, nulls equal), each
     # combination keeps its lowest ``limit`` ids (a hot combination ships at most
     # ``limit`` rows per task), then each key keeps the lowest over its combinations.
     wanted = reach.select("mask", "pkey").distinct()
-    key_of_combo = (projections(combos, wanted, 0).join(wanted, ["mask", "pkey"], "left_semi")
+    key_values = wanted.join(combos.withColumnRenamed("combo", "pkey"), "pkey").select(
+        F.col("mask").alias("__mask"), "pkey", *[c.alias(f"__{p}") for p, c in zip(FIELDS, _projected(F.col("mask")))])
+    same = reduce(and_, [F.col(p).eqNullSafe(F.col(f"__{p}")) for p in FIELDS])
+    key_of_combo = (projections(combos, wanted).join(key_values, (F.col("mask") == F.col("__mask")) & same)
                     .select("mask", "pkey", "combo"))
     needed = combos.join(key_of_combo.select("combo").distinct(), "combo", "left_semi").select(
         "combo", *[F.col(p).alias(f"__{p}") for p in FIELDS])
     doc_vals = docs.select("doc_id", *[F.col(path).alias(p) for p, path in FIELDS.items()])
-    same = reduce(and_, [doc_vals[p].eqNullSafe(needed[f"__{p}"]) for p in FIELDS])
     doc_combos = doc_vals.join(needed, same).select("combo", "doc_id")
     first_of_combo = dedup_first_n(doc_combos, ["combo"], "doc_id", limit)
     first_of_key = dedup_first_n(key_of_combo.join(first_of_combo, "combo").select("mask", "pkey", "doc_id"),
                                  ["mask", "pkey"], "doc_id", limit)
-    candidates = reach.join(first_of_key, ["mask", "pkey"]).select("asked", "doc_id", "score")
-    w = Window.partitionBy("asked").orderBy(F.desc("score"), F.asc("doc_id"))
+    candidates = (reach.join(first_of_key, ["mask", "pkey"]).filter(F.col("__n") <= F.col("room"))
+                  .select(F.col("asked").alias("number"), "doc_id", "score"))
+    w = Window.partitionBy("number").orderBy(F.desc("score"), F.asc("doc_id"))
     ranked = (candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
-              .join(asked.select("request_id", "asked"), "asked")
+              .join(asked.join(known, "asked").select("request_id", "number"), "number")
               .select("request_id", "doc_id", "rank", "score"))
     # Every document matches a request without parameters; its answer is the first
     # ``limit`` documents by id, at most ``limit`` rows to pair with each such request.
@@ -298,10 +306,10 @@ def search_requests(docs: DataFrame, requests: DataFrame, limit: int = DEFAULT_L
 
 
 def dedup_first_n(df: DataFrame, keys: list[str], order: str, n: int) -> DataFrame:
-    """The first ``n`` rows per ``keys`` by ``order``; limited on each task before the
-    shuffle."""
+    """The first ``n`` rows per ``keys`` by ``order``, with their place ``__n``; limited on each
+    task before the shuffle."""
     w = Window.partitionBy(*keys).orderBy(order)
-    return df.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") <= n).drop("__n")
+    return df.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") <= n)
 
 
 def search_events(docs: DataFrame, limit: int = DEFAULT_LIMIT, **params) -> DataFrame:

@@ -105,3 +105,37 @@ def test_repeated_and_broad_searches(spark):
     rows = search.search_requests(d, reqs).collect()
     answers = {i: sorted((r["rank"], r["doc_id"], r["score"]) for r in rows if r["request_id"] == i) for i in (1, 2)}
     assert answers[1] == answers[2] and [a[1] for a in answers[1]] == [1, 2]
+
+
+def test_log_answers_equal_single_answers(spark):
+    """Also with missing values, repeated ids, equal scores at the limit, and no documents at all."""
+    streets = ["Av. Grecia", "Los Peumos", "Grecia Grecia", None, ""]
+    d = docs(spark, [(t, s, c) for t in ("JAM", "HAZARD", None) for s in streets for c in ("San Miguel", "Buin", None)] * 2)
+    d = d.unionAll(d.filter("doc_id % 7 = 0"))
+    asked = [(None, "jam", None, None), (None, None, "grecia", "san buin"), ("hazard", None, "av. grecia los", None),
+             (None, None, None, "miguel"), (None, "jam", "nowhere", None), (None, "!!", None, ""), (None, None, None, None)]
+    reqs = spark.createDataFrame([(i, *a, []) for i, a in enumerate(asked)] + [(0, None, None, "peumos", None, [])],
+                                 "request_id BIGINT, type STRING, alertType STRING, streetName STRING, commune STRING, "
+                                 "other_params ARRAY<STRING>")
+
+    def answers(rows):
+        return sorted((r["doc_id"], r["rank"], round(r["score"], 4)) for r in rows)
+
+    for limit in (4, 1000):
+        found = search.search_requests(d, reqs, limit).collect()
+        for i, a in enumerate(asked):
+            one = answers(search.search_events(d, limit, **dict(zip(search.FIELDS, a))).collect())
+            if i == 0:  # two requests have this id
+                one = sorted(one + answers(search.search_events(d, limit, streetName="peumos").collect()))
+            assert answers(r for r in found if r["request_id"] == i) == one
+    assert search.search_requests(d.limit(0), reqs).count() == 0
+
+
+def test_log_answers_match_requests_once(spark):
+    """Documents are ranked by finished scores, under numbers instead of texts."""
+    d = docs(spark, [("JAM", "Av. Grecia", "San Miguel"), ("JAM", "Los Peumos", "Buin")])
+    reqs = spark.createDataFrame([(1, None, "jam", "grecia", None, [])],
+                                 "request_id BIGINT, type STRING, alertType STRING, streetName STRING, commune STRING, "
+                                 "other_params ARRAY<STRING>")
+    plan = search.search_requests(d, reqs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "arrays_overlap" not in plan and "to_json(struct" not in plan.lower()
