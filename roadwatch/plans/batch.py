@@ -72,7 +72,12 @@ def write_result_tables(clean: DataFrame, root: str) -> DataFrame:
     shared_dir(spark)  # checkpoints go to the shared folder
     with_hour = hours.with_hour(clean)
     tables = write_count_tables(counts.result_counts(with_hour).checkpoint(), root)
-    sample = with_hour.orderBy("id").limit(SAMPLE_ROWS).select("clean_timestamp", "hour_str", "hour_int")
+    # No id of the sample is above the highest of any ``SAMPLE_ROWS`` ids. Clean events are stored in order of
+    # id within each file, so Parquet skips nearly all others.
+    some = [r["id"] for r in clean.select("id").head(SAMPLE_ROWS)]
+    highest = max((i for i in some if i is not None), default=None)
+    first = with_hour.filter(F.col("id").isNull() | (F.col("id") <= F.lit(highest)))
+    sample = first.orderBy("id").limit(SAMPLE_ROWS).select("clean_timestamp", "hour_str", "hour_int")
     exports.write_table_csv(sample, join(root, HOUR_SAMPLE_TABLE), ["clean_timestamp"])
     return tables
 

@@ -39,7 +39,8 @@ def append_seed_csv(flat: DataFrame, folder: str) -> None:
 
 def write_table_csv(df: DataFrame, path: str, order: list) -> None:
     """Replace a small result table at ``path`` with one headerless, sorted CSV file."""
-    df.orderBy(*order).coalesce(1).write.mode("overwrite").options(**CSV_WRITE, header="false").csv(path)
+    # One task writes the file, so it can sort the rows as well: no shuffle, and no sample for its ranges.
+    df.coalesce(1).orderBy(*order).write.mode("overwrite").options(**CSV_WRITE, header="false").csv(path)
 
 
 def read_table_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -231,3 +231,31 @@ def test_hourly_result_table_is_written_in_hour_order(spark, scratch_dir):
     path = os.path.join(scratch_dir, "results", "hourly_analysis")
     text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert text.split() == ["2,1", "9,1", "10,3"]
+
+
+def test_hour_sample_has_the_lowest_ids(spark, scratch_dir):
+    """Whatever the order of the events; missing ids come first, and few or no events are fine."""
+    from roadwatch.plans import batch
+
+    def sample(name, ids):
+        clean = flat_rows(spark, [(i, "JAM", None, "Buin", "Buin", "CL", None, None, "0", "0", "u", f"2025-06-02T{n:02d}:00:00Z")
+                                  for n, i in enumerate(ids)])
+        batch.write_result_tables(clean, os.path.join(scratch_dir, name))
+        path = os.path.join(scratch_dir, name, batch.HOUR_SAMPLE_TABLE)
+        return [int(r["hour"]) for r in exports.read_table_csv(spark, path, "time STRING, hour STRING").collect()]
+
+    assert sample("many", ["z", "y", "x", "w", "é", "b", None, "a", "ñ", "c"]) == [3, 5, 6, 7, 9]
+    assert sample("missing", [None] * 5 + ["a"]) == [0, 1, 2, 3, 4]
+    assert sample("few", ["b", "a"]) == [0, 1] and sample("none", []) == []
+
+
+def test_small_table_is_written_by_one_job(spark, scratch_dir):
+    """The task that writes the file also sorts it."""
+    table = spark.createDataFrame([(str(i % 7), i) for i in range(50)], "group_key STRING, count BIGINT").repartition(3).checkpoint()
+    spark.sparkContext.setJobGroup("small table", "")
+    exports.write_table_csv(table, os.path.join(scratch_dir, "table"), [F.desc("count")])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small table")) == 1
+    files = [f for f in os.listdir(os.path.join(scratch_dir, "table")) if f.endswith(".csv")]
+    text = open(os.path.join(scratch_dir, "table", *files)).read()
+    assert [int(line.split(",")[1]) for line in text.split()] == [*range(49, -1, -1)]
