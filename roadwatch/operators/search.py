Match missed searches and their parts in one pass

Symptom: relax_missed_searches shuffled far more than it read.
Evidence: The store's field values were sent to the requests three times: for whole requests, for those that miss one parameter, and for those with an unknown word.
Fix: Each request is matched as it is and without each of its parameters in one join, under a number instead of its words.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1211 -> 768 s, shuffle 0.82 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 83 -> 51 s, peak JVM execution memory of a task 238 -> 436 MB; at 6 GB of input CPU 5036 -> 2504 s, shuffle 1.54 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 441 -> 174 s, peak JVM execution memory of a task 248 -> 470 MB; with hot keys, at 1 GB of input CPU 1121 -> 702 s, shuffle 0.79 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 95 -> 40 s, peak JVM execution memory of a task 238 -> 403 MB.

@@ -35,8 +35,8 @@ index over values:
    top ``limit`` (by cumulative count in score order), each contributing at most its
    ``limit`` lowest doc ids, since all documents of a combination tie on score.
 
-A search that may miss one of its parameters looks up its two rarest ones: whatever
-matches all parameters but one matches at least one of these two.
+What a search would find with one parameter less is looked up in the same pass, as
+searches of their own with the other parameters.
 """
 
 from __future__ import annotations
@@ -181,17 +181,17 @@ def known_words(asked: DataFrame, values: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list(F.struct("combos", "field", "avgdl", "terms"))).alias("fields")))
 
 
-def projections(combos: DataFrame, masks: DataFrame, carry: int = 0, missing: int = 0) -> DataFrame:
+def projections(combos: DataFrame, masks: DataFrame, carry: int = 0) -> DataFrame:
     """Combinations projected onto the fields of each request mask present in ``masks``
     (plus the ``carry`` fields): ``mask, combo, docs`` and the projected values
-    (null outside the projection). A combination with more than ``missing`` nulls in
-    masked fields can't match such a request and is left out."""
+    (null outside the projection). A combination with a null in a masked field can't
+    match such a request and is left out."""
     every = F.array(*[F.lit(m) for m in range(1, 1 << len(FIELDS))])
     x = (combos.select("*", F.explode(every).alias("mask"))
          .join(F.broadcast(masks.select("mask").distinct()), "mask", "left_semi"))  # at most 15 masks
     kept = F.col("mask").bitwiseOR(F.lit(carry))
-    nulls = reduce(lambda a, b: a + b, [(_has_bit(F.col("mask"), p) & F.col(p).isNull()).cast("int") for p in FIELDS])
-    return x.filter(nulls <= missing).select("mask", "combo", "docs", *_projected(kept))
+    filled = reduce(and_, [~_has_bit(F.col("mask"), p) | F.col(p).isNotNull() for p in FIELDS])
+    return x.filter(filled).select("mask", "combo", "docs", *_projected(kept))
 
 
 def _projected(mask: Column) -> list[Column]:
@@ -199,12 +199,6 @@ def _projected(mask: Column) -> list[Column]:
     return [F.when(_has_bit(mask, p), F.col(p)).alias(p) for p in FIELDS]
 
 
-def _bits(fields: str) -> Column:
-    """The bits of all fields in an array of known fields."""
-    bits = F.array(*map(F.lit, FIELD_BITS.values()))
-    return F.aggregate(fields, F.lit(0), lambda total, f: total + F.get(bits, f["field"]))
-
-
 def _field_score(field: Column, toks: Column) -> Column:
     """The BM25 score of one parameter against the tokens of a value."""
     norm = K1 * (1 - B + B * F.size(toks) / field["avgdl"])
@@ -216,23 +210,21 @@ def _field_score(field: Column, toks: Column) -> Column:
     return F.aggregate(field["terms"], F.lit(0.0), add)
 
 
-def matched_projections(combos: DataFrame, values: DataFrame, known: DataFrame, carry: int = 0,
-                        missing: int = 0) -> DataFrame:
-    """(asked, mask, pkey, docs, matched, score, projected values) for every projected key that
-    matches all given parameters of a request but exactly ``missing`` (0 or 1) of them. ``pkey``
-    is the lowest ``combo`` behind the key, which names it among the keys of its mask.
+def matched_projections(combos: DataFrame, values: DataFrame, known: DataFrame, carry: int = 0) -> DataFrame:
+    """(asked, mask, pkey, docs, score, projected values) for every projected key that matches
+    all given parameters of a request. ``pkey`` is the lowest ``combo`` behind the key, which
+    names it among the keys of its mask.
 
     ``known`` is a result of ``known_words``; requests with a parameter that the store knows no
-    word of match nothing here. ``matched`` has the bits of the fields that match.
+    word of match nothing here.
     """
-    # All parameters but ``missing`` must match, so one of the (missing + 1) rarest does.
-    known = known.filter(F.size("fields") == F.bit_count("mask")).withColumn("looked_up", F.slice("fields", 1, missing + 1))
-    looked_up = (known.select("asked", "mask", F.explode("looked_up").alias("f"))
+    known = known.filter(F.size("fields") == F.bit_count("mask"))
+    looked_up = (known.select("asked", "mask", F.get("fields", F.lit(0)).alias("f"))
                  .select("asked", "mask", "f.field", F.explode("f.terms.token").alias("token"))
                  .join(field_words(values), ["field", "token"])
                  .select("asked", "mask", "field", "value").distinct()
-                 .join(known.drop("mask"), "asked"))
-    keys = (projections(combos, known, carry, missing).groupBy("mask", *FIELDS)
+                 .join(known, ["asked", "mask"]))
+    keys = (projections(combos, known, carry).groupBy("mask", *FIELDS)
             .agg(F.sum("docs").alias("docs"), F.min("combo").alias("pkey"))
             .withColumn("toks", F.array(*[tokens(F.col(p)) for p in FIELDS])))
     keys = keys.select("*", F.posexplode(F.array(*FIELDS)).alias("field", "value")).filter(
@@ -241,12 +233,9 @@ def matched_projections(combos: DataFrame, values: DataFrame, known: DataFrame,
     def holds(f: Column) -> Column:
         return F.coalesce(F.arrays_overlap(F.get("toks", f["field"]), f["terms"]["token"]), F.lit(False))
 
-    found = looked_up.join(keys, ["mask", "field", "value"]).withColumn("found", F.filter("fields", holds))
-    if missing:  # found by both look-ups: keep one
-        found = found.filter(F.get(F.filter("looked_up", holds), F.lit(0))["field"] == F.col("field"))
-    score = F.aggregate("found", F.lit(0.0), lambda total, f: total + _field_score(f, F.get("toks", f["field"])))
-    return (found.filter(F.size("found") == F.bit_count("mask") - missing)
-            .select("asked", "mask", "pkey", "docs", *FIELDS, _bits("found").alias("matched"), score.alias("score")))
+    score = F.aggregate("fields", F.lit(0.0), lambda total, f: total + _field_score(f, F.get("toks", f["field"])))
+    return (looked_up.join(keys, ["mask", "field", "value"]).filter(F.forall("fields", holds))
+            .select("asked", "mask", "pkey", "docs", *FIELDS, score.alias("score")))
 
 
 def _reachable(scored: DataFrame, limit: int) -> DataFrame:
@@ -415,27 +404,29 @@ def relaxed_counts(docs: DataFrame, requests: DataFrame) -> DataFrame:
 
     One row per parameter that such a request gives: ``request_id``, ``dropped`` (the
     parameter's name) and ``hits`` (documents that match all its others, so every document
-    if there is no other). Since nothing matches all parameters, these are the documents
-    that miss exactly one, and one search finds them for all parameters. Where the store knows
-    no word of one parameter, only leaving out that one can help.
+    if there is no other). Every request is matched as it is and without each of its parameters
+    in one pass, since moving the store's keys to the requests costs more than matching them.
     """
     asked = asked_words(valid_requests(requests))
     combos = value_combinations(docs)
     # Both are small (the store's vocabulary, the different requests) and read by every step below.
     values = field_values(combos).checkpoint()
-    known = known_words(asked, values).checkpoint()
-    answered = matched_projections(combos, values, known).select("asked").distinct().checkpoint()
-    missed = asked.filter("mask > 0").join(answered, "asked", "left_anti")
-    unanswered = known.filter(F.bit_count("mask") > 1).join(answered, "asked", "left_anti")
-    unknown = F.bit_count("mask") - F.size("fields")
-    near = matched_projections(combos, values, unanswered.filter(unknown == 0), missing=1).unionByName(
-        matched_projections(combos, values, unanswered.filter(unknown == 1).withColumn("mask", _bits("fields"))))
-    hits = near.groupBy("asked", F.col("matched").alias("others")).agg(F.sum("docs").alias("hits"))
+    known = known_words(asked, values).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    mask = F.col("mask")
+    parts = F.array_compact(F.array(mask, *[F.when(_has_bit(mask, p), mask - b) for p, b in FIELD_BITS.items()]))
+    searches = known.select(F.col("number").alias("asked"), "fields", F.explode(parts).alias("mask")).withColumn(
+        "fields", F.filter("fields", lambda f: F.getbit(mask, f["field"]) == 1))
+    hits = (matched_projections(combos, values, searches.filter("mask > 0"))
+            .groupBy(F.col("asked").alias("number"), "mask").agg(F.sum("docs").alias("hits")).checkpoint())
+    # A request without any known word has no number, and no hits.
+    missed = (asked.filter("mask > 0").join(known.select("asked", "number"), "asked", "left")
+              .join(hits, ["number", "mask"], "left_anti"))
     given = F.array_compact(F.array(*[
-        F.when(_has_bit(F.col("mask"), p), F.struct(F.lit(p).alias("dropped"), (F.col("mask") - b).alias("others")))
+        F.when(_has_bit(mask, p), F.struct(F.lit(p).alias("dropped"), (mask - b).alias("others")))
         for p, b in FIELD_BITS.items()]))
     total = F.broadcast(docs.agg(F.count(F.lit(1)).alias("total")))  # one row
-    return (missed.select("request_id", "asked", F.inline(given)).join(hits, ["asked", "others"], "left").crossJoin(total)
+    return (missed.select("request_id", "number", F.inline(given))
+            .join(hits.withColumnRenamed("mask", "others"), ["number", "others"], "left").crossJoin(total)
             .select("request_id", "dropped", F.when(F.col("others") == 0, F.col("total"))
                     .otherwise(F.coalesce("hits", F.lit(0))).alias("hits")))
 

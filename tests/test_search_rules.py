@@ -139,3 +139,15 @@ def test_log_answers_match_requests_once(spark):
                                  "other_params ARRAY<STRING>")
     plan = search.search_requests(d, reqs)._jdf.queryExecution().optimizedPlan().toString()
     assert "arrays_overlap" not in plan and "to_json(struct" not in plan.lower()
+
+
+def test_relaxed_searches_match_requests_once(spark):
+    """One search finds what each request and its parts match; repeated ids and documents count each."""
+    d = docs(spark, [("JAM", "Av. Grecia", "San Miguel"), ("HAZARD", "Los Peumos", None), (None, None, "Buin")])
+    reqs = spark.createDataFrame([(1, None, "jam", "peumos", None, []), (1, None, None, "grecia", "buin", []), (2, None, "", None, "buin", [])],
+                                 "request_id BIGINT, type STRING, alertType STRING, streetName STRING, commune STRING, "
+                                 "other_params ARRAY<STRING>")
+    relaxed = search.relaxed_counts(d.unionAll(d.filter("doc_id = 1")), reqs)
+    assert sorted((r["request_id"], r["dropped"], r["hits"]) for r in relaxed.collect()) == [
+        (1, "alertType", 1), (1, "commune", 2), (1, "streetName", 1), (1, "streetName", 2)]
+    assert "arrays_overlap" not in relaxed._jdf.queryExecution().optimizedPlan().toString()
